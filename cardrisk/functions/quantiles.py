@@ -48,12 +48,16 @@ def quantiles(
     groups: Sequence[str] = (),
     *,
     decimals: int | None = None,
+    rounded: bool = False,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group (one row per group present).
 
     Without groups the result always has one row, NULL over no rows.  With
     ``decimals`` the values are scaled to whole units of 10^-decimals before
-    interpolating, so a midpoint of two cents is exact (12.34 and 12.35 give 12.345).
+    interpolating, so a midpoint of two cents is exact (12.34 and 12.35 give
+    1234.5 cents); ``rounded`` then rounds half away from zero in those units
+    before scaling back, so 12.345 becomes 12.35 rather than depending on the
+    binary form of 12.345.
     """
     v = F.col(value) if isinstance(value, str) else value
     if decimals is not None:
@@ -62,7 +66,14 @@ def quantiles(
     agg = counts.groupBy(*groups).agg(
         F.percentile(F.col("_qv").cast("double"), [float(q) for q in qs], F.col("rows")).alias("_q")
     )
-    scale = (lambda c: c / F.lit(float(10**decimals))) if decimals is not None else (lambda c: c)
+
+    def scale(c: Column) -> Column:
+        if decimals is None:
+            return c
+        if rounded:
+            c = F.round(c, 0)
+        return c / F.lit(float(10**decimals))
+
     return agg.select(*groups, *[scale(F.col("_q")[i]).alias(n) for i, n in enumerate(names)])
 
 

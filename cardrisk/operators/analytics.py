@@ -82,6 +82,7 @@ def amount_profile(
         (F.col("_min_cents") / F.lit(100)).cast("decimal(18,2)").alias("min_amount"),
         (F.col("_max_cents") / F.lit(100)).cast("decimal(18,2)").alias("max_amount"),
         *[(F.col("_q")[i] / F.lit(100.0)).alias(n) for i, n in enumerate(names)],
+        *[(F.round(F.col("_q")[i], 0) / F.lit(100.0)).alias(f"{n}_2dp") for i, n in enumerate(names)],
     )
 
 
@@ -92,7 +93,7 @@ def amount_distribution(ledger: DataFrame) -> DataFrame:
         F.col(S.LABEL).cast("int").alias("class"),
         "n",
         C.round_half_away(F.round(F.col("mean_amount"), 2), 2).alias("mean_amount"),
-        *[C.round_half_away(c, 2).alias(c) for c in ["median_amount", "q25_amount", "q75_amount", "q99_amount"]],
+        *[F.col(f"{c}_2dp").alias(c) for c in ["median_amount", "q25_amount", "q75_amount", "q99_amount"]],
         C.round_half_away("max_amount", 2).alias("max_amount"),
     )
 
@@ -301,16 +302,18 @@ def shortest_gaps(ledger: DataFrame, k: int = 15, max_gap: float = 1.0) -> DataF
 
 def high_value_baseline(ledger: DataFrame, q: float = 0.99) -> DataFrame:
     """Yield of flagging amount above its q-quantile."""
-    thr = Q.quantiles(ledger, S.AMOUNT, [q], ["_thr"], decimals=2)
+    # The threshold stays in cents, where interpolation and the comparison are exact.
+    thr = Q.quantiles(ledger, F.col(S.AMOUNT) * F.lit(100), [q], ["_thr_cents"])
     totals = ledger.agg(C.count_if(_pos()).alias("_pos"))
-    flagged = ledger.crossJoin(F.broadcast(thr)).where(F.col(S.AMOUNT).cast("double") > F.col("_thr"))
+    cents = (F.col(S.AMOUNT) * F.lit(100)).cast("double")
+    flagged = ledger.crossJoin(F.broadcast(thr)).where(cents > F.col("_thr_cents"))
     agg = flagged.agg(
         F.count(F.lit(1)).cast("bigint").alias("alerts"),
         F.sum(_fraud_int()).cast("bigint").alias("fraud_captured"),
     )
     out = thr.crossJoin(agg).crossJoin(totals)
     return out.select(
-        C.round_half_away("_thr", 2).alias("threshold_amount"),
+        (F.round("_thr_cents", 0) / F.lit(100.0)).alias("threshold_amount"),
         "alerts",
         "fraud_captured",
         C.round_half_away(C.pct("fraud_captured", "alerts"), 2).alias("precision_pct"),
@@ -381,13 +384,13 @@ def suspicious_hours(ledger: DataFrame, min_lift: float = 150.0) -> DataFrame:
 def rapid_summary(ledger: DataFrame, max_gap: float = 1.0) -> DataFrame:
     gaps = prepare.with_gap(ledger.select(S.TXN_ID, S.TXN_TIME, S.LABEL, S.AMOUNT))
     rapid = gaps.where(F.col("gap_sec") <= max_gap)
-    med = Q.quantiles(rapid, S.AMOUNT, [0.5], ["_median"], decimals=2)
+    med = Q.quantiles(rapid, S.AMOUNT, [0.5], ["_median"], decimals=2, rounded=True)
     agg = rapid.agg(F.count(F.lit(1)).cast("bigint").alias("rapid_txns"), C.count_if(_pos()).alias("rapid_fraud"))
     return agg.crossJoin(med).select(
         "rapid_txns",
         "rapid_fraud",
         C.round_half_away(C.pct("rapid_fraud", "rapid_txns"), 2).alias("fraud_share_pct"),
-        C.round_half_away("_median", 2).alias("median_amount"),
+        F.col("_median").alias("median_amount"),
     )
 
 
