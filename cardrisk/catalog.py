@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import settings as S
+from cardrisk.functions import columns as C
 from cardrisk.operators import analytics as A
 from cardrisk.operators import anomaly as AN
 from cardrisk.operators import evaluation as E
@@ -436,7 +437,7 @@ def isolation_forest_fit(spark, folder):
 
     out = work_folder(spark, "isolation_forest_fit")
     feats = AN.model_features(_ledger(spark, folder))
-    fit = feats.dropna(subset=S.MODEL_FEATURES)
+    fit = feats.where(C.all_present(S.MODEL_FEATURES))
     nodes, psi = AN.fit_isolation_forest(fit, S.MODEL_FEATURES)
     path = sinks.write_table(nodes, out, "isolation_forest_nodes")
     return AN.score_isolation_forest(feats, spark.read.parquet(path), psi, S.MODEL_FEATURES)

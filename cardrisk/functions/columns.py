@@ -85,3 +85,17 @@ def is_missing(c: str | Column, dtype: str) -> Column:
     if dtype in ("double", "float"):
         return x.isNull() | F.isnan(x)
     return x.isNull()
+
+
+def all_present(cols) -> Column:
+    """Every column is neither NULL nor NaN.
+
+    Written as one conjunct per column rather than ``dropna``: Catalyst keeps
+    single-column constraints, while one predicate over many columns makes
+    constraint inference grow exponentially with later aliases.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        x = F.col(c)
+        cond = cond & x.isNotNull() & ~F.isnan(x)
+    return cond

@@ -122,7 +122,7 @@ def fit_isolation_forest(
     id_col: str = S.TXN_ID,
 ) -> tuple[DataFrame, int]:
     """Grow the forest; returns (node table, psi).  Rows with a NULL feature are left out."""
-    complete = fit_rows.select(F.col(id_col).alias("_id"), *[F.col(f).cast("double").alias(f) for f in features]).dropna()
+    complete = fit_rows.where(C.all_present(features)).select(F.col(id_col).alias("_id"), *features)
     n = complete.count()
     if n == 0:
         raise ValueError("no complete rows to fit the isolation forest on")
@@ -201,7 +201,7 @@ def score_isolation_forest(
             s = -np.power(2.0, -path_lengths(x, f) / norm)
             yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "anomaly_score": np.round(s, digits)})
 
-    complete = rows.select(id_col, *[F.col(c).cast("double").alias(c) for c in feats]).dropna()
+    complete = rows.where(C.all_present(feats)).select(id_col, *feats)
     return complete.mapInPandas(score, f"{id_col} long, anomaly_score double")
 
 
@@ -415,7 +415,7 @@ def isolation_forest_scores(ledger: DataFrame, fit_filter=None, nodes_path: str
     """
     feats = model_features(ledger)
     fit = feats.where(fit_filter) if fit_filter is not None else feats
-    fit = fit.dropna(subset=S.MODEL_FEATURES)
+    fit = fit.where(C.all_present(S.MODEL_FEATURES))
     fit_rows = fit.count()
     nodes, psi = fit_isolation_forest(fit, S.MODEL_FEATURES)
     nodes = nodes.cache()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk import settings as S
+from cardrisk.functions import columns as C
 from cardrisk.functions import ordering
 from cardrisk.operators.anomaly import model_features
 
@@ -106,7 +107,7 @@ def with_weights(rows: DataFrame, label: str = S.LABEL, name: str = "weight") ->
 
 def prepared(ledger: DataFrame, seed: int = S.SPLIT_SEED) -> DataFrame:
     """Model features and label for rows with no NULL feature, with the stratified split."""
-    feats = model_features(ledger).dropna(subset=S.MODEL_FEATURES)
+    feats = model_features(ledger).where(C.all_present(S.MODEL_FEATURES))
     return stratified_split(feats, seed)
 
 
@@ -151,10 +152,10 @@ def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED) -> RandomFo
     )
 
 
-def fit_and_score(split_rows: DataFrame, estimator: str) -> DataFrame:
+def fit_and_score(split_rows: DataFrame, estimator: str) -> tuple[DataFrame, object, "Scaler"]:
     """Fit on the training rows (scaled with training statistics) and score every row.
 
-    Returns transaction_id, split, label and fraud_probability.
+    Returns (scored rows: transaction_id, split, label, fraud_probability; fitted model; scaler).
     """
     train = split_rows.where(F.col("split") == "train")
     scaler = Scaler.fit(train)

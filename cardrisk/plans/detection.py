@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import settings as S
+from cardrisk.functions import columns as C
 from cardrisk.operators import anomaly as AN
 from cardrisk.operators import models as M
 from cardrisk.sources import sinks, tables
@@ -36,7 +37,7 @@ def run(
         split_rows = M.prepared(ledger)
     outside_test = split_rows.where(F.col("split") != "test").select(S.TXN_ID)
     fit_ledger = ledger.join(outside_test, S.TXN_ID, "left_semi")
-    feats_fit = AN.model_features(fit_ledger).dropna(subset=S.MODEL_FEATURES)
+    feats_fit = AN.model_features(fit_ledger).where(C.all_present(S.MODEL_FEATURES))
     fit_rows = feats_fit.count()
     nodes, psi = AN.fit_isolation_forest(feats_fit, S.MODEL_FEATURES)
     nodes_path = sinks.write_table(nodes, out, "isolation_forest_nodes")
