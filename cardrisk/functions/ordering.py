@@ -154,8 +154,14 @@ def with_previous(
     """Add ``name`` = ``value`` of the row just before in ascending ``order``; NULL for the first row."""
     b = _bucketed(df, order, rows, **kw)
     cols = _order_columns(order)
-    last = b.groupBy(BUCKET).agg(F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(cols)], F.col(value).alias("_v"))).alias("_last"))
-    carry = last.select(BUCKET, F.lag(F.col("_last._v")).over(Window.orderBy(BUCKET)).alias("_carry"))
+    if isinstance(order[0], str) and order[0] == value:
+        # The last row of a bucket holds its largest leading key: a plain (hash) max.
+        last = b.groupBy(BUCKET).agg(F.max(value).alias("_v"))
+    else:
+        last = b.groupBy(BUCKET).agg(
+            F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(cols)], F.col(value).alias("_v")))["_v"].alias("_v")
+        )
+    carry = last.select(BUCKET, F.lag("_v").over(Window.orderBy(BUCKET)).alias("_carry"))
     w = _local_window(order)
     out = b.join(F.broadcast(carry), BUCKET).withColumn(
         name, F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag(value).over(w))

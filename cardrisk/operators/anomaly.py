@@ -105,9 +105,11 @@ def _sample_trees(fit: DataFrame, features: Sequence[str], trees: int, psi: int,
     p = min(1.0, margin / max(1, pool_size))
     exploded = ids.select("_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     cand = exploded.withColumn("_k", tree_key).where(uniform < F.lit(p)) if p < 1.0 else exploded.withColumn("_k", tree_key)
-    short = cand.groupBy("tree").count().where(F.col("count") < psi).limit(1).collect()
-    if short or cand.select("tree").distinct().count() < trees:
-        cand = exploded.withColumn("_k", tree_key)
+    if p < 1.0:
+        # One small check (a row per tree): fall back to every pool row if any tree fell short.
+        per_tree = cand.groupBy("tree").count().agg(F.count(F.lit(1)).alias("t"), F.min("count").alias("m")).collect()[0]
+        if per_tree["t"] < trees or (per_tree["m"] or 0) < psi:
+            cand = exploded.withColumn("_k", tree_key)
     w = Window.partitionBy("tree").orderBy("_k", "_id")  # a few hundred rows per tree
     chosen = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).select("tree", "_id")
     return chosen.join(pool, "_id").select("tree", *features)
