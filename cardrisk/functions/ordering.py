@@ -7,9 +7,10 @@ stays spread over the cluster:
 
 1. The order key is cut into range buckets.  Boundaries come from a bounded
    sample and become literals, so bucket ``b`` holds only rows that sort
-   before every row of bucket ``b + 1``.  A very frequent leading value (one
-   timestamp holding a third of the rows) is split by the next key column,
-   because boundaries compare whole key prefixes.
+   before every row of bucket ``b + 1``.  A numeric leading key is placed by
+   binary search (MLlib's ``Bucketizer``), so the bucket count can grow with
+   the data; a very frequent leading value (one timestamp holding a third of
+   the rows) gets sub-buckets on the next key column.
 2. A window partitioned by bucket computes the local answer.
 3. One small aggregate per bucket (count, sums, last row) is turned into
    per-bucket offsets by a window over at most ``max_buckets`` rows and
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 512
+DEFAULT_MAX_BUCKETS = 100_000
 SAMPLE_PER_BUCKET = 40
 SAMPLE_SEED = 17
 
@@ -87,49 +88,113 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def bucket_column(
+def _sample_bounds(df: DataFrame, cols: list[Column], n: int, buckets: int) -> list[tuple]:
+    """Up to buckets - 1 increasing key prefixes, evenly spaced in a bounded sample."""
+    keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(1, n))
+    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED).collect()
+    width = len(cols)
+    sample.sort(key=lambda r: _row_key(r, width))
+    picks = []
+    for j in range(1, buckets):
+        if sample:
+            row = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
+            picks.append(tuple(row[i] for i in range(width)))
+    return picks
+
+
+def _is_numeric_key(df: DataFrame, c: str | Column) -> bool:
+    if not isinstance(c, str):
+        return False
+    dt = df.schema[c].dataType
+    return dt.typeName() in ("double", "float", "integer", "long", "short", "byte", "decimal")
+
+
+def _bucketed_search_tree(df: DataFrame, order, picks: list[tuple]) -> DataFrame:
+    """Bucket by a balanced CASE tree over whole key prefixes (keys of any type)."""
+    cols = _order_columns(order)[: len(picks[0])]
+    bounds: list[tuple] = []
+    last = None
+    for row in picks:
+        key = _row_key(row, len(row))
+        if last is None or key > last:
+            bounds.append(row)
+            last = key
+    return df.withColumn(BUCKET, _search_tree(cols, bounds, 0, len(bounds)).cast("long"))
+
+
+def _bucketed_binary_search(df: DataFrame, order, picks: list[tuple], max_hot: int = 64) -> DataFrame:
+    """Bucket a numeric leading key by binary search (MLlib Bucketizer), splitting hot values.
+
+    Level one cuts the leading key at the distinct sampled values.  A leading
+    value picked several times holds several buckets' worth of rows; its rows
+    get sub-buckets on the next key, and the rest of its level-one bucket goes
+    after them, so the bucket id still never decreases along the order.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    k0 = order[0]
+    firsts = sorted({float(p[0]) for p in picks if p[0] is not None and not (isinstance(p[0], float) and math.isnan(p[0]))})
+    if not firsts:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    counts: dict[float, list] = {}
+    if len(order) > 1 and len(picks[0]) > 1:
+        for p in picks:
+            if p[0] is not None and not (isinstance(p[0], float) and math.isnan(p[0])):
+                counts.setdefault(float(p[0]), []).append(p[1])
+    hot = sorted((v for v, subs in counts.items() if len(subs) >= 2), key=lambda v: -len(counts[v]))[:max_hot]
+    key0 = F.col(k0).cast("double")
+    level = Bucketizer(splits=[float("-inf"), *firsts, float("inf")], inputCol="_bk0", outputCol="_level", handleInvalid="keep")
+    out = level.transform(df.withColumn("_bk0", key0))
+    lvl = F.when(F.col("_bk0").isNull(), F.lit(-1.0)).otherwise(F.col("_level")).cast("long")
+    if not hot:
+        return out.withColumn(BUCKET, lvl).drop("_bk0", "_level")
+    width = max(len(counts[v]) for v in hot) + 2
+    k1 = _order_columns(order)[1]
+    sub = F.lit(0)
+    hot_levels = {}
+    for v in hot:
+        subs = sorted({s for s in counts[v]}, key=_sort_key)
+        bounds = [(s,) for s in subs]
+        hot_levels[firsts.index(v) + 1] = len(bounds) + 1
+        sub = F.when(F.col("_bk0") == F.lit(v), _search_tree([k1], bounds, 0, len(bounds))).otherwise(sub)
+    after = F.lit(0)
+    for lv, last_sub in hot_levels.items():
+        after = F.when(lvl == F.lit(lv), F.lit(last_sub)).otherwise(after)
+    sub = F.when(F.col("_bk0").isin(*hot), sub).otherwise(after)
+    return out.withColumn(BUCKET, lvl * F.lit(width) + sub.cast("long")).drop("_bk0", "_level")
+
+
+def bucketed(
     df: DataFrame,
     order: Sequence[str | Column],
     *,
     rows: int | None = None,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
-    prefix: int = 2,
-) -> Column:
-    """An INT column that never decreases along the ascending order of ``order``.
+) -> DataFrame:
+    """``df`` with a BIGINT column ``_order_bucket`` that never decreases along ``order``.
 
-    Runs a count (unless ``rows`` is given) and, for large inputs, one sampled
-    collect of at most ``SAMPLE_PER_BUCKET x max_buckets`` key prefixes.
+    Runs a count (unless ``rows`` is given) and, for inputs above one bucket,
+    one sampled collect of about ``SAMPLE_PER_BUCKET`` key prefixes per bucket.
     """
     rows_per_bucket = rows_per_bucket or _conf_int(df, "cardrisk.ordering.rowsPerBucket", DEFAULT_ROWS_PER_BUCKET)
     max_buckets = max_buckets or _conf_int(df, "cardrisk.ordering.maxBuckets", DEFAULT_MAX_BUCKETS)
     n = df.count() if rows is None else rows
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     if buckets <= 1:
-        return F.lit(0)
-    cols = _order_columns(order)[: max(1, prefix)]
-    keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(1, n))
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED).collect()
-    if not sample:
-        return F.lit(0)
-    width = len(cols)
-    sample.sort(key=lambda r: _row_key(r, width))
-    bounds: list[tuple] = []
-    last = None
-    for j in range(1, buckets):
-        row = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
-        key = _row_key(row, width)
-        if last is None or key > last:
-            bounds.append(tuple(row[i] for i in range(width)))
-            last = key
-    if not bounds:
-        return F.lit(0)
-    return _search_tree(cols, bounds, 0, len(bounds))
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    cols = _order_columns(order)[:2]
+    picks = _sample_bounds(df, cols, n, buckets)
+    if not picks:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    if _is_numeric_key(df, order[0]):
+        return _bucketed_binary_search(df, list(order), picks)
+    return _bucketed_search_tree(df, order, picks)
 
 
 def _bucketed(df: DataFrame, order, rows=None, **kw) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_column(df, order, rows=rows, **kw))
+    return bucketed(df, order, rows=rows, **kw)
 
 
 def _local_window(order) -> Window:

@@ -42,6 +42,28 @@ def time_gaps(ledger: DataFrame) -> DataFrame:
     return with_gap(base).select(S.TXN_ID, S.TXN_TIME, F.col("gap_sec").cast("double"))
 
 
+def time_features(df: DataFrame, time_col: str = S.TXN_TIME) -> DataFrame:
+    """Add hour_of_day = (t mod 86400) / 3600 (fractional, never negative) and day_index = floor(t / 86400)."""
+    return df.withColumns({S.HOUR_OF_DAY: C.hour_of_day(time_col), S.DAY_INDEX: C.day_index(time_col)})
+
+
+def amount_features(df: DataFrame, amount_col: str = S.AMOUNT) -> DataFrame:
+    """Add amount_log = ln(1 + amount)."""
+    return df.withColumn(S.AMOUNT_LOG, C.amount_log(amount_col))
+
+
+def deduplicate(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows: rows equal in every column (NULL = NULL, NaN = NaN) count once."""
+    return raw.distinct()
+
+
+def assign_ids(rows: DataFrame, order: list[str] | None = None, name: str = S.TXN_ID) -> DataFrame:
+    """Dense ids 1..N in ascending ``order`` (default: the raw columns), as the first column."""
+    order = order or list(S.RAW_REQUIRED)
+    numbered = ordering.with_row_number(rows, order, name)
+    return numbered.select(name, *[c for c in rows.columns])
+
+
 def _raw_order() -> list[str]:
     """Ascending Time, V1..V28, Amount, Class (NULL first, NaN after every number)."""
     return list(S.RAW_REQUIRED)

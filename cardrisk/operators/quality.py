@@ -67,6 +67,86 @@ def duplicate_counts(df: DataFrame, label: str | None = S.RAW_LABEL) -> DataFram
     )
 
 
+def _frac(n, d):
+    return None if not d else round(n / d, 6)
+
+
+def check_columns(raw: DataFrame, required: Sequence[str] = S.RAW_REQUIRED) -> tuple:
+    """(status, n, fraction, detail): required columns absent from the input; FAIL if any.
+
+    Extra columns are allowed and listed nowhere; reading the schema runs no job.
+    """
+    absent = [c for c in required if c not in raw.columns]
+    return ("FAIL" if absent else "PASS", len(absent), None, ",".join(absent))
+
+
+def check_dtypes(raw: DataFrame, required: Sequence[str] = S.RAW_REQUIRED) -> tuple:
+    """Required columns whose type is not numeric; FAIL if any."""
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    bad = [c for c in required if c in fields and not isinstance(fields[c], T.NumericType)]
+    return ("FAIL" if bad else "PASS", len(bad), None, ",".join(bad))
+
+
+def _cell_counts(raw: DataFrame, amount: str) -> dict:
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows"), *missing_cells(raw)]
+    if amount in fields:
+        bad = C.is_missing(amount, _dtype_name(fields[amount])) | (F.col(amount) < 0)
+        aggs.append(C.count_if(bad).alias("_bad_amount"))
+    return raw.agg(*aggs).collect()[0].asDict()
+
+
+def check_missing(raw: DataFrame, counts: dict | None = None) -> tuple:
+    """Missing (NULL or NaN) cells, their share of all cells and 'name=count' per column; WARN if any."""
+    counts = counts or _cell_counts(raw, S.RAW_AMOUNT)
+    per_col = [(c, int(counts[f"_miss_{c}"])) for c in raw.columns]
+    n = sum(v for _, v in per_col)
+    return ("WARN" if n else "PASS", n, _frac(n, counts["_rows"] * len(raw.columns)), ",".join(f"{c}={v}" for c, v in per_col if v))
+
+
+def check_duplicates(raw: DataFrame, rows: int | None = None, label: str = S.RAW_LABEL) -> tuple:
+    """Surplus full-row copies and their share of rows; WARN if any."""
+    d = duplicate_counts(raw, label if label in raw.columns else None).collect()[0]
+    n = int(d["surplus"])
+    return ("WARN" if n else "PASS", n, _frac(n, rows if rows is not None else int(d["rows"])), None)
+
+
+def check_amounts(raw: DataFrame, counts: dict | None = None, amount: str = S.RAW_AMOUNT) -> tuple:
+    """Missing or negative amounts; FAIL if any (and FAIL when the column is absent)."""
+    if amount not in raw.columns:
+        return ("FAIL", None, None, f"{amount} absent")
+    counts = counts or _cell_counts(raw, amount)
+    n = int(counts["_bad_amount"])
+    return ("FAIL" if n else "PASS", n, None, None)
+
+
+def label_counts(raw: DataFrame, label: str = S.RAW_LABEL) -> list[tuple]:
+    """(label, rows) for each non-NULL label, ascending; one row per distinct label."""
+    rows = raw.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).collect()
+    return [(r[0], int(r[1])) for r in rows]
+
+
+def check_labels(raw: DataFrame, counts: list[tuple] | None = None, label: str = S.RAW_LABEL) -> tuple:
+    """Distinct non-NULL labels, ascending; FAIL unless all are 0 or 1."""
+    if label not in raw.columns:
+        return ("FAIL", None, None, f"{label} absent")
+    counts = counts if counts is not None else label_counts(raw, label)
+    labels = [v for v, _ in counts]
+    return ("PASS" if all(v in (0, 1) for v in labels) else "FAIL", len(labels), None, ",".join(_fmt(v) for v in labels))
+
+
+def combine_status(statuses: Sequence[str], warn_masks_fail: bool = True) -> str:
+    """PASS when all pass; otherwise WARN if any warns, else FAIL (a WARN hides a FAIL).
+
+    With ``warn_masks_fail`` False, a FAIL outranks a WARN.
+    """
+    if all(s == "PASS" for s in statuses):
+        return "PASS"
+    if warn_masks_fail:
+        return "WARN" if "WARN" in statuses else "FAIL"
+    return "FAIL" if "FAIL" in statuses else "WARN"
+
+
 def quality_report(
     raw: DataFrame,
     required: Sequence[str] = S.RAW_REQUIRED,
@@ -76,69 +156,28 @@ def quality_report(
 ) -> DataFrame:
     """The six raw-feed checks and the overall status, one row per check.
 
-    ``warn_masks_fail`` keeps the established combination rule: the overall
-    status is PASS when every check passes, else WARN when any check warns,
-    else FAIL -- so a WARN hides a FAIL.  Pass False to let FAIL win.
+    Three jobs: one pass for cell counts and amounts, one shuffle for
+    duplicate rows, one grouped count of labels.  ``warn_masks_fail`` keeps
+    the established combination rule (see :func:`combine_status`).
     """
     spark = raw.sparkSession
-    cols = raw.columns
-    fields = {f.name: f.dataType for f in raw.schema.fields}
-    main = raw.agg(
-        F.count(F.lit(1)).cast("bigint").alias("_rows"),
-        *missing_cells(raw),
-        *(
-            [C.count_if(C.is_missing(amount, _dtype_name(fields[amount])) | (F.col(amount) < 0)).alias("_bad_amount")]
-            if amount in fields
-            else []
-        ),
-    ).collect()[0]
-    rows = int(main["_rows"])
+    counts = _cell_counts(raw, amount)
+    rows = int(counts["_rows"])
     if rows == 0:
         return spark.createDataFrame([(7, "overall", "FAIL", 0, None, "empty input")], REPORT_SCHEMA)
-
-    def frac(n, d):
-        return None if not d else round(n / d, 6)
-
-    checks = []
-    absent = [c for c in required if c not in fields]
-    checks.append(("FAIL" if absent else "PASS", len(absent), None, ",".join(absent)))
-    bad_types = [c for c in required if c in fields and not isinstance(fields[c], T.NumericType)]
-    checks.append(("FAIL" if bad_types else "PASS", len(bad_types), None, ",".join(bad_types)))
-    per_col = [(c, int(main[f"_miss_{c}"])) for c in cols]
-    n_missing = sum(v for _, v in per_col)
-    checks.append(
-        ("WARN" if n_missing else "PASS", n_missing, frac(n_missing, rows * len(cols)), ",".join(f"{c}={v}" for c, v in per_col if v))
-    )
-    dup = duplicate_counts(raw, label if label in fields else None).collect()[0]
-    n_dup = int(dup["surplus"])
-    checks.append(("WARN" if n_dup else "PASS", n_dup, frac(n_dup, rows), None))
-    if amount in fields:
-        n_bad = int(main["_bad_amount"])
-        checks.append(("FAIL" if n_bad else "PASS", n_bad, None, None))
-    else:
-        checks.append(("FAIL", None, None, f"{amount} absent"))
-    counts: list[tuple] = []
-    if label in fields:
-        counts = [
-            (r[0], int(r[1]))
-            for r in raw.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).collect()
-        ]
-        labels = [v for v, _ in counts]
-        ok = all(v in (0, 1) for v in labels)
-        checks.append(("PASS" if ok else "FAIL", len(labels), None, ",".join(_fmt(v) for v in labels)))
-    else:
-        checks.append(("FAIL", None, None, f"{label} absent"))
-
-    statuses = [c[0] for c in checks]
-    if all(s == "PASS" for s in statuses):
-        overall = "PASS"
-    elif warn_masks_fail:
-        overall = "WARN" if "WARN" in statuses else "FAIL"
-    else:
-        overall = "FAIL" if "FAIL" in statuses else "WARN"
-    positives = sum(n for v, n in counts if v == 1)
+    labels = label_counts(raw, label) if label in raw.columns else []
+    checks = [
+        check_columns(raw, required),
+        check_dtypes(raw, required),
+        check_missing(raw, counts),
+        check_duplicates(raw, rows, label),
+        check_amounts(raw, counts, amount),
+        check_labels(raw, labels, label),
+    ]
+    overall = combine_status([c[0] for c in checks], warn_masks_fail)
+    positives = sum(n for v, n in labels if v == 1)
     out = [(i + 1, CHECK_NAMES[i], *c) for i, c in enumerate(checks)]
-    out.append((7, "overall", overall, rows, frac(positives, rows), ",".join(f"{_fmt(v)}={n}" for v, n in counts)))
+    out.append((7, "overall", overall, rows, _frac(positives, rows), ",".join(f"{_fmt(v)}={n}" for v, n in labels)))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 

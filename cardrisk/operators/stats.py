@@ -119,8 +119,9 @@ def mann_whitney(ledger: DataFrame) -> DataFrame:
     n1 = float(t["n1"] or 0)
     n0 = n - n1
     u = p = None
+    if n > 0:
+        u = float(t["r1"] or 0.0) - n1 * (n1 + 1) / 2.0
     if n1 > 0 and n0 > 0:
-        u = float(t["r1"]) - n1 * (n1 + 1) / 2.0
         var = n1 * n0 / 12.0 * (n + 1 - float(t["ties"]) / (n * (n - 1))) if n > 1 else 0.0
         sigma = math.sqrt(var) if var > 0 else 0.0
         if sigma > 0:

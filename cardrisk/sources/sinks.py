@@ -47,3 +47,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_back(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batchsize: int = 10_000, mode: str = "append") -> None:
+    """Write to a database table over JDBC in batches (the driver jar must be on the classpath)."""
+    props = {**properties, "batchsize": str(batchsize)}
+    df.write.jdbc(url=url, table=table, mode=mode, properties=props)

@@ -104,6 +104,25 @@ def conform(df: DataFrame, schema: T.StructType, *, fill_missing: bool = False)
     return df.select(*cols)
 
 
+def conform_predictions(df: DataFrame) -> DataFrame:
+    """Stored predictions with ``split`` defaulting to 'full' when the source has none."""
+    if "split" not in df.columns:
+        df = df.withColumn("split", F.lit("full"))
+    return conform(df, PREDICTION_SCHEMA, fill_missing=True)
+
+
+def conform_alerts(df: DataFrame) -> DataFrame:
+    """Stored alerts with ``alert_status`` defaulting to 'New' when the source has none."""
+    if "alert_status" not in df.columns:
+        df = df.withColumn("alert_status", F.lit("New"))
+    return conform(df, ALERT_SCHEMA, fill_missing=True)
+
+
+def raw_to_ledger_names(raw: DataFrame) -> DataFrame:
+    """Rename raw columns to the stored names: Time -> transaction_time, the rest lower-cased."""
+    return raw.select(*[F.col(c).alias(S.TXN_TIME if c == S.RAW_TIME else c.lower()) for c in raw.columns])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table, conformed to its schema when it is a known table."""
     df = spark.read.parquet(table_path(folder, name))
@@ -128,6 +147,12 @@ def predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_predictions")
 
 
+def read_predictions(spark: SparkSession, folder: str, model_name: str, split: str = "test") -> DataFrame:
+    """One model's stored predictions for one split; both filters reach the Parquet scan."""
+    p = predictions(spark, folder)
+    return p.where((F.col("model_name") == model_name) & (F.col("split") == split))
+
+
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "anomaly_scores")
 

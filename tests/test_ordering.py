@@ -77,3 +77,18 @@ def test_single_row_and_empty(spark):
     assert ordering.with_previous(one, ["t", "id"], "t", "p").collect()[0]["p"] is None
     empty = one.limit(0)
     assert ordering.with_row_number(empty, ["t", "id"], "rn").count() == 0
+
+
+def test_hot_leading_value_spreads_over_buckets(spark, ties):
+    b = ordering.bucketed(ties, ["t", "id"], rows_per_bucket=50, max_buckets=1000)
+    sizes = [r["count"] for r in b.groupBy(ordering.BUCKET).count().collect()]
+    hot_buckets = b.where("t = 500.0").select(ordering.BUCKET).distinct().count()
+    assert hot_buckets >= 4
+    assert max(sizes) <= 4 * 50
+
+
+def test_bucket_never_decreases_along_order(spark, ties):
+    b = ordering.bucketed(ties, ["t", "id"], rows_per_bucket=20, max_buckets=1000)
+    w = Window.orderBy("t", "id")
+    bad = b.withColumn("prev", F.lag(ordering.BUCKET).over(w)).where(F.col("prev") > F.col(ordering.BUCKET)).count()
+    assert bad == 0
