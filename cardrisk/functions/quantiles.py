@@ -22,6 +22,19 @@ from pyspark.sql import functions as F
 from cardrisk.functions import ordering
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for per-value tables that are read several times (a count, a
+    sample and the main pass), so the full-data shuffle behind them runs once.
+    The checkpoint lives in the session's checkpoint directory.
+    """
+    from cardrisk.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def value_counts(
     df: DataFrame,
     value: str | Column,
@@ -91,9 +104,9 @@ def ranked_values(
     Percent rank of a value = rows_below / (group_rows - 1); mid-rank = rows_below + (rows + 1) / 2.
     """
     extra = extra or {}
-    counts = value_counts(df, value, groups, extra, name=name)
+    counts = materialize(value_counts(df, value, groups, extra, name=name))
     sums = {"_cum_rows": F.col("rows"), **{f"_cum_{k}": F.col(k) for k in extra}}
-    cum = ordering.with_running_sums(counts, [*groups, name], sums)
+    cum = ordering.with_running_sums(counts, [*groups, name], sums, rows=counts.count())
     totals = counts.groupBy(*groups).agg(
         F.sum("rows").alias("group_rows"), *[F.sum(k).alias(f"group_{k}") for k in extra]
     )
