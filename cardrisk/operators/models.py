@@ -152,25 +152,46 @@ def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED) -> RandomFo
     )
 
 
-def fit_and_score(split_rows: DataFrame, estimator: str) -> tuple[DataFrame, object, "Scaler"]:
-    """Fit on the training rows (scaled with training statistics) and score every row.
+@dataclass
+class TrainingSet:
+    """Rows scaled with training statistics, and the weighted training vectors (cached)."""
 
-    Returns (scored rows: transaction_id, split, label, fraud_probability; fitted model; scaler).
-    """
-    train = split_rows.where(F.col("split") == "train")
-    scaler = Scaler.fit(train)
+    scaled: DataFrame
+    train: DataFrame
+    rows: int
+    scaler: Scaler
+
+    def release(self) -> None:
+        self.train.unpersist()
+
+
+def training_set(split_rows: DataFrame) -> TrainingSet:
+    """Fit the scaler on the training rows, scale every row and cache the weighted training vectors."""
+    scaler = Scaler.fit(split_rows.where(F.col("split") == "train"))
     scaled = scaler.transform(split_rows)
     train_scaled = with_weights(scaled.where(F.col("split") == "train"))
-    train_vec = _assemble(train_scaled).select("features", S.LABEL, "weight").cache()
-    n_train = train_vec.count()
+    train = _assemble(train_scaled).select("features", S.LABEL, "weight").cache()
+    return TrainingSet(scaled, train, train.count(), scaler)
+
+
+def fit_model(data: TrainingSet, estimator: str):
     if estimator == S.LOGISTIC:
-        model = logistic_regression(n_train).fit(train_vec)
-    elif estimator == S.FOREST:
-        model = random_forest().fit(train_vec)
-    else:
-        raise ValueError(f"unknown estimator {estimator!r}")
-    train_vec.unpersist()
-    scored = model.transform(_assemble(scaled))
+        return logistic_regression(data.rows).fit(data.train)
+    if estimator == S.FOREST:
+        return random_forest().fit(data.train)
+    raise ValueError(f"unknown estimator {estimator!r}")
+
+
+def score_rows(model, data: TrainingSet) -> DataFrame:
+    """transaction_id, split, label and fraud_probability for every scaled row."""
+    scored = model.transform(_assemble(data.scaled))
     return scored.select(
         S.TXN_ID, "split", S.LABEL, vector_to_array("probability")[1].cast("double").alias("fraud_probability")
-    ), model, scaler
+    )
+
+
+def fit_and_score(split_rows: DataFrame, estimator: str) -> tuple[DataFrame, object, Scaler]:
+    """Fit one model on the training rows (scaled with training statistics) and score every row."""
+    data = training_set(split_rows)
+    model = fit_model(data, estimator)
+    return score_rows(model, data), model, data.scaler

@@ -28,10 +28,12 @@ def run(
     split_path = sinks.write_table(M.prepared(ledger), out, "split")
     split_rows = spark.read.parquet(split_path)
     scored_paths = {}
+    data = M.training_set(split_rows)
     for name in MODELS:
-        scored, model, _ = M.fit_and_score(split_rows, name)
+        model = M.fit_model(data, name)
         model.write().overwrite().save(os.path.join(out, "models", name))
-        scored_paths[name] = sinks.write_table(scored.withColumn(E.MODEL, F.lit(name)), out, f"scored_{name}")
+        scored_paths[name] = sinks.write_table(M.score_rows(model, data).withColumn(E.MODEL, F.lit(name)), out, f"scored_{name}")
+    data.release()
     scored = None
     for name in MODELS:
         part = spark.read.parquet(scored_paths[name])
