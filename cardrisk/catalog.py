@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardrisk import settings as S
 from cardrisk.functions import columns as C
@@ -278,6 +277,10 @@ def kpi_alerts(spark, folder):
     return V.kpi_alerts(vw_alert_overview(spark, folder), vw_alert_risk_buckets(spark, folder))
 
 
+def alert_load_by_hour(spark, folder):
+    return V.alert_load_by_hour(T.alerts(spark, folder), _ledger(spark, folder))
+
+
 def alert_worklist(spark, folder):
     return V.alert_worklist(vw_transaction_monitoring(spark, folder))
 

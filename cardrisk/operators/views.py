@@ -254,3 +254,24 @@ def alert_worklist(monitoring_view: DataFrame, min_alert_count: int = 1, label:
     if label is not None:
         v = v.where(F.col(S.LABEL) == label)
     return v
+
+
+def alert_load_by_hour(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Alert workload per whole hour of the daily cycle and alert source.
+
+    Distinct alerts joined to their ledger transaction (orphans drop): alerts,
+    distinct transactions alerted, and how many of those are positives.  One
+    row per (hour, source) present; shows when review load arrives and how
+    much of it is fraud.
+    """
+    a = distinct_alerts(alerts).select(S.TXN_ID, "alert_source")
+    t = ledger.select(S.TXN_ID, C.whole_hour_of_day().alias("hour"), S.LABEL)
+    j = a.join(t, S.TXN_ID)
+    per_txn = j.groupBy("hour", "alert_source", S.TXN_ID).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(S.LABEL).alias("_label")
+    )
+    return per_txn.groupBy("hour", "alert_source").agg(
+        F.sum("_n").cast("bigint").alias("alerts"),
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
+        C.count_if(F.col("_label") == 1).alias("fraud_transactions"),
+    )
