@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "cardrisk", **conf: str) -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC time."""
+def build_session(master: str | None = None, app: str = "cardrisk", **conf: str) -> SparkSession:
+    """A session with adaptive execution on, the UI off and UTC time.
+
+    ``master`` is only set when given, so ``spark-submit`` keeps the cluster's.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -42,7 +42,8 @@ def _read(spark: SparkSession, out: str, name: str, upto: int) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, out: str, rules: list[R.Rule], thresholds: DataFrame) -> None:
     rows = batch.select(S.TXN_ID, S.TXN_TIME, S.AMOUNT, S.LABEL).withColumn("bucket", _bucket(F.col(S.TXN_TIME)))
-    write_epoch(rows, out, "rows", epoch, ["bucket"])
+    # One file per touched bucket: later batches read back only the buckets they recompute.
+    write_epoch(rows.repartition("bucket"), out, "rows", epoch, ["bucket"])
     last = rows.groupBy("bucket").agg(F.max(F.struct(S.TXN_TIME, S.TXN_ID)).alias("last"))
     write_epoch(last, out, "bucket_last", epoch)
 
