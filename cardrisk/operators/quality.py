@@ -28,7 +28,7 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-CHECK_NAMES = ["required_columns", "column_dtypes", "missing_values", "duplicate_rows", "amount_range", "target_labels"]
+CHECK_NAMES = ["columns", "dtypes", "missing", "duplicates", "amounts", "labels"]
 
 
 def _dtype_name(dt: T.DataType) -> str:
