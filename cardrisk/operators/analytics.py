@@ -172,32 +172,24 @@ def amount_ntile_rate(ledger: DataFrame, tiles: int = 10) -> DataFrame:
 
 
 def class_moments(ledger: DataFrame, features: Sequence[str] = S.COMPONENTS) -> DataFrame:
-    """One row per feature: class means and sample deviations, from a single aggregate (2 groups)."""
-    aggs = []
-    for f in features:
-        aggs += [
-            F.avg(F.when(_pos(), F.col(f))).alias(f"{f}__m1"),
-            F.avg(F.when(F.col(S.LABEL) == 0, F.col(f))).alias(f"{f}__m0"),
-            F.stddev_samp(F.when(_pos(), F.col(f))).alias(f"{f}__s1"),
-            F.stddev_samp(F.when(F.col(S.LABEL) == 0, F.col(f))).alias(f"{f}__s0"),
-        ]
-    wide = ledger.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f).alias("feature"),
-                    F.lit(i).alias("position"),
-                    F.col(f"{f}__m1").alias("fraud_mean"),
-                    F.col(f"{f}__m0").alias("legit_mean"),
-                    F.col(f"{f}__s1").alias("fraud_sd"),
-                    F.col(f"{f}__s0").alias("legit_sd"),
-                )
-                for i, f in enumerate(features)
-            ]
-        )
-    )
-    return wide.select(rows.alias("r")).select("r.*")
+    """One row per feature: class means and sample deviations (NULLs ignored).
+
+    The features are unpivoted to (feature, value) rows and aggregated by
+    feature: a few aggregates over one group per feature, combined map-side,
+    instead of four aggregates per feature in one very wide row.
+    """
+    long = ledger.select(S.LABEL, *features).unpivot([S.LABEL], list(features), "feature", "_x")
+    pos, neg = F.col(S.LABEL) == 1, F.col(S.LABEL) == 0
+    g = long.groupBy("feature").agg(
+        F.avg(F.when(pos, F.col("_x"))).alias("fraud_mean"),
+        F.avg(F.when(neg, F.col("_x"))).alias("legit_mean"),
+        F.stddev_samp(F.when(pos, F.col("_x"))).alias("fraud_sd"),
+        F.stddev_samp(F.when(neg, F.col("_x"))).alias("legit_sd"),
+    )
+    order = ledger.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, position int")
+    return order.join(F.broadcast(g), "feature", "left").select(
+        "feature", "position", "fraud_mean", "legit_mean", "fraud_sd", "legit_sd"
+    )
 
 
 def cohens_d(fraud_mean, legit_mean, fraud_sd, legit_sd):

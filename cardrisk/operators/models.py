@@ -59,17 +59,15 @@ def stratified_split(
 
 def fit_scaler(rows: DataFrame, features: Sequence[str] = S.MODEL_FEATURES) -> DataFrame:
     """Per feature in order: mean and population deviation (1 when 0), NULLs ignored."""
-    one = rows.agg(*[F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)], *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(features)])
-    entries = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f"m_{i}").cast("double").alias("mean"),
-            F.when(F.col(f"s_{i}") > 0, F.col(f"s_{i}")).otherwise(F.lit(1.0)).cast("double").alias("scale"),
-            F.lit(i).alias("_i"),
-        )
-        for i, f in enumerate(features)
-    ]
-    return one.select(F.explode(F.array(*entries)).alias("r")).select("r.*").orderBy("_i").drop("_i")
+    long = rows.select(*features).unpivot([], list(features), "feature", "_x")
+    g = long.groupBy("feature").agg(F.avg("_x").alias("_m"), F.stddev_pop("_x").alias("_s"))
+    order = rows.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _i int")
+    out = order.join(F.broadcast(g), "feature", "left").orderBy("_i")
+    return out.select(
+        "feature",
+        F.col("_m").cast("double").alias("mean"),
+        F.when(F.col("_s") > 0, F.col("_s")).otherwise(F.lit(1.0)).cast("double").alias("scale"),
+    )
 
 
 @dataclass(frozen=True)
