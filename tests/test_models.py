@@ -68,3 +68,22 @@ def test_classifier_ranks_test_rows(spark, sf001, name):
     probs = [r[0] for r in scored.select("fraud_probability").collect()]
     assert min(probs) >= 0.0 and max(probs) <= 1.0
     assert scored.count() == scored.select(S.TXN_ID).distinct().count()
+
+
+def test_forest_probability_is_vote_share(spark, sf001):
+    data = M.training_set(M.prepared(spark.read.parquet(f"{sf001}/card_transactions.parquet")))
+    est = M.random_forest(trees=12)
+    model = est.fit(data.train)
+    df = M._assemble(data.scaled)
+    out = df
+    names = []
+    for i, tree in enumerate(model.trees):
+        t = tree.copy()
+        t.setPredictionCol(f"_t{i}").setRawPredictionCol("").setProbabilityCol("").setLeafCol("")
+        out = t.transform(out)
+        names.append(f"_t{i}")
+    votes = out.select(S.TXN_ID, (sum(F.col(c) for c in names) / len(names)).alias("votes"))
+    scored = M.score_rows(model, data).select(S.TXN_ID, "fraud_probability")
+    diff = votes.join(scored, S.TXN_ID).agg(F.max(F.abs(F.col("votes") - F.col("fraud_probability")))).collect()[0][0]
+    assert diff < 1e-12
+    data.release()
