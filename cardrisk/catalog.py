@@ -360,6 +360,10 @@ def average_precision(spark, folder):
     return E.average_precision(_pairs(spark, folder))
 
 
+def pr_curve_area(spark, folder):
+    return E.pr_curve_area(_pairs(spark, folder))
+
+
 def roc_auc(spark, folder):
     return E.roc_auc(_pairs(spark, folder))
 

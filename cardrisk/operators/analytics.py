@@ -228,9 +228,15 @@ def largest_legit(ledger: DataFrame, k: int = 10) -> DataFrame:
     return largest(ledger, 0, k)
 
 
-def activity_density(ledger: DataFrame, bin_hours: int = 2) -> DataFrame:
-    """Share of rows per two-hour bin of the daily cycle, bins formed by rounding half to even."""
-    b = (F.bround(C.hour_of_day() / F.lit(float(bin_hours)), 0) * F.lit(bin_hours)).cast("int")
+def activity_density(ledger: DataFrame, bin_hours: int = 2, rounding: str = "half_even") -> DataFrame:
+    """Share of rows per two-hour bin of the daily cycle.
+
+    Bins are formed by rounding hour / 2 half to even (13 bins, the first and
+    last half-width), or with ``rounding="floor"`` by flooring (12 full bins).
+    """
+    scaled = C.hour_of_day() / F.lit(float(bin_hours))
+    cut = F.floor(scaled) if rounding == "floor" else F.bround(scaled, 0)
+    b = (cut * F.lit(bin_hours)).cast("int")
     g = ledger.groupBy(b.alias("bin_start")).agg(F.count(F.lit(1)).cast("bigint").alias("txns"))
     return g.select(
         "bin_start",

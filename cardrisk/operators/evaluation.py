@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cardrisk import settings as S
 from cardrisk.functions import columns as C
+from cardrisk.functions import ordering
 from cardrisk.functions import quantiles as Q
 
 MODEL = "model_name"
@@ -74,6 +75,35 @@ def average_precision(pairs: DataFrame, counts: DataFrame | None = None) -> Data
     return g.select(MODEL, F.when(F.col("_p") > 0, F.col("_s") / F.col("_p")).alias("average_precision"))
 
 
+def pr_curve_area(pairs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Trapezoidal area under the precision-recall curve per model.
+
+    The curve runs over the distinct scores from the highest down and starts
+    at recall 0 with the first point's precision.  Unlike average precision,
+    it interpolates between points.  The previous point comes from the
+    bucketed global order, so one model's scores never meet in one task.
+    """
+    c = counts if counts is not None else score_counts(pairs)
+    pts = c.select(
+        MODEL,
+        (-F.col("score")).alias("_neg"),
+        F.struct(
+            C.ratio_or_zero("tp", "n_pos").alias("r"), (F.col("tp") / (F.col("tp") + F.col("fp"))).cast("double").alias("p")
+        ).alias("_pt"),
+        "n_pos",
+    )
+    prev = ordering.with_previous(pts, [MODEL, "_neg"], "_pt", "_prev")
+    # A model's first point starts from (recall 0, its own precision); one row per model.
+    starts = pts.groupBy(MODEL).agg(F.min("_neg").alias("_first"))
+    j = prev.join(F.broadcast(starts), MODEL)
+    r, p = F.col("_pt.r"), F.col("_pt.p")
+    pr, pp = F.col("_prev.r"), F.col("_prev.p")
+    is_first = F.col("_neg") == F.col("_first")
+    piece = F.when(is_first, r * p).otherwise((r - pr) * (p + pp) / F.lit(2.0))
+    g = j.groupBy(MODEL).agg(F.sum(piece).alias("_area"), F.first("n_pos").alias("_p"))
+    return g.select(MODEL, F.when(F.col("_p") > 0, F.col("_area")).alias("pr_curve_area"))
+
+
 def roc_auc(pairs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Probability a positive outscores a negative, ties counted half; NULL without both classes."""
     c = counts if counts is not None else score_counts(pairs)

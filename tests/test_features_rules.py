@@ -89,3 +89,14 @@ def test_approximate_thresholds_within_rank_bound(spark, sf001):
         lo = max(0, int(np.floor(q * (n - 1) - 0.001 * n)))
         hi = min(n - 1, int(np.ceil(q * (n - 1) + 0.001 * n)))
         assert amt[lo] <= v <= amt[hi] and v in set(amt)
+
+
+def test_activity_bins_rounded_or_floored(spark, sf001):
+    from cardrisk.operators import analytics as A
+
+    led = spark.read.parquet(f"{sf001}/card_transactions.parquet")
+    rounded = {r["bin_start"] for r in A.activity_density(led).collect()}
+    floored = {r["bin_start"] for r in A.activity_density(led, rounding="floor").collect()}
+    assert rounded <= set(range(0, 25, 2)) and 24 in rounded
+    assert floored <= set(range(0, 24, 2))
+    assert sum(r["txns"] for r in A.activity_density(led, rounding="floor").collect()) == led.count()
