@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -92,3 +94,22 @@ def test_bucket_never_decreases_along_order(spark, ties):
     w = Window.orderBy("t", "id")
     bad = b.withColumn("prev", F.lag(ordering.BUCKET).over(w)).where(F.col("prev") > F.col(ordering.BUCKET)).count()
     assert bad == 0
+
+
+KEYS = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, 7.0, float("nan")]), st.integers(-3, 40).map(float))
+
+
+@settings(max_examples=15, deadline=None)
+@given(keys=st.lists(KEYS, min_size=1, max_size=120), per_bucket=st.integers(1, 30))
+def test_row_numbers_and_previous_on_random_keys(spark, keys, per_bucket):
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, t double")
+    got = ordering.with_row_number(df, ["t", "id"], "rn", rows_per_bucket=per_bucket, max_buckets=1000)
+    want = df.withColumn("rn", F.row_number().over(Window.orderBy("t", "id")))
+    assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
+    prev = ordering.with_previous(df, ["t", "id"], "t", "p", rows_per_bucket=per_bucket, max_buckets=1000)
+    lag = df.withColumn("p", F.lag("t").over(Window.orderBy("t", "id")))
+
+    def norm(rows):
+        return sorted((r["id"], "nan" if r["p"] != r["p"] else r["p"]) for r in rows)
+
+    assert norm(prev.select("id", "p").collect()) == norm(lag.select("id", "p").collect())
