@@ -44,8 +44,19 @@ def numbered_alerts(flagged: DataFrame, rules: list[R.Rule], run_at: dt.datetime
 
 
 def run(
-    spark: SparkSession, ledger: DataFrame, catalog: DataFrame, alerts: DataFrame | None, out: str, run_at: dt.datetime
+    spark: SparkSession,
+    ledger: DataFrame,
+    catalog: DataFrame,
+    alerts: DataFrame | None,
+    out: str,
+    run_at: dt.datetime,
+    keep_other_sources: bool = True,
 ) -> DataFrame:
+    """Fit, flag and write; returns the new rule alerts.
+
+    With ``keep_other_sources`` False the alert table is replaced as a whole
+    by this run's rule alerts, instead of keeping other sources' alerts.
+    """
     rules = R.load_rules(catalog)
     base = ledger.select(S.TXN_ID, S.TXN_TIME, S.AMOUNT, S.LABEL)
     thr = R.thresholds_row(base, rules).cache()
@@ -56,7 +67,7 @@ def run(
     sinks.write_table(R.rule_evaluation(flagged, rules), out, "rule_evaluation")
     new = numbered_alerts(flagged, rules, run_at)
     names = [r.name for r in rules]
-    if alerts is not None:
+    if alerts is not None and keep_other_sources:
         kept = alerts.where(~F.col("alert_source").isin(names) | F.col("alert_source").isNull())
         table = kept.select(*new.columns).unionByName(new)
     else:
