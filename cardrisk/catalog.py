@@ -41,6 +41,25 @@ def _pairs(spark, folder):
     return E.stored_pairs(T.predictions(spark, folder), _ledger(spark, folder))
 
 
+def _write_all(spark, tables: dict, out: str) -> list[tuple[str, int]]:
+    """Write named results side by side and return (name, rows) in order; raises on a failure."""
+    from cardrisk.plans import concurrent
+    from cardrisk.sources import sinks
+
+    def task(name, df):
+        def go():
+            sinks.write_table(df, out, name)
+            return sinks.read_back(spark, out, name).count()
+
+        return go
+
+    done = concurrent.run_all({name: task(name, df) for name, df in tables.items()})
+    for name, (ok, value) in done.items():
+        if not ok:
+            raise RuntimeError(f"writing {name} failed") from value
+    return [(name, int(done[name][1])) for name in tables]
+
+
 # Exploratory queries.
 
 
@@ -326,14 +345,9 @@ def feature_correlation(spark, folder):
 
 def run_profile(spark, folder):
     """Writes every profile table under a new folder; returns (result_name, rows)."""
-    from cardrisk.sources import sinks
-
     out = work_folder(spark, "run_profile")
     results = ST.run_profile(_ledger(spark, folder))
-    rows = []
-    for name, df in results.items():
-        sinks.write_table(df, out, name)
-        rows.append((name, sinks.read_back(spark, out, name).count()))
+    rows = _write_all(spark, results, out)
     return spark.createDataFrame(rows, "result_name string, rows bigint")
 
 
@@ -389,13 +403,8 @@ def experiment_log(spark, folder):
 
 def evaluation_report(spark, folder):
     """Writes curves, sweeps, metrics and confusion rows; returns (table_name, rows)."""
-    from cardrisk.sources import sinks
-
     out = work_folder(spark, "evaluation_report")
-    rows = []
-    for name, df in E.evaluation_tables(_pairs(spark, folder)).items():
-        sinks.write_table(df, out, name)
-        rows.append((name, sinks.read_back(spark, out, name).count()))
+    rows = _write_all(spark, E.evaluation_tables(_pairs(spark, folder)), out)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

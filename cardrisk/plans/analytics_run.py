@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.plans import concurrent
 from cardrisk.sources import sinks
 
 RESULT_SCHEMA = "query_name string, status string, rows bigint, error string"
@@ -20,13 +21,25 @@ def run(
     folder: str,
     queries: dict[str, Callable[[SparkSession, str], DataFrame]],
     out: str,
+    workers: int = 4,
 ) -> DataFrame:
-    rows = []
-    for name, fn in queries.items():
-        try:
+    """Run each query, store its result under its name in ``out`` and report status and size."""
+    from cardrisk.session import checkpoint_root
+
+    checkpoint_root(spark)
+
+    def task(name, fn):
+        def go():
             sinks.write_table(fn(spark, folder), out, name)
-            n = sinks.read_back(spark, out, name).count()
-            rows.append((name, "ok", n, None))
-        except Exception as exc:  # one failing query must not stop the rest
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            return sinks.read_back(spark, out, name).count()
+
+        return go
+
+    results = concurrent.run_all({name: task(name, fn) for name, fn in queries.items()}, workers)
+    rows = []
+    for name, (ok, value) in results.items():
+        if ok:
+            rows.append((name, "ok", int(value), None))
+        else:
+            rows.append((name, "failed", None, f"{type(value).__name__}: {value}"[:2000]))
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -13,14 +13,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import views as V
+from cardrisk.plans import concurrent
 from cardrisk.sources import sinks
 
 
 def run(spark: SparkSession, ledger: DataFrame, alerts: DataFrame, predictions: DataFrame, out: str) -> DataFrame:
     built = V.build_views(ledger, alerts, predictions)
     V.register_views(built)
-    rows = []
-    for name in V.VIEW_NAMES:
-        path = sinks.write_csv(built[name], os.path.join(out, name))
-        rows.append((name, spark.read.option("header", True).csv(path).count()))
-    return spark.createDataFrame(rows, "view_name string, rows bigint")
+
+    def task(name):
+        def go():
+            path = sinks.write_csv(built[name], os.path.join(out, name))
+            return spark.read.option("header", True).csv(path).count()
+
+        return go
+
+    results = concurrent.run_all({name: task(name) for name in V.VIEW_NAMES})
+    for name, (ok, value) in results.items():
+        if not ok:
+            raise RuntimeError(f"export of {name} failed") from value
+    return spark.createDataFrame([(n, int(results[n][1])) for n in V.VIEW_NAMES], "view_name string, rows bigint")
