@@ -237,15 +237,26 @@ EXPERIMENT_SCHEMA = T.StructType(
 )
 
 
-def experiment_records(val_pairs: DataFrame, test_pairs: DataFrame, run_at) -> DataFrame:
-    """One record per model: tuned validation threshold and summary, and test metrics at that threshold."""
-    table = threshold_table(val_pairs)
+def experiment_records(
+    val_pairs: DataFrame,
+    test_pairs: DataFrame,
+    run_at,
+    table: DataFrame | None = None,
+    test_metrics: DataFrame | None = None,
+) -> DataFrame:
+    """One record per model: tuned validation threshold and summary, and test metrics at that threshold.
+
+    ``table`` (the validation threshold table) and ``test_metrics`` (model
+    metrics on test at the tuned thresholds) may be passed in when already
+    computed.
+    """
+    table = table if table is not None else threshold_table(val_pairs)
     best = best_threshold(table)
     val = table.groupBy(MODEL).agg(F.max("precision").alias("val_max_precision")).join(
         best.select(MODEL, F.col("threshold").alias("best_val_threshold"), F.col("recall").alias("val_recall_at_best_f1")),
         MODEL,
     )
-    test = model_metrics(test_pairs, best.select(MODEL, "threshold"))
+    test = test_metrics if test_metrics is not None else model_metrics(test_pairs, best.select(MODEL, "threshold"))
     j = val.join(test, val[MODEL] == test["model"])
     return j.select(
         F.lit(run_at).cast("timestamp_ntz").alias("experiment_at"),

@@ -17,6 +17,7 @@ from cardrisk import settings as S
 from cardrisk.functions import ordering
 from cardrisk.operators import evaluation as E
 from cardrisk.operators import models as M
+from cardrisk.plans import concurrent
 from cardrisk.sources import sinks
 
 MODELS = (S.LOGISTIC, S.FOREST)
@@ -27,13 +28,23 @@ def run(
 ) -> DataFrame:
     split_path = sinks.write_table(M.prepared(ledger), out, "split")
     split_rows = spark.read.parquet(split_path)
-    scored_paths = {}
     data = M.training_set(split_rows)
-    for name in MODELS:
-        model = M.fit_model(data, name)
-        model.write().overwrite().save(os.path.join(out, "models", name))
-        scored_paths[name] = sinks.write_table(M.score_rows(model, data).withColumn(E.MODEL, F.lit(name)), out, f"scored_{name}")
+
+    def fit(name):
+        def go():
+            model = M.fit_model(data, name)
+            model.write().overwrite().save(os.path.join(out, "models", name))
+            return sinks.write_table(M.score_rows(model, data).withColumn(E.MODEL, F.lit(name)), out, f"scored_{name}")
+
+        return go
+
+    # The two classifiers share the cached training set and fit side by side.
+    fitted = concurrent.run_all({name: fit(name) for name in MODELS}, workers=len(MODELS))
     data.release()
+    for name, (ok, value) in fitted.items():
+        if not ok:
+            raise RuntimeError(f"fitting {name} failed") from value
+    scored_paths = {name: value for name, (_, value) in fitted.items()}
     scored = None
     for name in MODELS:
         part = spark.read.parquet(scored_paths[name])
@@ -44,11 +55,12 @@ def run(
             E.MODEL, F.col("fraud_probability").alias("score"), F.col(S.LABEL).alias("label")
         )
 
-    table = E.threshold_table(pairs("validation"))
-    sinks.write_table(table, out, "threshold_tables")
+    sinks.write_table(E.threshold_table(pairs("validation")), out, "threshold_tables")
+    table = sinks.read_back(spark, out, "threshold_tables")
     best = E.best_threshold(table).select(E.MODEL, "threshold")
     sinks.write_table(E.model_metrics(pairs("test"), best), out, "model_metrics")
-    log = E.experiment_records(pairs("validation"), pairs("test"), run_at)
+    metrics = sinks.read_back(spark, out, "model_metrics")
+    log = E.experiment_records(pairs("validation"), pairs("test"), run_at, table=table, test_metrics=metrics)
     sinks.append_log(log, log_path or os.path.join(out, "experiment_log.parquet"))
 
     test = scored.where(F.col("split") == "test").join(F.broadcast(best), E.MODEL)
