@@ -88,12 +88,16 @@ def clean_transactions(raw: DataFrame, drop_duplicates: bool = True, check: bool
     return numbered.select(S.TXN_ID, *S.RAW_REQUIRED)
 
 
-def clean_audit(raw: DataFrame, drop_duplicates: bool = True) -> DataFrame:
-    """One row describing what cleaning does: rows in and out, copies dropped, positives before and after."""
+def clean_audit(raw: DataFrame, drop_duplicates: bool = True, status: str | None = None) -> DataFrame:
+    """One row describing what cleaning does: rows in and out, copies dropped, positives before and after.
+
+    ``status`` is the quality report's overall status when the caller already has it.
+    """
     from cardrisk.operators import quality
     from cardrisk.sources.tables import RAW_SCHEMA, conform
 
-    status = quality.overall_status(quality.quality_report(raw))
+    if status is None:
+        status = quality.overall_status(quality.quality_report(raw))
     rows = conform(raw, RAW_SCHEMA)
     d = quality.duplicate_counts(rows, S.RAW_LABEL)
     spark = raw.sparkSession

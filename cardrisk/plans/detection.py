@@ -19,6 +19,7 @@ from cardrisk import settings as S
 from cardrisk.functions import columns as C
 from cardrisk.operators import anomaly as AN
 from cardrisk.operators import models as M
+from cardrisk.plans import concurrent
 from cardrisk.sources import sinks, tables
 
 
@@ -55,12 +56,20 @@ def run(
     preds = predictions if predictions is not None else spark.createDataFrame([], tables.PREDICTION_SCHEMA)
     test_ids = split_rows.where(F.col("split") == "test").select(S.TXN_ID, S.LABEL)
     scored_test = test_ids.join(risk.select(S.TXN_ID, "risk_score"), S.TXN_ID)
-    sinks.write_table(AN.top_k_sweep(scored_test), out, "top_k_sweep")
     flags = AN.detector_overlap_flags(scores, preds, ledger)
-    sinks.write_table(AN.detector_overlap(flags), out, "detector_overlap")
-    sinks.write_table(AN.overlap_categories(flags), out, "detector_overlap_ids")
     record = AN.anomaly_log_record(scores, preds, ledger, run_at, fraction, fit_rows)
-    sinks.append_log(record, log_path or os.path.join(out, "anomaly_log.parquet"))
+    # Independent result tables, written side by side.
+    done = concurrent.run_all(
+        {
+            "top_k_sweep": lambda: sinks.write_table(AN.top_k_sweep(scored_test), out, "top_k_sweep"),
+            "detector_overlap": lambda: sinks.write_table(AN.detector_overlap(flags), out, "detector_overlap"),
+            "detector_overlap_ids": lambda: sinks.write_table(AN.overlap_categories(flags), out, "detector_overlap_ids"),
+            "anomaly_log": lambda: sinks.append_log(record, log_path or os.path.join(out, "anomaly_log.parquet")),
+        }
+    )
+    for name, (ok, value) in done.items():
+        if not ok:
+            raise RuntimeError(f"writing {name} failed") from value
 
     return sinks.read_back(spark, out, "fraud_alerts").where(F.col("alert_source") == S.ANOMALY_SOURCE).select(
         S.TXN_ID, "alert_source", "alert_type", "risk_score", "alert_status"

@@ -100,7 +100,8 @@ def run(
             raise ValueError("raw feed failed validation")
 
     def cleaning():
-        sinks.write_table(prepare.clean_audit(raw), folder[2], "clean_audit")
+        status = quality.overall_status(sinks.read_back(spark, folder[1], "quality_report"))
+        sinks.write_table(prepare.clean_audit(raw, status=status), folder[2], "clean_audit")
         tagged = prepare.load_rule(tables.conform(raw, tables.RAW_SCHEMA).distinct())
         sinks.write_table(tagged, folder[2], "distinct_raw")
         tagged = sinks.read_back(spark, folder[2], "distinct_raw")

@@ -43,7 +43,7 @@ def run(spark: SparkSession, raw: DataFrame, out: str, expected_rows: int | None
     status = quality.overall_status(report)
     if status == "FAIL":
         return IngestResult(status, 0, outputs)
-    outputs["clean_audit"] = sinks.write_table(prepare.clean_audit(raw), out, "clean_audit")
+    outputs["clean_audit"] = sinks.write_table(prepare.clean_audit(raw, status=status), out, "clean_audit")
 
     distinct = tables.conform(raw, tables.RAW_SCHEMA).distinct()
     tagged = prepare.load_rule(distinct)
