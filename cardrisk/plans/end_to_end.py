@@ -3,7 +3,8 @@
 1 validation, 2 cleaning, 3 features, 4 load, 5 rules, 6 supervised models,
 7 anomaly detection, 8 dashboard export.  Each stage writes its outputs into
 its own folder under ``out`` before the next starts and then drops a
-completion marker.  A stage that raises is reported as failed; stages that
+completion marker.  Rules and supervised models both need only the loaded
+ledger, so they run side by side.  A stage that raises is reported as failed; stages that
 need its output are skipped, the others still run.
 
 Rerunning with the same ``out`` resumes: stages with a marker are not run
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from cardrisk import settings as S
 from cardrisk.functions import ordering
 from cardrisk.operators import prepare, quality
+from cardrisk.plans import concurrent
 from cardrisk.sources import sinks, tables
 
 STAGES = [
@@ -36,6 +38,8 @@ STAGES = [
     (7, "anomaly detection", (4,)),
     (8, "dashboard export", (4,)),
 ]
+# Stages in the same wave need only earlier waves and run side by side.
+WAVES = [[1], [2], [3], [4], [5, 6], [7], [8]]
 MARKER = "stage_ok.parquet"
 
 
@@ -153,25 +157,39 @@ def run(
 
     work = {1: validation, 2: cleaning, 3: features, 4: load, 5: rules, 6: supervised, 7: anomaly, 8: dashboard}
     status: dict[int, str] = {}
+    seconds: dict[int, float] = {}
     errors: list[tuple[int, str]] = []
-    rows = []
-    for no, name, needs in STAGES:
-        start = time.perf_counter()
-        if any(status.get(d) != "ok" for d in needs):
-            status[no] = "skipped"
-        elif _done(spark, folder[no]):
-            status[no] = "ok"
-        else:
+    needs = {no: deps for no, _, deps in STAGES}
+
+    def stage(no: int):
+        def go():
+            start = time.perf_counter()
             try:
+                if _done(spark, folder[no]):
+                    return "ok", time.perf_counter() - start, None
                 if stage_hook is not None:
                     stage_hook(no)
                 work[no]()
                 _mark(spark, folder[no])
-                status[no] = "ok"
+                return "ok", time.perf_counter() - start, None
             except Exception as exc:  # recorded; dependent stages are skipped
-                status[no] = "failed"
-                errors.append((no, f"{type(exc).__name__}: {exc}"[:4000]))
-        rows.append((no, name, status[no], max(0.0, time.perf_counter() - start)))
+                return "failed", time.perf_counter() - start, f"{type(exc).__name__}: {exc}"[:4000]
+
+        return go
+
+    for wave in WAVES:
+        ready = [no for no in wave if all(status.get(d) == "ok" for d in needs[no])]
+        for no in wave:
+            if no not in ready:
+                status[no], seconds[no] = "skipped", 0.0
+        results = concurrent.run_all({str(no): stage(no) for no in ready}, workers=max(1, len(ready)))
+        for no in ready:
+            ok, value = results[str(no)]
+            st, secs, err = value if ok else ("failed", 0.0, f"{type(value).__name__}: {value}")
+            status[no], seconds[no] = st, max(0.0, secs)
+            if err:
+                errors.append((no, err))
+    rows = [(no, name, status[no], seconds[no]) for no, name, _ in STAGES]
     result = spark.createDataFrame(rows, "stage_no int, stage string, status string, seconds double")
     failed = [name for no, name, _ in STAGES if status[no] != "ok"]
     summary = spark.createDataFrame(
