@@ -300,6 +300,10 @@ def alert_load_by_hour(spark, folder):
     return V.alert_load_by_hour(T.alerts(spark, folder), _ledger(spark, folder))
 
 
+def detector_agreement_by_hour(spark, folder):
+    return V.detector_agreement_by_hour(T.alerts(spark, folder), _ledger(spark, folder))
+
+
 def alert_worklist(spark, folder):
     return V.alert_worklist(vw_transaction_monitoring(spark, folder))
 

@@ -275,3 +275,30 @@ def alert_load_by_hour(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         C.count_if(F.col("_label") == 1).alias("fraud_transactions"),
     )
+
+
+def detector_agreement_by_hour(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per whole hour of the daily cycle: alerted ledger transactions flagged by rules only,
+    by the anomaly detector only, or by both, and the positives among each.
+
+    Alerts are reduced to one row per transaction (two flags) before meeting
+    the ledger; orphan alerts drop.
+    """
+    a = distinct_alerts(alerts).groupBy(S.TXN_ID).agg(
+        F.max(F.when(F.col("alert_source").startswith("rule_"), 1).otherwise(0)).alias("_rule"),
+        F.max(F.when(F.col("alert_source") == S.ANOMALY_SOURCE, 1).otherwise(0)).alias("_anomaly"),
+    )
+    t = ledger.select(S.TXN_ID, C.whole_hour_of_day().alias("hour"), S.LABEL)
+    j = a.join(t, S.TXN_ID)
+    rule_only = (F.col("_rule") == 1) & (F.col("_anomaly") == 0)
+    anomaly_only = (F.col("_rule") == 0) & (F.col("_anomaly") == 1)
+    both = (F.col("_rule") == 1) & (F.col("_anomaly") == 1)
+    pos = F.col(S.LABEL) == 1
+    return j.groupBy("hour").agg(
+        C.count_if(rule_only).alias("rules_only"),
+        C.count_if(anomaly_only).alias("anomaly_only"),
+        C.count_if(both).alias("both"),
+        C.count_if(rule_only & pos).alias("rules_only_fraud"),
+        C.count_if(anomaly_only & pos).alias("anomaly_only_fraud"),
+        C.count_if(both & pos).alias("both_fraud"),
+    )
