@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardrisk.llm import byte_bpe, decontaminate, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
+from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
 from cardrisk.llm.scratch import Scratch, crc32_mod
 
 
@@ -87,3 +87,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of cosine 0.95 or more to others, and the groups that they form."""
     return vector_links.near_vectors(_read(spark, folder, "embeddings"), Scratch(spark, "near_vectors"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document; a tenth of the ids is held out from learning."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = crc32_mod("doc_id", 10) == 0
+    scored = hidden_markov.score_texts(docs, Scratch(spark, "text_probabilities"), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
