@@ -33,9 +33,10 @@ TREES = 32
 DEPTH = 8
 MIN_DEPTH = 3
 #: Rows of a region from which on it is split by one hash more.
-CROWD = 128
-#: Of 128 sketch bits, those that sets of similarity 0.8 share but for one pair in 100,000.
-SKETCH_AGREES = 100
+CROWD = 32
+#: A sketch has one bit of every hash.  Sets of similarity 0.8 agree in fewer than this many once in 10,000 pairs.
+SKETCH_AGREES = 210
+SKETCH = ("sketch_1", "sketch_2", "sketch_3", "sketch_4")
 
 _WORD = is_word_byte(WHITE_SPACE)
 _rng = np.random.default_rng(11)
@@ -89,7 +90,7 @@ def _signatures(size: int):
             mixed = mix(least.astype(np.uint64) + np.uint64(1))
             parts = (mixed >> np.uint64(48)).reshape(n, TREES * 2, 4)
             keys = (parts << np.array([48, 32, 16, 0], np.uint64)).sum(axis=2, dtype=np.uint64)
-            sketch = np.packbits((mixed[:, ::2] & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            sketch = np.packbits((mixed & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -97,10 +98,9 @@ def _signatures(size: int):
                     pa.array(prints[:, 0].view(np.int64)),
                     pa.array(prints[:, 1].view(np.int64)),
                     pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), TREES * 2).cast(pa.list_(pa.int64())),
-                    pa.array(np.ascontiguousarray(sketch[:, 0])),
-                    pa.array(np.ascontiguousarray(sketch[:, 1])),
+                    *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(len(SKETCH))),
                 ],
-                names=["doc_id", "n_shingles", "print_1", "print_2", "keys", "sketch_1", "sketch_2"],
+                names=["doc_id", "n_shingles", "print_1", "print_2", "keys", *SKETCH],
             )
 
     return run
@@ -147,7 +147,7 @@ def _neighbours(percent: int, nearest: bool):
             if not len(at):
                 break
             to = at + step
-            agree = 128 - sum(np.bitwise_count((col[s][at] ^ col[s][to]).view(np.uint64)).astype(np.int64) for s in ("sketch_1", "sketch_2"))
+            agree = TREES * DEPTH - sum(np.bitwise_count((col[s][at] ^ col[s][to]).view(np.uint64)).astype(np.int64) for s in SKETCH)
             small, large = np.minimum(col["n_shingles"][at], col["n_shingles"][to]), np.maximum(col["n_shingles"][at], col["n_shingles"][to])
             ok = (agree >= SKETCH_AGREES) & (100 * small >= percent * large) & (col["component"][at] != col["component"][to])
             found.append(np.stack([col["doc_id"][at[ok]], col["doc_id"][to[ok]]]))
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
     size, percent = similarity.words, similarity.percent
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = scratch.save(
-        docs.mapInArrow(_signatures(size), "doc_id long, n_shingles long, print_1 long, print_2 long, keys array<long>, sketch_1 long, sketch_2 long"),
+        docs.mapInArrow(_signatures(size), "doc_id long, n_shingles long, print_1 long, print_2 long, keys array<long>, " + ", ".join(f"{s} long" for s in SKETCH)),
         "signatures",
     )
     same = ["n_shingles", "print_1", "print_2"]
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
             grouped = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
             now = sets.join(grouped, "doc_id", "left").withColumn("component", F.coalesce("group", "doc_id")).drop("group")
         trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t as tree, keys[2 * t] as high, keys[2 * t + 1] as low))"))
-        rows = now.select(trees.alias("t"), "doc_id", "n_shingles", "sketch_1", "sketch_2", "component").select("t.*", "*").drop("t")
+        rows = now.select(trees.alias("t"), "doc_id", "n_shingles", *SKETCH, "component").select("t.*", "*").drop("t")
         order = ["tree", "high", "low", "doc_id"]
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         pairs = scratch.save(rows.mapInArrow(_neighbours(percent, turn == "near"), "a long, b long").distinct(), f"{turn}_pairs")
