@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk import settings as S
 from cardrisk.functions import columns as C
@@ -25,7 +26,7 @@ from cardrisk.operators import quality as DQ
 from cardrisk.operators import rules as R
 from cardrisk.operators import stats as ST
 from cardrisk.operators import views as V
-from cardrisk.session import work_folder
+from cardrisk.session import log_folder, work_folder
 from cardrisk.sources import tables as T
 
 
@@ -395,14 +396,13 @@ def roc_curve(spark, folder):
 
 
 def experiment_log(spark, folder):
-    """Appends this run's records to a log under the checkpoint folder and returns them."""
+    """Adds this run's records to the log under the checkpoint folder and returns the whole log."""
     from cardrisk.sources import sinks
 
     pairs = _pairs(spark, folder)
-    rec = E.experiment_records(pairs, pairs, _now())
-    out = work_folder(spark, "experiment_log")
-    path = sinks.append_log(rec, sinks.table_path(out, "experiment_log"))
-    return spark.read.parquet(path)
+    now = _now()
+    path = sinks.log_run(E.experiment_records(pairs, pairs, now), log_folder(spark, "experiment_log"), now)
+    return sinks.read_log(spark, path)
 
 
 def evaluation_report(spark, folder):
@@ -432,17 +432,19 @@ def top_k_sweep(spark, folder):
 
 def detector_overlap(spark, folder):
     flags = AN.detector_overlap_flags(T.anomaly_scores(spark, folder), T.predictions(spark, folder), _ledger(spark, folder))
+    out = work_folder(spark, "detector_overlap")
+    _write_all(spark, {"detector_overlap_ids": AN.overlap_categories(flags)}, out)
     return AN.detector_overlap(flags)
 
 
 def anomaly_log(spark, folder):
-    """Appends one run record to a log under the checkpoint folder and returns it."""
+    """Adds one run record to the log under the checkpoint folder and returns this run's."""
     from cardrisk.sources import sinks
 
-    rec = AN.anomaly_log_record(T.anomaly_scores(spark, folder), T.predictions(spark, folder), _ledger(spark, folder), _now())
-    out = work_folder(spark, "anomaly_log")
-    path = sinks.append_log(rec, sinks.table_path(out, "anomaly_log"))
-    return spark.read.parquet(path)
+    now = _now()
+    rec = AN.anomaly_log_record(T.anomaly_scores(spark, folder), T.predictions(spark, folder), _ledger(spark, folder), now)
+    path = sinks.log_run(rec, log_folder(spark, "anomaly_log"), now)
+    return sinks.read_log(spark, path).where(F.col("run_at") == F.lit(now).cast("timestamp_ntz"))
 
 
 def replace_source_alerts(spark, folder):

@@ -5,205 +5,51 @@ task.  The helpers here give the same answers -- dense row numbers, the
 previous row's value and running sums in a global order -- while the work
 stays spread over the cluster:
 
-1. The order key is cut into range buckets.  Boundaries come from a bounded
-   sample and become literals, so bucket ``b`` holds only rows that sort
-   before every row of bucket ``b + 1``.  A numeric leading key is placed by
-   binary search (MLlib's ``Bucketizer``), so the bucket count can grow with
-   the data; a very frequent leading value (one timestamp holding a third of
-   the rows) gets sub-buckets on the next key column.
+1. Spark deals the rows out by ranges of the whole order key, so rows that are
+   equal in the first columns are still told apart by the last.  The number of
+   a row's partition is kept as its bucket, in a table written once.
 2. A window partitioned by bucket computes the local answer.
 3. One small aggregate per bucket (count, sums, last row) is turned into
-   per-bucket offsets by a window over at most ``max_buckets`` rows and
-   broadcast back.  Its size is bounded by the bucket count, not the data.
-
-Small inputs (at most ``rows_per_bucket`` rows) use a single bucket and skip
-the sample.  The bucket size can be set per session with the configuration
-keys ``cardrisk.ordering.rowsPerBucket`` and ``cardrisk.ordering.maxBuckets``.
+   per-bucket offsets and broadcast back.  It has a row per bucket, however
+   many rows the data have.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_order_bucket"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 100_000
-SAMPLE_PER_BUCKET = 40
-SAMPLE_SEED = 17
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    try:
-        return int(df.sparkSession.conf.get(key, str(default)))
-    except Exception:
-        return default
-
-
-def _sort_key(v):
-    """Python key matching Spark's ascending order: NULL first, NaN after every number."""
-    if v is None:
-        return (0, 0)
-    if isinstance(v, float) and math.isnan(v):
-        return (2, 0)
-    return (1, v)
-
-
-def _row_key(row, n):
-    return tuple(_sort_key(row[i]) for i in range(n))
-
+from cardrisk.session import work_folder
 
-def _gt(c: Column, v) -> Column:
-    if v is None:
-        return c.isNotNull()
-    return c.isNotNull() & (c > F.lit(v))
-
-
-def _eq(c: Column, v) -> Column:
-    return c.eqNullSafe(F.lit(v))
-
-
-def _ge_bound(cols: Sequence[Column], bound: Sequence) -> Column:
-    """Lexicographic (cols) >= bound under Spark's ascending order."""
-    expr = _eq(cols[-1], bound[-1]) | _gt(cols[-1], bound[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(bound[:-1])):
-        expr = _gt(c, v) | (_eq(c, v) & expr)
-    return expr
-
-
-def _search_tree(cols: Sequence[Column], bounds: Sequence[Sequence], lo: int, hi: int) -> Column:
-    """Balanced CASE tree giving the number of bounds <= the row (O(log B) compares)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_ge_bound(cols, bounds[mid]), _search_tree(cols, bounds, mid + 1, hi)).otherwise(
-        _search_tree(cols, bounds, lo, mid)
-    )
+BUCKET = "_order_bucket"
 
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _sample_bounds(df: DataFrame, cols: list[Column], n: int, buckets: int) -> list[tuple]:
-    """Up to buckets - 1 increasing key prefixes, evenly spaced in a bounded sample."""
-    keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(1, n))
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED).collect()
-    width = len(cols)
-    sample.sort(key=lambda r: _row_key(r, width))
-    picks = []
-    for j in range(1, buckets):
-        if sample:
-            row = sample[min(len(sample) - 1, (j * len(sample)) // buckets)]
-            picks.append(tuple(row[i] for i in range(width)))
-    return picks
-
-
-def _is_numeric_key(df: DataFrame, c: str | Column) -> bool:
-    if not isinstance(c, str):
-        return False
-    dt = df.schema[c].dataType
-    return dt.typeName() in ("double", "float", "integer", "long", "short", "byte", "decimal")
-
-
-def _bucketed_search_tree(df: DataFrame, order, picks: list[tuple]) -> DataFrame:
-    """Bucket by a balanced CASE tree over whole key prefixes (keys of any type)."""
-    cols = _order_columns(order)[: len(picks[0])]
-    bounds: list[tuple] = []
-    last = None
-    for row in picks:
-        key = _row_key(row, len(row))
-        if last is None or key > last:
-            bounds.append(row)
-            last = key
-    return df.withColumn(BUCKET, _search_tree(cols, bounds, 0, len(bounds)).cast("long"))
-
-
-def _bucketed_binary_search(df: DataFrame, order, picks: list[tuple], max_hot: int = 64) -> DataFrame:
-    """Bucket a numeric leading key by binary search (MLlib Bucketizer), splitting hot values.
-
-    Level one cuts the leading key at the distinct sampled values.  A leading
-    value picked several times holds several buckets' worth of rows; its rows
-    get sub-buckets on the next key, and the rest of its level-one bucket goes
-    after them, so the bucket id still never decreases along the order.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    k0 = order[0]
-    firsts = sorted({float(p[0]) for p in picks if p[0] is not None and not (isinstance(p[0], float) and math.isnan(p[0]))})
-    if not firsts:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    counts: dict[float, list] = {}
-    if len(order) > 1 and len(picks[0]) > 1:
-        for p in picks:
-            if p[0] is not None and not (isinstance(p[0], float) and math.isnan(p[0])):
-                counts.setdefault(float(p[0]), []).append(p[1])
-    hot = sorted((v for v, subs in counts.items() if len(subs) >= 2), key=lambda v: -len(counts[v]))[:max_hot]
-    key0 = F.col(k0).cast("double")
-    level = Bucketizer(splits=[float("-inf"), *firsts, float("inf")], inputCol="_bk0", outputCol="_level", handleInvalid="keep")
-    out = level.transform(df.withColumn("_bk0", key0))
-    lvl = F.when(F.col("_bk0").isNull(), F.lit(-1.0)).otherwise(F.col("_level")).cast("long")
-    if not hot:
-        return out.withColumn(BUCKET, lvl).drop("_bk0", "_level")
-    width = max(len(counts[v]) for v in hot) + 2
-    k1 = _order_columns(order)[1]
-    sub = F.lit(0)
-    hot_levels = {}
-    for v in hot:
-        subs = sorted({s for s in counts[v]}, key=_sort_key)
-        bounds = [(s,) for s in subs]
-        hot_levels[firsts.index(v) + 1] = len(bounds) + 1
-        sub = F.when(F.col("_bk0") == F.lit(v), _search_tree([k1], bounds, 0, len(bounds))).otherwise(sub)
-    after = F.lit(0)
-    for lv, last_sub in hot_levels.items():
-        after = F.when(lvl == F.lit(lv), F.lit(last_sub)).otherwise(after)
-    sub = F.when(F.col("_bk0").isin(*hot), sub).otherwise(after)
-    return out.withColumn(BUCKET, lvl * F.lit(width) + sub.cast("long")).drop("_bk0", "_level")
-
-
-def bucketed(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    *,
-    rows: int | None = None,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-) -> DataFrame:
+def bucketed(df: DataFrame, order: Sequence[str | Column], buckets: int | None = None) -> DataFrame:
     """``df`` with a BIGINT column ``_order_bucket`` that never decreases along ``order``.
 
-    Runs a count (unless ``rows`` is given) and, for inputs above one bucket,
-    one sampled collect of about ``SAMPLE_PER_BUCKET`` key prefixes per bucket.
+    Without ``buckets``, Spark chooses their number as for any shuffle.
     """
-    rows_per_bucket = rows_per_bucket or _conf_int(df, "cardrisk.ordering.rowsPerBucket", DEFAULT_ROWS_PER_BUCKET)
-    max_buckets = max_buckets or _conf_int(df, "cardrisk.ordering.maxBuckets", DEFAULT_MAX_BUCKETS)
-    n = df.count() if rows is None else rows
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    cols = _order_columns(order)[:2]
-    picks = _sample_bounds(df, cols, n, buckets)
-    if not picks:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    if _is_numeric_key(df, order[0]):
-        return _bucketed_binary_search(df, list(order), picks)
-    return _bucketed_search_tree(df, order, picks)
-
-
-def _bucketed(df: DataFrame, order, rows=None, **kw) -> DataFrame:
-    return bucketed(df, order, rows=rows, **kw)
+    columns = _order_columns(order)
+    placed = df.repartitionByRange(buckets, *columns) if buckets else df.repartitionByRange(*columns)
+    placed = placed.withColumn(BUCKET, F.spark_partition_id().cast("long"))
+    path = work_folder(df.sparkSession, "order")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _local_window(order) -> Window:
     return Window.partitionBy(BUCKET).orderBy(*_order_columns(order))
 
 
-def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str, *, rows: int | None = None, **kw) -> DataFrame:
+def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str, *, buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N in ascending ``order``, which must be a total order (end it with a key)."""
-    b = _bucketed(df, order, rows, **kw)
+    b = bucketed(df, order, buckets)
     sizes = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"))
@@ -214,10 +60,10 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str, *,
 
 
 def with_previous(
-    df: DataFrame, order: Sequence[str | Column], value: str, name: str, *, rows: int | None = None, **kw
+    df: DataFrame, order: Sequence[str | Column], value: str, name: str, *, buckets: int | None = None
 ) -> DataFrame:
     """Add ``name`` = ``value`` of the row just before in ascending ``order``; NULL for the first row."""
-    b = _bucketed(df, order, rows, **kw)
+    b = bucketed(df, order, buckets)
     cols = _order_columns(order)
     if isinstance(order[0], str) and order[0] == value:
         # The last row of a bucket holds its largest leading key: a plain (hash) max.
@@ -239,11 +85,10 @@ def with_running_sums(
     order: Sequence[str | Column],
     sums: dict[str, str | Column],
     *,
-    rows: int | None = None,
-    **kw,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums: for each (name, column), the sum of column over rows up to this one."""
-    b = _bucketed(df, order, rows, **kw)
+    b = bucketed(df, order, buckets)
     exprs = {k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()}
     totals = b.groupBy(BUCKET).agg(*[F.sum(e).alias(f"_t_{k}") for k, e in exprs.items()])
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -78,7 +78,7 @@ def amount_profile(
         *groups,
         "n",
         (F.col("_sum_cents") / F.lit(100)).cast("decimal(38,2)").alias("sum_amount"),
-        (F.col("_sum_cents").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)") / F.lit(100)).alias("mean_amount"),
+        (F.col("_sum_cents").cast("double") / F.col("n") / F.lit(100.0)).alias("mean_amount"),
         (F.col("_min_cents") / F.lit(100)).cast("decimal(18,2)").alias("min_amount"),
         (F.col("_max_cents") / F.lit(100)).cast("decimal(18,2)").alias("max_amount"),
         *[(F.col("_q")[i] / F.lit(100.0)).alias(n) for i, n in enumerate(names)],
@@ -157,7 +157,7 @@ def amount_ntile_rate(ledger: DataFrame, tiles: int = 10) -> DataFrame:
     """Fraud rate per equal-count amount tile (ties split across tiles by transaction_id)."""
     base = ledger.select(S.TXN_ID, S.AMOUNT, S.LABEL)
     n = base.count()
-    ranked = ordering.with_row_number(base, [S.AMOUNT, S.TXN_ID], "_rn", rows=n)
+    ranked = ordering.with_row_number(base, [S.AMOUNT, S.TXN_ID], "_rn")
     tiled = ranked.withColumn("decile", ntile_of(F.col("_rn"), F.lit(n), tiles))
     g = tiled.groupBy("decile").agg(
         F.count(F.lit(1)).cast("bigint").alias("txns"), C.count_if(_pos()).alias("fraud"), F.max(S.AMOUNT).alias("_mx")

@@ -47,7 +47,6 @@ NODE_SCHEMA = T.StructType(
         T.StructField("depth", T.IntegerType()),
     ]
 )
-TOP_K_BROADCAST_LIMIT = 100_000
 
 
 def average_path(m):
@@ -94,8 +93,9 @@ def _sample_trees(fit: DataFrame, features: Sequence[str], trees: int, psi: int,
     pool_size = min(n, trees * psi)
     key = F.xxhash64(F.lit(seed), F.col("_id"))
     if pool_size < n:
-        # A bounded top-k by seeded hash: at most trees x psi rows.
-        pool = fit.withColumn("_h", key).orderBy("_h", "_id").limit(pool_size).drop("_h")
+        # A hash cut leaves about twice the pool, so the exact choice sorts a bounded number of rows.
+        near = F.pmod(key, F.lit(1 << 40)) < int(min(1.0, 2.0 * pool_size / n) * (1 << 40))
+        pool = fit.withColumn("_h", F.pmod(key, F.lit(1 << 40))).where(near).orderBy("_h", "_id").limit(pool_size).drop("_h")
     else:
         pool = fit
     ids = pool.select("_id")
@@ -229,17 +229,11 @@ def anomaly_risk(scores: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_rows(df: DataFrame, k: int, order: Sequence, n: int | None = None) -> DataFrame:
-    """Exactly the first k rows of a total order.
-
-    Small k uses Spark's top-k (bounded by k per task); large k numbers the
-    rows with the bucketed global order and filters, so k can grow with the data.
-    """
+def top_rows(df: DataFrame, k: int, order: Sequence) -> DataFrame:
+    """Exactly the first k rows of a total order; k can grow with the data."""
     if k <= 0:
         return df.limit(0)
-    if k <= TOP_K_BROADCAST_LIMIT:
-        return df.orderBy(*order).limit(k)
-    return ordering.with_row_number(df, order, "_top_rn", rows=n).where(F.col("_top_rn") <= k).drop("_top_rn")
+    return ordering.with_row_number(df, order, "_top_rn").where(F.col("_top_rn") <= k).drop("_top_rn")
 
 
 def flag_top_fraction(scored: DataFrame, fraction: float = S.ANOMALY_FRACTION, risk_col: str = "risk_score") -> DataFrame:
@@ -247,7 +241,7 @@ def flag_top_fraction(scored: DataFrame, fraction: float = S.ANOMALY_FRACTION, r
     n = scored.count()
     k = math.ceil(fraction * n - 1e-12)
     neg = scored.withColumn("_neg_risk", -F.col(risk_col))
-    return top_rows(neg, k, ["_neg_risk", S.TXN_ID], n).drop("_neg_risk")
+    return top_rows(neg, k, ["_neg_risk", S.TXN_ID]).drop("_neg_risk")
 
 
 def top_k_sweep(scored: DataFrame, ks: Sequence[int] = S.TOP_K_LIST, risk_col: str = "risk_score") -> DataFrame:
@@ -290,12 +284,16 @@ def test_transactions(predictions: DataFrame, ledger: DataFrame, model: str = S.
 
 
 def detector_overlap_flags(
-    scores: DataFrame, predictions: DataFrame, ledger: DataFrame, n_if: int = 200
+    scores: DataFrame, predictions: DataFrame, ledger: DataFrame, n_if: int = 200, test: DataFrame | None = None
 ) -> DataFrame:
-    """Test positives with their anomaly flag (top n_if test rows by risk) and classifier flag."""
+    """Test positives with their anomaly flag (top n_if test rows by risk) and classifier flag.
+
+    ``test`` are the held-out transactions with their labels, by default those
+    of the stored predictions.
+    """
     from cardrisk.operators.views import latest_prediction
 
-    test = test_transactions(predictions, ledger)
+    test = test_transactions(predictions, ledger) if test is None else test
     risk = with_risk(scores).select(S.TXN_ID, "risk_score")
     scored_test = test.join(risk, S.TXN_ID)
     top = scored_test.withColumn("_neg", -F.col("risk_score"))
@@ -335,11 +333,16 @@ def anomaly_log_record(
     run_at,
     contamination: float = S.ANOMALY_FRACTION,
     fit_rows: int | None = None,
+    test: DataFrame | None = None,
 ) -> DataFrame:
-    """One run record: test PR-AUC and ROC-AUC of the risk, test positives and recall at each top-k."""
+    """One run record: test PR-AUC and ROC-AUC of the risk, test positives and recall at each top-k.
+
+    ``test`` are the held-out transactions with their labels, by default those
+    of the stored predictions.  Without any there is still a record.
+    """
     from cardrisk.operators import evaluation as E
 
-    test = test_transactions(predictions, ledger)
+    test = test_transactions(predictions, ledger) if test is None else test
     scored = test.join(with_risk(scores).select(S.TXN_ID, "risk_score"), S.TXN_ID).cache()
     pairs = scored.select(F.lit("isolation_forest").alias("model_name"), F.col("risk_score").alias("score"), F.col(S.LABEL).alias("label"))
     counts = E.score_counts(pairs)
@@ -348,7 +351,8 @@ def anomaly_log_record(
     sweep = top_k_sweep(scored, ANOMALY_LOG_KS)
     recall = sweep.groupBy().pivot("operating_point", [f"top_{k}" for k in ANOMALY_LOG_KS]).agg(F.first("recall_pct"))
     fraud = scored.agg(C.count_if(F.col(S.LABEL) == 1).alias("test_fraud"))
-    one = ap.join(auc, "model_name", "full").crossJoin(fraud).crossJoin(recall)
+    areas = ap.join(auc, "model_name", "full")
+    one = fraud.crossJoin(recall).join(areas, F.lit(True), "left")
     return one.select(
         F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
         F.lit(float(contamination)).alias("contamination"),
@@ -381,11 +385,7 @@ def replace_source_alerts(
     """
     kept = alerts.where(F.col("alert_source").isNull() | (F.col("alert_source") != source))
     m = kept.agg(F.coalesce(F.max("alert_id"), F.lit(0)).alias("_m"))
-    n_new = new_alerts.count()
-    order = [F.col("risk_score").desc(), F.col(S.TXN_ID)]
-    numbered = ordering.with_row_number(new_alerts.withColumn("_neg", -F.col("risk_score")), ["_neg", S.TXN_ID], "_rank", rows=n_new) if n_new > TOP_K_BROADCAST_LIMIT else new_alerts.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(*order))
-    )
+    numbered = ordering.with_row_number(new_alerts.withColumn("_neg", -F.col("risk_score")), ["_neg", S.TXN_ID], "_rank")
     fresh = numbered.crossJoin(F.broadcast(m)).select(
         (F.col("_m") + F.col("_rank")).cast("bigint").alias("alert_id"),
         S.TXN_ID,

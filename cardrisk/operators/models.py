@@ -42,7 +42,7 @@ def stratified_split(
     """
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
     n = keyed.count()
-    ranked = ordering.with_row_number(keyed, [label, "_h", id_col], "_rn", rows=n)
+    ranked = ordering.with_row_number(keyed, [label, "_h", id_col], "_rn")
     sizes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))  # one row per class
     earlier = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(

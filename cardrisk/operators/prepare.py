@@ -32,7 +32,7 @@ def with_gap(
 
     Uses the bucketed global order, so no window holds the whole table.
     """
-    prev = ordering.with_previous(ledger, [time_col, id_col], time_col, "_prev_time", rows=rows)
+    prev = ordering.with_previous(ledger, [time_col, id_col], time_col, "_prev_time")
     return prev.withColumn(name, F.col(time_col) - F.col("_prev_time")).drop("_prev_time")
 
 

@@ -56,7 +56,7 @@ def duplicate_counts(df: DataFrame, label: str | None = S.RAW_LABEL) -> DataFram
     Grouping on every column treats NULL = NULL and NaN = NaN.
     """
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    pos = (F.col(label) == 1) if label and label in df.columns else F.lit(False)
+    pos = (F.expr(f"try_cast(`{label}` as double)") == 1) if label and label in df.columns else F.lit(False)
     return groups.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -91,7 +91,7 @@ def _cell_counts(raw: DataFrame, amount: str) -> dict:
     fields = {f.name: f.dataType for f in raw.schema.fields}
     aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows"), *missing_cells(raw)]
     if amount in fields:
-        bad = C.is_missing(amount, _dtype_name(fields[amount])) | (F.col(amount) < 0)
+        bad = C.is_missing(amount, _dtype_name(fields[amount])) | (F.expr(f"try_cast(`{amount}` as double)") < 0)
         aggs.append(C.count_if(bad).alias("_bad_amount"))
     return raw.agg(*aggs).collect()[0].asDict()
 

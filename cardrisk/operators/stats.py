@@ -206,13 +206,20 @@ def quantile_bin_rate(ledger: DataFrame, bins: int = 10) -> DataFrame:
     return g.select("decile", "txns", "fraud", C.pct("fraud", "txns").alias("fraud_rate_pct")).orderBy("decile")
 
 
+def _corr(a: str, b: str):
+    """Pearson correlation over the rows that have both; null if either doesn't vary."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def feature_correlation(ledger: DataFrame, top_n: int = 8) -> DataFrame:
     """Pearson correlations of the top components by |Cohen's d| and log amount, all ordered pairs."""
     top = [r["feature"] for r in cohens_d_ranking(ledger, top_n).collect()]
     feats = [*top, S.AMOUNT_LOG]
     base = ledger.select(*top, C.amount_log().alias(S.AMOUNT_LOG))
     pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i:]]
-    one = base.agg(*[F.corr(a, b).alias(f"_c{k}") for k, (a, b) in enumerate(pairs)])
+    one = base.agg(*[_corr(a, b).alias(f"_c{k}") for k, (a, b) in enumerate(pairs)])
     entries = []
     for k, (a, b) in enumerate(pairs):
         v = F.col(f"_c{k}")

@@ -41,5 +41,5 @@ def run(
         if ok:
             rows.append((name, "ok", int(value), None))
         else:
-            rows.append((name, "failed", None, f"{type(value).__name__}: {value}"[:2000]))
+            rows.append((name, "failed", None, f"{type(value).__name__}: {value}"))
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -56,15 +56,15 @@ def run(
     preds = predictions if predictions is not None else spark.createDataFrame([], tables.PREDICTION_SCHEMA)
     test_ids = split_rows.where(F.col("split") == "test").select(S.TXN_ID, S.LABEL)
     scored_test = test_ids.join(risk.select(S.TXN_ID, "risk_score"), S.TXN_ID)
-    flags = AN.detector_overlap_flags(scores, preds, ledger)
-    record = AN.anomaly_log_record(scores, preds, ledger, run_at, fraction, fit_rows)
+    flags = AN.detector_overlap_flags(scores, preds, ledger, test=test_ids)
+    record = AN.anomaly_log_record(scores, preds, ledger, run_at, fraction, fit_rows, test=test_ids)
     # Independent result tables, written side by side.
     done = concurrent.run_all(
         {
             "top_k_sweep": lambda: sinks.write_table(AN.top_k_sweep(scored_test), out, "top_k_sweep"),
             "detector_overlap": lambda: sinks.write_table(AN.detector_overlap(flags), out, "detector_overlap"),
             "detector_overlap_ids": lambda: sinks.write_table(AN.overlap_categories(flags), out, "detector_overlap_ids"),
-            "anomaly_log": lambda: sinks.append_log(record, log_path or os.path.join(out, "anomaly_log.parquet")),
+            "anomaly_log": lambda: sinks.log_run(record, log_path or os.path.join(out, "anomaly_log.parquet"), run_at),
         }
     )
     for name, (ok, value) in done.items():

@@ -8,7 +8,7 @@ ledger, so they run side by side.  A stage that raises is reported as failed; st
 need its output are skipped, the others still run.
 
 Rerunning with the same ``out`` resumes: stages with a marker are not run
-again, and the run time recorded on the first start is reused, so the tables
+again unless a stage that they read has run since, and the run time recorded on the first start is reused, so the tables
 equal those of one clean run.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ STAGES = [
 ]
 # Stages in the same wave need only earlier waves and run side by side.
 WAVES = [[1], [2], [3], [4], [5, 6], [7], [8]]
+# Stages whose outputs a stage reads if they are there; it runs again when one of them has.
+READS = {no: needs for no, _, needs in STAGES} | {7: (4, 5, 6), 8: (4, 5, 6, 7)}
 MARKER = "stage_ok.parquet"
 
 
@@ -61,12 +64,15 @@ def _run_at(spark: SparkSession, out: str) -> dt.datetime:
     return run_at
 
 
-def _done(spark: SparkSession, folder: str) -> bool:
-    return _exists(spark, os.path.join(folder, MARKER))
+def _token(spark: SparkSession, folder: str) -> str | None:
+    """What names the stage's last complete run; null if it has none."""
+    path = os.path.join(folder, MARKER)
+    return spark.read.parquet(path).first()["token"] if _exists(spark, path) else None
 
 
-def _mark(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").parquet(os.path.join(folder, MARKER))
+def _mark(spark: SparkSession, folder: str, read: dict[str, str | None]) -> None:
+    row = [(uuid.uuid4().hex, read)]
+    spark.createDataFrame(row, "token string, read map<string,string>").write.mode("overwrite").parquet(os.path.join(folder, MARKER))
 
 
 def run(
@@ -87,13 +93,20 @@ def run(
     folder = {no: os.path.join(out, f"stage{no}") for no, _, _ in STAGES}
     catalog = catalog if catalog is not None else tables.default_rule_catalog(spark)
 
+    def reads(no: int) -> dict[str, str | None]:
+        return {str(k): _token(spark, folder[k]) for k in READS[no]}
+
+    def done(no: int) -> bool:
+        """Whether the stage is complete and has read what is there now."""
+        return _token(spark, folder[no]) is not None and spark.read.parquet(os.path.join(folder[no], MARKER)).first()["read"] == reads(no)
+
     def ledger() -> DataFrame:
         return tables.ledger(spark, folder[4])
 
     def latest(name: str, schema, stages: list[int]) -> DataFrame:
         for no in stages:
             path = sinks.table_path(folder[no], name)
-            if _done(spark, folder[no]) and _exists(spark, path):
+            if done(no) and _exists(spark, path):
                 return tables.conform(spark.read.parquet(path), schema)
         return spark.createDataFrame([], schema)
 
@@ -134,7 +147,7 @@ def run(
 
     def anomaly():
         split_path = sinks.table_path(folder[6], "split")
-        split_rows = spark.read.parquet(split_path) if _done(spark, folder[6]) else None
+        split_rows = spark.read.parquet(split_path) if done(6) else None
         detection.run(
             spark,
             ledger(),
@@ -165,15 +178,16 @@ def run(
         def go():
             start = time.perf_counter()
             try:
-                if _done(spark, folder[no]):
+                if done(no):
                     return "ok", time.perf_counter() - start, None
                 if stage_hook is not None:
                     stage_hook(no)
+                before = reads(no)
                 work[no]()
-                _mark(spark, folder[no])
+                _mark(spark, folder[no], before)
                 return "ok", time.perf_counter() - start, None
             except Exception as exc:  # recorded; dependent stages are skipped
-                return "failed", time.perf_counter() - start, f"{type(exc).__name__}: {exc}"[:4000]
+                return "failed", time.perf_counter() - start, f"{type(exc).__name__}: {exc}"
 
         return go
 

@@ -53,7 +53,8 @@ def run(spark: SparkSession, raw: DataFrame, out: str, expected_rows: int | None
     outputs["quarantine"] = sinks.write_table(tagged.where(F.col("failed_rule").isNotNull()), out, "quarantine")
     loadable = tagged.where(F.col("failed_rule").isNull()).drop("failed_rule")
     numbered = ordering.with_row_number(loadable, list(S.RAW_REQUIRED), S.TXN_ID)
-    ledger = prepare.to_ledger(numbered).select(*tables.LEDGER_SCHEMA.fieldNames())
+    outputs["transaction_features"] = sinks.write_table(prepare.to_ledger(numbered), out, "transaction_features")
+    ledger = sinks.read_back(spark, out, "transaction_features").select(*tables.LEDGER_SCHEMA.fieldNames())
     outputs["card_transactions"] = sinks.write_table(ledger, out, "card_transactions")
     outputs["model_predictions"] = sinks.write_empty(spark, tables.PREDICTION_SCHEMA, out, "model_predictions")
     outputs["fraud_alerts"] = sinks.write_empty(spark, tables.ALERT_SCHEMA, out, "fraud_alerts")
@@ -69,4 +70,5 @@ def loaded_ledger(spark: SparkSession, result: IngestResult, out: str) -> DataFr
     """The loaded ledger with its derived features; empty when the job stopped."""
     if result.status == "FAIL":
         return spark.createDataFrame([], tables.LEDGER_SCHEMA).transform(ledger_with_features)
-    return ledger_with_features(tables.ledger(spark, out))
+    columns = ledger_with_features(tables.ledger(spark, out)).columns
+    return sinks.read_back(spark, out, "transaction_features").select(columns)

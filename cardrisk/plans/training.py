@@ -61,7 +61,6 @@ def run(
     sinks.write_table(E.model_metrics(pairs("test"), best), out, "model_metrics")
     metrics = sinks.read_back(spark, out, "model_metrics")
     log = E.experiment_records(pairs("validation"), pairs("test"), run_at, table=table, test_metrics=metrics)
-    sinks.append_log(log, log_path or os.path.join(out, "experiment_log.parquet"))
 
     test = scored.where(F.col("split") == "test").join(F.broadcast(best), E.MODEL)
     preds = test.select(
@@ -82,6 +81,7 @@ def run(
         F.lit(run_at).cast("timestamp_ntz").alias("prediction_timestamp"),
     )
     sinks.write_table(stored, out, "model_predictions")
+    sinks.log_run(log, log_path or os.path.join(out, "experiment_log.parquet"), run_at)
     return sinks.read_back(spark, out, "model_predictions").select(
         S.TXN_ID, E.MODEL, "fraud_probability", "predicted_label", "split"
     )

@@ -49,6 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def log_folder(spark: SparkSession, name: str) -> str:
+    """The one place of a log that all runs with the same checkpoint folder share."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "cardrisk-logs", f"{name}.parquet")
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "cardrisk-work", job, uuid.uuid4().hex[:12])

@@ -9,6 +9,7 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,19 @@ def append_log(df: DataFrame, path: str) -> str:
     return path
 
 
+def log_run(df: DataFrame, path: str, run_at: dt.datetime) -> str:
+    """Write the log rows of the run started at ``run_at``; rows of other runs stay.
+
+    A run that is resumed writes its rows again instead of adding to them.
+    """
+    df.write.mode("overwrite").parquet(os.path.join(path, f"run={run_at:%Y%m%dT%H%M%S%f}"))
+    return path
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("run")
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """A CSV folder with a header row."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -158,10 +158,8 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    path = table_path(folder, "rule_catalog")
-    if os.path.exists(path) or "://" in path:
-        return read_table(spark, folder, "rule_catalog")
-    return default_rule_catalog(spark)
+    """The stored rules; see ``default_rule_catalog`` for a store without any."""
+    return read_table(spark, folder, "rule_catalog")
 
 
 def default_rule_catalog(spark: SparkSession) -> DataFrame:

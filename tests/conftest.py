@@ -47,7 +47,10 @@ def odd(data_root) -> str:
 
 @pytest.fixture()
 def small_buckets(spark):
-    """Force many range buckets so the distributed ordering paths run."""
-    spark.conf.set("cardrisk.ordering.rowsPerBucket", "37")
+    """Force many range buckets, however small the table is."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
-    spark.conf.unset("cardrisk.ordering.rowsPerBucket")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

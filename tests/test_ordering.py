@@ -33,14 +33,14 @@ def ties(spark):
 
 @pytest.mark.parametrize("per_bucket", [5, 64, 5000])
 def test_row_number_matches_window(spark, ties, per_bucket):
-    got = ordering.with_row_number(ties, ["t", "id"], "rn", rows_per_bucket=per_bucket, max_buckets=512)
+    got = ordering.with_row_number(ties, ["t", "id"], "rn", buckets=max(1, 1200 // per_bucket))
     want = ties.withColumn("rn", F.row_number().over(Window.orderBy("t", "id")))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
 
 
 @pytest.mark.parametrize("per_bucket", [7, 100, 5000])
 def test_previous_matches_lag(spark, ties, per_bucket):
-    got = ordering.with_previous(ties, ["t", "id"], "t", "prev", rows_per_bucket=per_bucket, max_buckets=512)
+    got = ordering.with_previous(ties, ["t", "id"], "t", "prev", buckets=max(1, 1200 // per_bucket))
     want = ties.withColumn("prev", F.lag("t").over(Window.orderBy("t", "id")))
 
     def norm(rows):
@@ -50,7 +50,7 @@ def test_previous_matches_lag(spark, ties, per_bucket):
 
 
 def test_running_sums_match_window(spark, ties):
-    got = ordering.with_running_sums(ties, ["t", "id"], {"cum": F.col("label")}, rows_per_bucket=11, max_buckets=512)
+    got = ordering.with_running_sums(ties, ["t", "id"], {"cum": F.col("label")}, buckets=109)
     w = Window.orderBy("t", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = ties.withColumn("cum", F.sum("label").over(w))
     assert sorted(got.select("id", "cum").collect()) == sorted(want.select("id", "cum").collect())
@@ -82,15 +82,24 @@ def test_single_row_and_empty(spark):
 
 
 def test_hot_leading_value_spreads_over_buckets(spark, ties):
-    b = ordering.bucketed(ties, ["t", "id"], rows_per_bucket=50, max_buckets=1000)
+    b = ordering.bucketed(ties, ["t", "id"], buckets=24)
     sizes = [r["count"] for r in b.groupBy(ordering.BUCKET).count().collect()]
     hot_buckets = b.where("t = 500.0").select(ordering.BUCKET).distinct().count()
     assert hot_buckets >= 4
     assert max(sizes) <= 4 * 50
 
 
+def test_two_leading_values_fill_all_buckets(spark, ties):
+    b = ordering.bucketed(ties, ["label", "id"], buckets=40)
+    sizes = [r["count"] for r in b.groupBy(ordering.BUCKET).count().collect()]
+    assert len(sizes) >= 35 and max(sizes) <= 4 * 30
+    got = ordering.with_row_number(ties, ["label", "id"], "rn", buckets=40)
+    want = ties.withColumn("rn", F.row_number().over(Window.orderBy("label", "id")))
+    assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
+
+
 def test_bucket_never_decreases_along_order(spark, ties):
-    b = ordering.bucketed(ties, ["t", "id"], rows_per_bucket=20, max_buckets=1000)
+    b = ordering.bucketed(ties, ["t", "id"], buckets=60)
     w = Window.orderBy("t", "id")
     bad = b.withColumn("prev", F.lag(ordering.BUCKET).over(w)).where(F.col("prev") > F.col(ordering.BUCKET)).count()
     assert bad == 0
@@ -103,10 +112,10 @@ KEYS = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, 7.0, float("nan
 @given(keys=st.lists(KEYS, min_size=1, max_size=120), per_bucket=st.integers(1, 30))
 def test_row_numbers_and_previous_on_random_keys(spark, keys, per_bucket):
     df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, t double")
-    got = ordering.with_row_number(df, ["t", "id"], "rn", rows_per_bucket=per_bucket, max_buckets=1000)
+    got = ordering.with_row_number(df, ["t", "id"], "rn", buckets=max(1, len(keys) // per_bucket))
     want = df.withColumn("rn", F.row_number().over(Window.orderBy("t", "id")))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
-    prev = ordering.with_previous(df, ["t", "id"], "t", "p", rows_per_bucket=per_bucket, max_buckets=1000)
+    prev = ordering.with_previous(df, ["t", "id"], "t", "p", buckets=max(1, len(keys) // per_bucket))
     lag = df.withColumn("p", F.lag("t").over(Window.orderBy("t", "id")))
 
     def norm(rows):
