@@ -31,8 +31,8 @@ from cardrisk.llm.tokens import slices
 #: Endings that stay together after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-MAX_PIECES = 300_000
-MAX_STEPS = 250_000
+MAX_PIECES = 800_000
+MAX_STEPS = 600_000
 NEVER = 1 << 62
 
 
