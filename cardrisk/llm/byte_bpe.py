@@ -5,7 +5,8 @@ neighbours is, so the encoding of a text can be followed from left to right.
 After each byte, the transducer's state holds every way in which the current
 bytes may still become part of a longer token.  A token leaves as soon as all
 of them agree on it, which takes no more bytes of lookahead than the longest
-token has.  States and steps are built when first met and then kept.
+token has.  States and steps are built when first met and then kept while there
+is room; later ones are worked out anew each time, so memory is bounded.
 
 Decoding runs the bytes of the tokens through an incremental UTF-8 decoder, so
 a stream of ids gives text as soon as characters are complete.
@@ -16,8 +17,10 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import gc
 import hashlib
 import os
+import struct
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -31,8 +34,10 @@ from cardrisk.llm.tokens import slices
 #: Endings that stay together after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-MAX_PIECES = 800_000
-MAX_STEPS = 600_000
+#: Pieces and steps kept in each process.  Frequent ones come early; when so many times more were met in vain, both start afresh.
+MAX_PIECES = 200_000
+MAX_STEPS = 150_000
+STALE = 20
 NEVER = 1 << 62
 
 
@@ -79,19 +84,27 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
-        self.bytes = [bytes([b]) for b in range(256)]
-        #: Each beginning of a token with its rank, or with -1 if it is no token itself.
-        self.beginnings = {token[:k]: -1 for token in ranks for k in range(1, len(token))} | ranks
+        #: Beginnings of tokens as numbers: what a byte makes of one, and its rank, or -1 if it is no token itself.
+        self.longer: dict[int, int] = {}
+        self.rank = [-1]
+        for token, rank in ranks.items():
+            at = 0
+            for byte in token:
+                at = self.longer.setdefault(at << 8 | byte, len(self.rank))
+                if at == len(self.rank):
+                    self.rank.append(-1)
+            self.rank[at] = rank
         self.edges: tuple[dict, dict] = ({}, {})
         self.whole: dict[int, bool] = {}
         self.forget()
 
     def forget(self) -> None:
         """Drop the states built so far; they are built again when needed."""
-        #: A state: for each alive tail, the tokens before it; the first of these has left already.
-        start = ((b"", (-1,)),)
+        #: A state: the tails that may grow, and for each the tokens before it; the first of these has left already.
+        start = ((0,), ((-1,),))
         self.states, self.number = [start], {start: 0}
-        self.steps: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.unkept = 0
 
     def merge(self, piece: bytes, parts_left: int = 1) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank while there are more than ``parts_left``."""
@@ -136,40 +149,51 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        alive, done = [], None
-        for tail, tokens in self.states[state]:
-            tail += self.bytes[byte]
-            rank = self.beginnings.get(tail)
-            if rank is None:
+    def _step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """The state after one more byte, and the tokens that leave."""
+        tails, before, done = [], [], None
+        for tail, tokens in zip(*state):
+            tail = self.longer.get(tail << 8 | byte)
+            if tail is None:
                 continue
-            alive.append((tail, tokens))
-            if done is None and rank >= 0 and self._follows(tokens[-1], rank):
-                done = (*tokens, rank)
-        alive.append((b"", done))
-        first = alive[0][1]
-        same = 0
-        while len(first) > same + 1 and all(len(t) > same + 1 and t[same + 1] == first[same + 1] for _, t in alive):
+            tails.append(tail)
+            before.append(tokens)
+            if done is None and self.rank[tail] >= 0 and self._follows(tokens[-1], self.rank[tail]):
+                done = (*tokens, self.rank[tail])
+        tails.append(0)
+        before.append(done)
+        first, same = before[0], 0
+        while len(first) > same + 1 and done[same + 1 : same + 2] == first[same + 1 : same + 2] and all(t[same + 1 : same + 2] == first[same + 1 : same + 2] for t in before):
             same += 1
-        new = tuple([(tail, tokens[same:]) for tail, tokens in alive] if same else alive)
-        number = self.number.setdefault(new, len(self.states))
-        if number == len(self.states):
-            self.states.append(new)
-        return number, first[1 : same + 1]
+        return (tuple(tails), tuple([t[same:] for t in before] if same else before)), first[1 : same + 1]
+
+    def _keep(self, number: int, byte: int, state: tuple, ready: tuple[int, ...]) -> int | None:
+        """Number of the state that a new step leads to; None if it is new and there is no room."""
+        if len(self.steps) >= MAX_STEPS:
+            self.unkept += 1
+            return self.number.get(state)
+        to = self.number.setdefault(state, len(self.states))
+        if to == len(self.states):
+            self.states.append(state)
+        self.steps[number << 8 | byte] = to, ready
+        return to
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.steps) > MAX_STEPS:
+        if self.unkept > STALE * MAX_STEPS:
             self.forget()
-        state, out = 0, []
+        number, state, out = 0, self.states[0], []
         for byte in piece:
-            step = self.steps.get((state, byte))
-            if step is None:
-                step = self.steps[state, byte] = self._step(state, byte)
-            state, ready = step
+            step = self.steps.get(number << 8 | byte) if number is not None else None
+            if step:
+                number, ready = step
+                state = self.states[number]
+            else:
+                state, ready = self._step(state, byte)
+                number = self._keep(number, byte, state, ready) if number is not None else self.number.get(state)
             out += ready
-        return out + list(self.states[state][-1][1][1:])
+        return out + list(state[1][-1][1:])
 
 
 class Encoder(dict):
@@ -178,13 +202,20 @@ class Encoder(dict):
     def __init__(self, vocabulary: bytes):
         super().__init__()
         self.transducer = Transducer(read_ranks(vocabulary))
+        self.unkept = 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-        if len(piece) <= 64:
+        ids = self.transducer.encode(piece.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) > 64:
+            return ids
+        if len(self) < MAX_PIECES:
             self[piece] = ids
+        else:
+            self.unkept += 1
+            if self.unkept > STALE * MAX_PIECES:
+                self.clear()
+                self.unkept = 0
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -219,6 +250,7 @@ def _encode(vocabulary, decoded: bool):
         bpe = encoder(vocabulary.value)
         for batch in slices(batches):
             ids = [bpe.encode(t or "") for t in batch.column("text").to_pylist()]
+            gc.freeze()  # what is kept has no cycles, so the collector needn't look through it again and again
             columns = {c: batch.column(c) for c in batch.schema.names if c not in ("ids", "decoded")}
             columns["ids"] = pa.array(ids, pa.binary())
             if decoded:
