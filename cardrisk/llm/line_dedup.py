@@ -126,11 +126,11 @@ def _change_filter(changes: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sift(filters):
-    """Rows whose key may be in one of the broadcast filters."""
+    """One row per document and distinct line key that may be in one of the broadcast filters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuckoo = {shard: CuckooFilter(tables) for shard, tables in filters.value.items()}
-        for batch in batches:
+        for batch in _lines_of(batches):
             shards = batch.column("shard").to_numpy()
             keys = _numbers(batch.column("key").to_pylist())
             keep = np.zeros(len(batch), bool)
@@ -182,11 +182,11 @@ class LineIndex:
         size = F.expr("aggregate(tables, 0L, (n, t) -> n + length(t))")
         total = self.filters.agg(F.sum(size)).first()[0] or 0
         passes = total // self.filter_bytes + 1
-        lines, found = self.lines(docs), None
+        docs, schema, found = docs.select("doc_id", "text"), self.lines(docs).schema, None
         for k in range(passes):
             mine = F.pmod("shard", F.lit(passes)) == k
             held = self.scratch.spark.sparkContext.broadcast({r["shard"]: [bytes(t) for t in r["tables"]] for r in self.filters.where(mine).toLocalIterator()})
-            part = lines.where(mine).mapInArrow(_sift(held), lines.schema)
+            part = docs.mapInArrow(_sift(held), schema)
             found = part if found is None else found.union(part)
         sure = found.join(self.counts.where(F.col("n") >= self.min_docs).select("key"), "key")
         return sure.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
