@@ -8,8 +8,10 @@ documents is spread over many tasks.  Rows that share a prefix form a region;
 its depth starts at three hashes and grows where a region is crowded.
 
 A first pass links each row with its nearest likely neighbours.  A second pass
-compares rows of one region that are still in different groups, however many
-partners a row has.  Links count only if the full sets confirm them.
+compares rows of one region that are still in different groups.  Regions that
+stay crowded at full depth are compared whole, in blocks: first each row with the
+likeliest partner in every other group, then all that is still apart, however
+many partners a row has.  Links count only if the full sets confirm them.
 
 A pair of similarity 0.8 shares a region of depth three in a given tree with
 probability 0.51, in none of 32 trees with 1e-10; at depth eight 0.003.  This
@@ -34,6 +36,8 @@ DEPTH = 8
 MIN_DEPTH = 3
 #: Rows of a region from which on it is split by one hash more.
 CROWD = 32
+#: Rows on either side of one comparison in a crowded region.
+BLOCK = 1_000
 #: A sketch has one bit of every hash.  Sets of similarity 0.8 agree in fewer than this many once in 10,000 pairs.
 SKETCH_AGREES = 210
 SKETCH = ("sketch_1", "sketch_2", "sketch_3", "sketch_4")
@@ -124,6 +128,18 @@ def _regions(high: np.ndarray, low: np.ndarray, tree: np.ndarray) -> np.ndarray:
     return region
 
 
+def _likely(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of rows may be links between groups, and how many bits of their sketches agree."""
+    agree = TREES * DEPTH - sum(np.bitwise_count((rows[s][a] ^ rows[s][b]).view(np.uint64)).astype(np.int64) for s in SKETCH)
+    small, large = np.minimum(rows["n_shingles"][a], rows["n_shingles"][b]), np.maximum(rows["n_shingles"][a], rows["n_shingles"][b])
+    return (agree >= SKETCH_AGREES) & (100 * small >= percent * large) & (rows["component"][a] != rows["component"][b]), agree
+
+
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+    both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+    return {"a": np.ascontiguousarray(both[:, 0]), "b": np.ascontiguousarray(both[:, 1])}
+
+
 def _neighbours(percent: int, nearest: bool):
     """Likely pairs of each sorted run.  ``nearest``: only the next one of each row."""
 
@@ -147,19 +163,60 @@ def _neighbours(percent: int, nearest: bool):
             if not len(at):
                 break
             to = at + step
-            agree = TREES * DEPTH - sum(np.bitwise_count((col[s][at] ^ col[s][to]).view(np.uint64)).astype(np.int64) for s in SKETCH)
-            small, large = np.minimum(col["n_shingles"][at], col["n_shingles"][to]), np.maximum(col["n_shingles"][at], col["n_shingles"][to])
-            ok = (agree >= SKETCH_AGREES) & (100 * small >= percent * large) & (col["component"][at] != col["component"][to])
+            ok, _ = _likely(col, at, to, percent)
             found.append(np.stack([col["doc_id"][at[ok]], col["doc_id"][to[ok]]]))
             if nearest:
                 at = at[~ok]
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(both[:, 0])), pa.array(np.ascontiguousarray(both[:, 1]))], names=["a", "b"])
+        return pa.RecordBatch.from_pydict(_distinct_pairs(a, b))
 
     return run
 
 
+def _block_pairs(percent: int, best: bool):
+    """Likely pairs of one block of a crowded region.  ``best``: of each row only the likeliest one in every other group."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        col = {c: rows[c].to_numpy() for c in rows.column_names}
+        asks, entries = np.flatnonzero(col["asks"]), np.flatnonzero(~col["asks"])
+        found = [np.zeros((2, 0), np.int64)]
+        for row in asks if len(entries) else []:
+            ok, agree = _likely(col, np.full(len(entries), row), entries, percent)
+            to, agree = entries[ok], agree[ok]
+            if best:
+                to = to[np.argsort(-agree, kind="stable")]
+                to = to[np.unique(col["component"][to], return_index=True)[1]]
+            found.append(np.stack([np.full(len(to), col["doc_id"][row]), col["doc_id"][to]]))
+        return pa.table(_distinct_pairs(*np.concatenate(found, axis=1)))
+
+    return run
+
+
+def _crowded_pairs(rows: DataFrame, scratch: Scratch, percent: int, turn: str, best: bool) -> DataFrame | None:
+    """(a, b): likely pairs of different groups in the regions that are crowded at full depth; None if there is no such region.
+
+    Two rows of a region's largest group need no link, so only the others ask, and
+    they ask all rows.
+    """
+    region = ["tree", "high", "low"]
+    mixed = rows.groupBy(*region).agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    mixed = scratch.save(mixed.where((F.col("n") > CROWD) & (F.col("least") != F.col("most"))).select(*region), f"{turn}_crowded")
+    if mixed.isEmpty():
+        return None
+    held = scratch.save(rows.join(broadcast_if_small(mixed), region), f"{turn}_crowded_rows")
+    groups = held.groupBy(*region, "component").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("long")
+    sizes = groups.groupBy(*region).agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
+    sizes = sizes.select(*region, F.col("top.component").alias("largest"), blocks(F.col("n")).alias("entry_blocks"), blocks(F.col("n") - F.col("top.n")).alias("ask_blocks"))
+    held = held.join(broadcast_if_small(scratch.save(sizes, f"{turn}_crowded_sizes")), region)
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    entries = held.withColumn("e", own("entry_blocks")).withColumn("q", every("ask_blocks")).withColumn("asks", F.lit(False))
+    asking = held.where("component <> largest").withColumn("q", own("ask_blocks")).withColumn("e", every("entry_blocks")).withColumn("asks", F.lit(True))
+    both = entries.unionByName(asking).select(*region, "e", "q", "asks", "doc_id", "n_shingles", *SKETCH, "component")
+    return both.groupBy(*region, "e", "q").applyInArrow(_block_pairs(percent, best), "a long, b long")
+
+
 def _confirm(size: int, percent: int):
     """Keep the pairs whose full shingle sets are similar enough."""
 
@@ -199,7 +256,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
     sets = scratch.save(sets.drop("print_1", "print_2"), "distinct_sets")
 
     links, groups = None, None
-    for turn in ("near", "rest"):
+    for turn in ("near", "rest", "apart"):
         now = sets.withColumn("component", F.col("doc_id"))
         if groups is not None:
             grouped = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
@@ -207,8 +264,15 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
         trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t as tree, keys[2 * t] as high, keys[2 * t + 1] as low))"))
         rows = now.select(trees.alias("t"), "doc_id", "n_shingles", *SKETCH, "component").select("t.*", "*").drop("t")
         order = ["tree", "high", "low", "doc_id"]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        pairs = scratch.save(rows.mapInArrow(_neighbours(percent, turn == "near"), "a long, b long").distinct(), f"{turn}_pairs")
+        crowded = None if turn == "near" else _crowded_pairs(rows, scratch, percent, turn, turn == "rest")
+        if turn == "apart":
+            if crowded is None:
+                break
+            pairs = crowded
+        else:
+            pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(percent, turn == "near"), "a long, b long")
+            pairs = pairs if crowded is None else pairs.union(crowded)
+        pairs = scratch.save(pairs.distinct(), f"{turn}_pairs")
         ids = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{turn}_ids")
         texts = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
         a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")

@@ -54,6 +54,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, scratch):
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_far_apart_in_a_crowd(spark, scratch):
+    """Texts with 200 words in common and 26 of their own are just too different; eight pairs share two words more."""
+    n, common = 240, [f"c{k}" for k in range(200)]
+    own = [[f"d{i}_{k}" for k in range(26)] for i in range(n)]
+    for i in range(8):
+        own[n - 1 - i][:2] = own[i][:2]
+    docs = spark.createDataFrame([(i, " ".join(common + w)) for i, w in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash_forest.near_duplicates(docs, scratch, minhash_forest.Similarity(1, 80)).collect()}
+    assert got == {i: min(i, n - 1 - i) if min(i, n - 1 - i) < 8 else i for i in range(n)}
+
+
 def test_near_duplicates_of_an_empty_table(docs, scratch):
     assert minhash_forest.near_duplicates(docs.limit(0), scratch).count() == 0
 
