@@ -9,9 +9,10 @@ its texts in segments of 32 words, and Spark adds up what the tasks found.  A
 text is scored from its first word to its last by the forward recursion, scaled
 at each step.
 
-Word counts cover any vocabulary.  Texts are dealt out by the hashes of their
-words, in packed arrays; where a share of the hashes meets, its counts are known
-and turn at once into sums for each text.
+Word counts cover any vocabulary.  Texts are kept in pieces of a bounded size.
+Each piece sends its distinct words, with their counts, to where a share of the
+hashes meets, and gets the totals back.  So a word that every text has is sent
+once for each piece, not for each text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from cardrisk.llm.scratch import Scratch
@@ -33,7 +35,7 @@ SEGMENT = 32
 FIRST_PASSES, SAMPLE = 12, 400
 PASSES = 2
 ADD = 0.1
-#: Text that one group of hashes or of texts stands for.
+#: Text of one piece, and text that one group of hashes stands for.
 GROUP_BYTES = 8 << 20
 
 _WORD = is_word_byte(WHITE_SPACE)
@@ -129,39 +131,38 @@ def _bytes(x: np.ndarray) -> bytes:
     return np.ascontiguousarray(x).tobytes()
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the pieces of the input."""
+    first = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(slices(batches, size=GROUP_BYTES), first):
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(batch), number))], names=[*batch.schema.names, "piece"])
+
+
 def _deal(groups: int):
-    """For each piece of input and group of hashes: its hashes, their classes and training counts, and which texts have them how often."""
+    """For each piece and group of hashes: its distinct hashes, their classes and training counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=GROUP_BYTES):
-            have, kind, first = tokens(words(batch.column("text"), _WORD))
-            text = np.repeat(np.arange(len(batch)), np.diff(first))
-            order = np.argsort(have, kind="stable")
-            have, text, kind = have[order], text[order], kind[order]
-            new_hash = np.concatenate([[True], have[1:] != have[:-1]])
-            pair = np.flatnonzero(new_hash | np.concatenate([[True], text[1:] != text[:-1]]))
-            times = np.diff(np.append(pair, len(have)))
-            ids, learn = batch.column("doc_id").to_numpy()[text[pair]], batch.column("learn").to_numpy(zero_copy_only=False)[text[pair]]
-            head = np.flatnonzero(new_hash[pair])
-            spread = np.diff(np.append(head, len(pair)))
-            count = np.add.reduceat(times * learn, head)
-            unique = have[pair[head]]
-            group = ((unique >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-            cut = np.searchsorted(group, np.arange(groups + 1))
-            cut_pair = np.append(head, len(pair))[cut]
-            rows = [g for g in range(groups) if cut[g] < cut[g + 1]]
-            part = lambda x, edges: pa.array([_bytes(x[edges[g] : edges[g + 1]]) for g in rows], pa.binary())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "part": pa.array(rows, pa.int64()),
-                    "hashes": part(unique, cut),
-                    "kinds": part(kind[pair[head]].astype(np.int16), cut),
-                    "counts": part(count.astype(np.int64), cut),
-                    "spread": part(spread.astype(np.int32), cut),
-                    "ids": part(ids, cut_pair),
-                    "times": part(times.astype(np.int32), cut_pair),
-                }
-            )
+        for whole in slices(batches, size=GROUP_BYTES):
+            piece = whole.column("piece").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+            for start, end in zip(edges, edges[1:]):
+                batch = whole.slice(start, end - start)
+                have, kind, first = tokens(words(batch.column("text"), _WORD))
+                unique, head, at = np.unique(have, return_index=True, return_inverse=True)
+                count = np.bincount(at, np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(first)))
+                group = ((unique >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                cut = np.searchsorted(group, np.arange(groups + 1))
+                rows = [g for g in range(groups) if cut[g] < cut[g + 1]]
+                part = lambda x: pa.array([_bytes(x[cut[g] : cut[g + 1]]) for g in rows], pa.binary())
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "part": pa.array(rows, pa.int64()),
+                        "piece": pa.array([int(piece[start])] * len(rows), pa.int64()),
+                        "hashes": part(unique),
+                        "kinds": part(kind[head].astype(np.int16)),
+                        "counts": part(count.astype(np.int64)),
+                    }
+                )
 
     return run
 
@@ -170,34 +171,16 @@ def _join(rows: pa.Table, column: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
 
 
-def _count(groups: int):
-    """The counts of a group's words, as sums for each text and totals for each class."""
-
-    def run(rows: pa.Table) -> pa.Table:
-        have, kind, count = _join(rows, "hashes", np.uint64), _join(rows, "kinds", np.int16), _join(rows, "counts", np.int64)
-        known, where, at = np.unique(have, return_index=True, return_inverse=True)
-        total = np.bincount(at, count)
-        each = np.repeat(total[at], _join(rows, "spread", np.int32))
-        times = _join(rows, "times", np.int32)
-        ids, text = np.unique(_join(rows, "ids", np.int64), return_inverse=True)
-        sums = [np.bincount(text, x) for x in (times, times * (each > 0), times * np.log10(each + ADD))]
-        learnt = total > 0
-        classes = np.stack([np.bincount(kind[where], x, CLASSES) for x in (total, learnt)])
-        bucket = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cut = np.searchsorted(bucket[order], np.arange(groups + 1))
-        full = [g for g in range(groups) if cut[g] < cut[g + 1]]
-        part = lambda x: pa.array([_bytes(x[order[cut[g] : cut[g + 1]]]) for g in full], pa.binary())
-        return pa.table({"bucket": pa.array(full, pa.int64()), "ids": part(ids), "sums": part(np.column_stack(sums)), "classes": pa.array([classes.ravel()] + [None] * (len(full) - 1), pa.list_(pa.float64()))})
-
-    return run
-
-
-def _total(rows: pa.Table) -> pa.Table:
-    ids, text = np.unique(_join(rows, "ids", np.int64), return_inverse=True)
-    sums = _join(rows, "sums", float).reshape(-1, 3)
-    n, known, logs = (np.bincount(text, sums[:, k]) for k in range(3))
-    return pa.table({"_id": ids, "_tokens": n, "_known": known, "_logs": logs})
+def _count(rows: pa.Table) -> pa.Table:
+    """The total counts of a group's words for each piece that has them, and totals for each class."""
+    have, kind, count = _join(rows, "hashes", np.uint64), _join(rows, "kinds", np.int16), _join(rows, "counts", np.int64)
+    _, where, at = np.unique(have, return_index=True, return_inverse=True)
+    total = np.bincount(at, count)
+    classes = np.stack([np.bincount(kind[where], x, CLASSES) for x in (total, total > 0)])
+    each = total[at].astype(np.int64)
+    cut = np.cumsum([0, *(len(x) // 8 for x in rows["hashes"].to_pylist())])
+    totals = pa.array([_bytes(each[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
+    return pa.table({"piece": rows["piece"], "hashes": rows["hashes"], "totals": totals, "classes": pa.array([classes.ravel()] + [None] * (len(rows) - 1), pa.list_(pa.float64()))})
 
 
 def _expect(chain):
@@ -238,15 +221,16 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
     ``learn`` is the condition of the rows to learn from, by default all.  Scores are log10
     probabilities: ``base_score`` by smoothed word counts, ``score`` by the
     model.  Null texts are empty, and an empty text is one end token.  Rows that
-    repeat a doc_id are taken for copies of one text.
+    repeat a doc_id are each scored.
     """
-    none, learn = -(1 << 62), F.lit(True) if learn is None else learn
-    kind = docs.schema["doc_id"].dataType
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(none)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    learn = F.lit(True) if learn is None else learn
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    docs = scratch.save(docs.mapInArrow(_pieces, f"doc_id {kind}, text string, learn boolean, piece long"), "pieces")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(size // GROUP_BYTES) + 64
-    dealt = docs.mapInArrow(_deal(groups), "part long, hashes binary, kinds binary, counts binary, spread binary, ids binary, times binary")
-    counted = dealt.groupBy("part").applyInArrow(_count(groups), "bucket long, ids binary, sums binary, classes array<double>")
+    dealt = docs.select("text", "learn", "piece").mapInArrow(_deal(groups), "part long, piece long, hashes binary, kinds binary, counts binary")
+    counted = dealt.groupBy("part").applyInArrow(_count, "piece long, hashes binary, totals binary, classes array<double>")
     counted = scratch.save(counted, "counted")
     classes = _sum_places(counted.where("classes is not null"), "classes")
     counts, distinct = classes.reshape(2, CLASSES) if len(classes) else np.zeros((2, CLASSES))
@@ -254,21 +238,16 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
     mass = np.log10(counts + ADD * (distinct + 1))
     chain = scratch.spark.sparkContext.broadcast(train(docs.where("learn").select("text")))
 
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=GROUP_BYTES):
-            _, kinds, first = tokens(words(batch.column("text"), _WORD))
-            logs = chain.value.log10(kinds, first) - np.add.reduceat(mass[kinds], first[:-1])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(first)), "logs": pa.array(logs)})
-
-    sums = counted.drop("classes").groupBy("bucket").applyInArrow(_total, "_id long, _tokens double, _known double, _logs double")
-    out = docs.select("doc_id", "text").mapInArrow(forward, "doc_id long, n_tokens long, logs double").join(sums, F.col("doc_id") == F.col("_id"))
-    share = F.col("n_tokens") / F.col("_tokens")
-    words_log = F.col("_logs") * share
-    return out.select(
-        F.when(F.col("doc_id") != none, F.col("doc_id")).cast(kind).alias("doc_id"),
-        "n_tokens",
-        F.round(F.col("_known") * share).cast("long").alias("n_known"),
-        F.lit(int(n)).cast("long").alias("train_tokens"),
-        (words_log - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-        (words_log + F.col("logs")).alias("score"),
-    )
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        have, total = _join(totals, "hashes", np.uint64), _join(totals, "totals", np.int64)
+        order = np.argsort(have)
+        hashes, kinds, first = tokens(words(pa.array(texts["text"].to_pylist(), pa.string()), _WORD))
+        times = total[order][np.searchsorted(have[order], hashes)]
+        sums = lambda x: np.add.reduceat(x, first[:-1])
+        size, logs = np.diff(first), sums(np.log10(times + ADD))
+        columns = {"doc_id": texts["doc_id"], "n_tokens": size, "n_known": sums((times > 0).astype(np.int64))}
+        return pa.table(columns | {"base_score": logs - size * np.log10(whole), "score": logs + chain.value.log10(kinds, first) - sums(mass[kinds])})
+
+    scored = docs.select("doc_id", "text", "piece").groupBy("piece").cogroup(counted.drop("classes").groupBy("piece"))
+    scored = scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
@@ -181,6 +182,14 @@ def test_text_scores_count_words(docs, texts, scratch):
     assert all(got[i].n_known == got[i].n_tokens for i in got) and got[0].train_tokens == sum(r.n_tokens for r in got.values())
 
 
+def test_a_word_of_all_texts_is_sent_once_for_each_piece():
+    n = 2000
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": ["same"] * n, "learn": [True] * n, "piece": [7] * n})
+    sent = list(hidden_markov._deal(4)(iter([batch])))
+    assert sum(b.nbytes for b in sent) < 1000
+    assert sum(np.frombuffer(x, np.int64).sum() for b in sent for x in b.column("counts").to_pylist()) == 2 * n
+
+
 PAGE = """<html><head><title>T</title></head><body><nav class="top"><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
 <div class="wrap"><div class="post-{n}"><h1>Head &amp; more</h1><p>First  <b>bold</b>
 text of the article number {n}, long enough to count.<p>Second part of it.</div><div class="comments"><p>Nice!</p></div></div>
