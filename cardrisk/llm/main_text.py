@@ -13,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -33,12 +34,23 @@ _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1
 #: What a new element closes if it is still open, up to the element that holds its kind.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
-#: Words in class, id or role that mark what isn't the article.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: A class, id or role marks what isn't the article if it consists of such words, and of words for places and boxes.
 _BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent|notices?|popup|modal|overlay|newsletter|"
-    r"subscribe|signup|login|share|sharing|social|comments?|commentlist|disqus|replies|reply|respond|related|recommended|widget|search|toolbar|complementary|contentinfo|navigation|alert)(?:$|[\s_-])",
-    re.I,
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|notices?|popup|modal|overlay|newsletter|"
+    r"subscribe|signup|login|share|sharing|social|related|recommended|widget|search|toolbar|complementary|contentinfo|alert"
 )
+#: Marks of text that can be longer than the article, so length doesn't speak against them.
+_ADDED = re.compile(r"cookies?|consent|comments?|commentlist|disqus|replies|reply|respond")
+_PLACE = re.compile(r"\d*|site|main|top|bottom|left|right|primary|secondary|global|list|box|bar|wrapper|container|section|area|body|links?|buttons?|items?|inner|posts?")
+
+
+@lru_cache(10_000)
+def _mark(name: str) -> int:
+    """0 for a name that says nothing, 1 for boilerplate, 2 for added text such as comments."""
+    parts = re.split("[_-]+", name.lower())
+    kinds = [2 if _ADDED.fullmatch(x) else 1 if _BOILERPLATE.fullmatch(x) else 0 for x in parts]
+    return max(kinds) if all(k or _PLACE.fullmatch(x) for k, x in zip(kinds, parts)) else 0
 
 
 @dataclass(eq=False)
@@ -47,37 +59,70 @@ class Element:
     path: str
     skip: bool
     up: Element | None = None
+    mark: int = 0
+    inline: bool = False
+    plain: int = 0
     score: float = 0.0
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _open(tag: str, attributes: str, up: Element) -> Element:
+def _attributes(attributes: str) -> tuple[dict[str, str], int]:
+    """Attributes that matter, and the mark that they set."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    marks = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    skip = tag in _SKIP and not (tag == "header" and up.tag in ("article", "main")) or bool(marks and tag not in ("html", "body", "article", "main") and _BOILERPLATE.search(marks))
-    skip = skip or "hidden" in found or found.get("aria-hidden") == "true"
+    return found, max((_mark(x) for k in ("class", "id", "role") for x in found.get(k, "").split()), default=0)
+
+
+def _open(tag: str, attributes: str, up: Element) -> Element:
+    found, mark = _attributes(attributes)
+    skip = tag in _SKIP and not (tag == "header" and up.tag in ("article", "main")) or "hidden" in found or found.get("aria-hidden") == "true"
     classes = ".".join(sorted(re.sub(r"\d+", "#", found.get("class", "")).lower().split()))
-    return Element(tag, f"{up.path}/{tag}" + (f".{classes}" if classes else ""), up.skip or skip, up)
+    mark = 0 if tag in _HEADINGS or tag in ("html", "body") else mark
+    return Element(tag, f"{up.path}/{tag}" + (f".{classes}" if classes else ""), up.skip or skip, up, mark, up.inline or tag in _INLINE)
+
+
+def _apply_marks(elements: list[Element]) -> None:
+    """Skip what is marked, but for wrappers of the only article or of most of the page's text."""
+    within = {id(e) for e in elements if e.mark == 2}
+    total = elements[0].plain
+    for e in elements[1:]:
+        if id(e.up) in within:
+            within.add(id(e))
+        elif e.mark == 2:
+            total -= e.plain
+    articles = [e for e in elements if e.tag in ("article", "main") and e.plain and not e.mark]
+    for e in elements:
+        if e.tag in ("article", "main") or e.mark == 1 and 2 * e.plain > total:
+            e.mark = 0
+
+    def marked(e: Element) -> list[Element]:
+        out = []
+        while e is not None:
+            out += [e] if e.mark else []
+            e = e.up
+        return out
+
+    above = [marked(e) for e in articles]
+    if all(above):
+        for e in sum(above, []):
+            e.mark = 0
+    for e in elements[1:]:
+        e.skip = e.skip or e.up.skip or e.mark > 0
 
 
 def containers(page: str) -> list[Element]:
     """The containers of a page that aren't boilerplate, in page order, with their blocks of text and scores."""
     root = here = Element("", "", False)
     elements, words, links, at, link = [root], [], 0, 0, 0
-    number = 0
+    blocks: list[tuple[Element, str, int]] = []
 
     def flush() -> None:
-        nonlocal words, links, number
+        nonlocal words, links
         text = " ".join("".join(words).split())
         if text and not here.skip:
-            number += 1
-            weight = (len(text) - 1.5 * links) * (1 if here.tag in ("p", "blockquote", "pre", "h1", "h2", "h3") else 0.5)
-            box, share = here, 1.0
+            blocks.append((here, text, links))
+            box = here
             while box is not None:
-                if box.tag in _CONTAINERS or box is root:
-                    box.score += share * weight
-                    share *= 0.8
-                box.blocks.append((number, text))
+                box.plain += max(len(text) - links, 0)
                 box = box.up
         words, links = [], 0
 
@@ -116,7 +161,7 @@ def containers(page: str) -> list[Element]:
             at = end.end() if end else len(page)
         elif tag == "a":
             link = 0 if closing else 1
-        elif tag in _INLINE and not (m[3] and not closing and _BOILERPLATE.search(m[3])):
+        elif tag in _INLINE and not here.inline and not (m[3] and not closing and _attributes(m[3])[1]):
             if tag == "br":
                 words.append(" ")
         elif closing:
@@ -134,6 +179,17 @@ def containers(page: str) -> list[Element]:
         else:
             flush()
     flush()
+    _apply_marks(elements)
+    for number, (box, text, links) in enumerate(blocks):
+        if box.skip:
+            continue
+        weight, share = (len(text) - 1.5 * links) * (1 if box.tag in ("p", "blockquote", "pre", "h1", "h2", "h3") else 0.5), 1.0
+        while box is not None:
+            if box.tag in _CONTAINERS or box is root:
+                box.score += share * weight
+                share *= 0.8
+            box.blocks.append((number, text))
+            box = box.up
     return [e for e in elements if not e.skip and e.blocks and (e.tag in _CONTAINERS or e is root)]
 
 

@@ -201,3 +201,11 @@ def test_article_without_the_rest(spark):
     got = {r.page_id: r.text for r in main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "Head & more\nFirst bold text of the article number 1, long enough to count.\nSecond part of it."
     assert got[7] == got[8] == ""
+
+
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "page no-header", "sidebar", "search"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_marks_do_not_hide_the_article(wrapper, tag):
+    page = f"""<body><div class="site-footer">Imprint</div><div class="{wrapper}"><{tag}><h2 id="related-work">Related work</h2><p>Text of the article, <span class="ad">buy</span> which goes on.</p>
+    <h2 class="search">Side effects</h2></{tag}></div><div class="comment-list"><p>{"A long comment. " * 30}</p></div></body>"""
+    assert main_text.main_text(page, []).split() == "Related work Text of the article, which goes on. Side effects".split()
