@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from cardrisk.llm.samples import labelled_sample
+from cardrisk.llm.samples import sample_of_each
 from cardrisk.llm.tokens import slices, text_bytes
 
-#: Labelled documents to fit on.
+#: Labelled documents to fit on, shared out evenly among the languages, but at least so many of each language that has them.
 SAMPLE = 5_000
+LEAST = 200
 BUCKETS = 2048
 BITS = 15
 #: Below this lead over the second language, a prediction is ambiguous.
@@ -96,11 +97,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(docs: DataFrame, rows: int = SAMPLE, usable=None) -> Languages:
-    """Classifiers fitted on about ``rows`` of ``docs`` (doc_id, text, lang) with a language.
+    """Classifiers for every language in ``docs`` (doc_id, text, lang), fitted on about ``rows`` rows, or ``LEAST`` of each language if that is more.
 
     ``usable`` is a condition on the rows that may be learnt from.
     """
-    sample = labelled_sample(docs.select("doc_id", "lang"), "lang", rows, usable)
+    sample = sample_of_each(docs.select("doc_id", "lang"), "lang", rows, LEAST, usable)
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
     got = marked.mapInArrow(_describe, "label string, x binary").toPandas()
     names = sorted(got["label"].unique())

@@ -170,6 +170,15 @@ def test_languages(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") for r in got)
 
 
+def test_a_rare_language_of_a_large_table_is_learnt(spark):
+    words = {"xx": "alpha beta gamma delta", "yy": "uno dos tres cuatro", "zz": "eins zwei drei vier"}
+    rows = [(i, " ".join(random.Random(i).choices(words[k].split(), k=12)), k) for i, k in enumerate(["xx", "yy"] * 3000 + ["zz"] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_codes.fit_languages(docs, rows=100)
+    assert model.names == ["xx", "yy", "zz"]
+    assert all(r.lang_pred == r.lang for r in language_codes.predict_languages(docs.where("doc_id % 100 = 0 or lang = 'zz'"), model).collect())
+
+
 def test_probabilities_of_all_texts_sum_to_one():
     chain = hidden_markov.Chain.random()
     first = np.arange(hidden_markov.CLASSES + 1)
