@@ -4,8 +4,9 @@ A latent state emits a class of words at each place, and the class emits the
 word in proportion to its count in the training texts.  Classes come from how
 words end, so their number is fixed while every word keeps its own probability.
 
-Baum-Welch counts are summed over all training texts: each task works through
-its texts in segments of 32 words, and Spark adds up what the tasks found.  A
+Every pass of Baum-Welch covers all training texts, until their likelihood
+settles: each task works through its texts in segments of 32 words, and Spark
+adds up what the tasks found.  A
 text is scored from its first word to its last by the forward recursion, scaled
 at each step.
 
@@ -31,9 +32,8 @@ from cardrisk.llm.tokens import WHITE_SPACE, Words, is_word_byte, mix, slices, w
 CLASSES = 1024
 STATES = 8
 SEGMENT = 32
-#: Passes of Baum-Welch over a sample of so many texts, to start from, and then over all training texts.
-FIRST_PASSES, SAMPLE = 12, 400
-PASSES = 2
+#: Training ends when a pass raises the log likelihood of a token by less.
+SETTLED = 0.002
 ADD = 0.1
 #: Text of one piece, and text that one group of hashes stands for.
 GROUP_BYTES = 8 << 20
@@ -69,14 +69,15 @@ class Chain:
         return cls(norm(start + ADD), norm(inside + ADD), norm(move.reshape(STATES, STATES) + ADD), norm(emit.reshape(STATES, CLASSES) + ADD))
 
     @classmethod
-    def random(cls) -> Chain:
+    def random(cls, counts: np.ndarray | float = 1.0) -> Chain:
+        """States that differ at random from how often the classes occur."""
         rng = np.random.default_rng(17)
-        return cls.from_counts(np.concatenate([np.ones(2 * STATES), (np.eye(STATES) * 20 + 1).ravel(), rng.gamma(1.0, 1.0, STATES * CLASSES)]))
+        return cls.from_counts(np.concatenate([np.ones(2 * STATES), (np.eye(STATES) * 20 + 1).ravel(), (rng.gamma(1.0, 1.0, (STATES, CLASSES)) * counts).ravel()]))
 
     def expect(self, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Expected counts of starts, states, moves and emissions in texts given as classes."""
-        total = np.zeros(2 * STATES + STATES * STATES + STATES * CLASSES)
-        start, inside, move, emit = np.split(total, np.cumsum([STATES, STATES, STATES * STATES]))
+        """Expected counts of starts, states, moves and emissions in texts given as classes, and last the log likelihood."""
+        total = np.zeros(2 * STATES + STATES * STATES + STATES * CLASSES + 1)
+        start, inside, move, emit, fit = np.split(total, np.cumsum([STATES, STATES, STATES * STATES, STATES * CLASSES]))
         sizes = np.diff(first)
         cuts = -(-sizes // SEGMENT)
         begin = np.repeat(first[:-1], cuts) + SEGMENT * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
@@ -93,6 +94,7 @@ class Chain:
                 a = (np.where(o[:, None], self.start, self.inside) if t == 0 else ahead[-1][:k] @ self.move) * seen[-1]
                 scale.append(a.sum(axis=1, keepdims=True))
                 ahead.append(a / scale[-1])
+            fit += sum(np.log(x).sum() for x in scale)
             back = np.ones((alive[-1], STATES))
             states, kinds = [], []
             for t in range(len(alive) - 1, -1, -1):
@@ -183,12 +185,21 @@ def _count(rows: pa.Table) -> pa.Table:
     return pa.table({"piece": rows["piece"], "hashes": rows["hashes"], "totals": totals, "classes": pa.array([classes.ravel()] + [None] * (len(rows) - 1), pa.list_(pa.float64()))})
 
 
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classes of each text's tokens, packed."""
+    for batch in slices(batches):
+        _, kind, first = tokens(words(batch.column("text"), _WORD))
+        kind = kind.astype(np.int16)
+        yield pa.RecordBatch.from_pydict({"kinds": pa.array([_bytes(kind[a:b]) for a, b in zip(first, first[1:])], pa.binary())})
+
+
 def _expect(chain):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
-        for batch in slices(batches):
-            _, kind, first = tokens(words(batch.column("text"), _WORD))
-            total = total + chain.value.expect(kind, first)
+        for batch in slices(batches, "kinds"):
+            texts = batch.column("kinds").to_pylist()
+            first = np.cumsum([0, *(len(x) // 2 for x in texts)])
+            total = total + chain.value.expect(np.frombuffer(b"".join(texts), np.int16).astype(np.int64), first)
         if np.ndim(total):
             yield pa.RecordBatch.from_pydict({"counts": pa.array([total], pa.list_(pa.float64()))})
 
@@ -201,17 +212,17 @@ def _sum_places(arrays: DataFrame, column: str) -> np.ndarray:
     return rows.sort_values("place")["x"].to_numpy()
 
 
-def train(learn: DataFrame) -> Chain:
-    """Baum-Welch over all rows of ``learn`` (text), started on a few of them."""
-    spark = learn.sparkSession
-    chain = Chain.random()
-    few = [r["text"] for r in learn.limit(SAMPLE).collect()]
-    _, kind, first = tokens(words(pa.array(few, pa.string()), _WORD))
-    for _ in range(FIRST_PASSES if few else 0):
-        chain = Chain.from_counts(chain.expect(kind, first))
-    for _ in range(PASSES if few else 0):
-        held = spark.sparkContext.broadcast(chain)
-        chain = Chain.from_counts(_sum_places(learn.mapInArrow(_expect(held), "counts array<double>"), "counts"))
+def train(learn: DataFrame, scratch: Scratch, counts: np.ndarray) -> Chain:
+    """Baum-Welch over all rows of ``learn`` (text), whose tokens have the classes so often as ``counts`` says."""
+    chain, before = Chain.random(counts / max(counts.mean(), 1e-9)), -np.inf
+    kinds = scratch.save(learn.mapInArrow(_classes, "kinds binary"), "classes")
+    while counts.sum():
+        held = scratch.spark.sparkContext.broadcast(chain)
+        *found, fit = _sum_places(kinds.mapInArrow(_expect(held), "counts array<double>"), "counts")
+        chain = Chain.from_counts(np.array(found))
+        if fit - before < SETTLED * counts.sum():
+            break
+        before = fit
     return chain
 
 
@@ -236,7 +247,7 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
     counts, distinct = classes.reshape(2, CLASSES) if len(classes) else np.zeros((2, CLASSES))
     n, whole = counts.sum(), counts.sum() + ADD * (distinct.sum() + 1)
     mass = np.log10(counts + ADD * (distinct + 1))
-    chain = scratch.spark.sparkContext.broadcast(train(docs.where("learn").select("text")))
+    chain = scratch.spark.sparkContext.broadcast(train(docs.where("learn").select("text"), scratch, counts))
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         have, total = _join(totals, "hashes", np.uint64), _join(totals, "totals", np.int64)

@@ -199,6 +199,14 @@ def test_a_word_of_all_texts_is_sent_once_for_each_piece():
     assert sum(np.frombuffer(x, np.int64).sum() for b in sent for x in b.column("counts").to_pylist()) == 2 * n
 
 
+def test_text_scores_do_not_depend_on_row_order(spark):
+    """Made-up texts of two sources, one after the other."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice("abcdefgh" if i < 500 else "stuvwxyz") + "ing" for _ in range(12))) for i in range(1000)]
+    one, two = ({r.doc_id: r.score for r in hidden_markov.score_texts(spark.createDataFrame(x, "doc_id long, text string"), Scratch(spark, "order")).collect()} for x in (rows, rows[::-1]))
+    assert one == pytest.approx(two, rel=1e-6)
+
+
 PAGE = """<html><head><title>T</title></head><body><nav class="top"><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
 <div class="wrap"><div class="post-{n}"><h1>Head &amp; more</h1><p>First  <b>bold</b>
 text of the article number {n}, long enough to count.<p>Second part of it.</div><div class="comments"><p>Nice!</p></div></div>
