@@ -4,8 +4,8 @@ Coarse centroids split the vectors into lists.  Inside a list, a vector is kept
 as codes of its residual in eight subspaces.  A query goes to every list that a
 partner may lie in, adds up distances from a table of its products with the
 codes, and computes the exact cosine only where the coded one, plus the known
-coding error, can reach the limit.  So coding loses no pair; only a partner in a
-list that wasn't probed can be missed.
+coding error, can reach the limit.  So coding loses no pair, and of two partners
+one always probes the other's list.
 
 Long lists are compared in blocks.  A block returns how many partners each
 vector has and as few links as connect them, never all pairs.
@@ -32,8 +32,6 @@ PARTS = 8
 CODES = 64
 #: Vectors on either side of one comparison.
 BLOCK = 1_000
-#: A partner is at most so many standard deviations nearer to another list than its query, for a random direction.
-PROBE_SIGMAS = 4.0
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +89,10 @@ class Codebook:
         return home, code.astype(np.uint8), np.sqrt((left**2).sum(axis=1))
 
     def probes(self, x: np.ndarray, home: np.ndarray, cosine: float) -> list[np.ndarray]:
-        """The lists on whose side of the border a partner may lie."""
+        """The lists whose border is near: of two partners in different lists, one is at most half their distance from it."""
         far = (self.lists**2).sum(axis=1) - 2 * x @ self.lists.T
         between = np.sqrt(np.maximum(((self.lists[:, None] - self.lists[None]) ** 2).sum(axis=2), 0)) if len(self.lists) <= 512 else None
-        reach = PROBE_SIGMAS * np.sqrt((2 - 2 * cosine) / x.shape[1])
+        reach = np.sqrt(2 - 2 * cosine) / 2 + 1e-9
         out = []
         for i, h in enumerate(home):
             gap = between[h] if between is not None else np.sqrt(((self.lists - self.lists[h]) ** 2).sum(axis=1))

@@ -83,6 +83,17 @@ def test_near_vectors_match_all_pairs(spark, scratch):
     assert got[90].component_id == got[5].component_id and got[121].kept
 
 
+def test_one_of_two_wide_partners_probes_the_other_list():
+    lists = np.zeros((2, 1024))
+    lists[:, 0] = 0.5, -0.5
+    x = np.zeros((2, 1024))
+    x[:, 0], x[:, 1] = (0.158, -0.153), 1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert x[0] @ x[1] > 0.95
+    first, second = vector_links.Codebook(lists, [], []).probes(x, np.array([0, 1]), 0.95)
+    assert 1 in first or 0 in second
+
+
 def test_index_forgets_removed_documents(spark, scratch):
     rows = [(i, "same line\nown %d" % i) for i in range(4)] + [(9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
