@@ -173,7 +173,14 @@ class LineIndex:
         both = both.groupBy("shard", "key").agg(F.sum("n").alias("was"), F.sum(F.col("n") + F.col("change")).alias("n"))
         both = self.scratch.save(both, f"counts_{self.version}")
         crossed = both.where((F.col("was") >= self.min_docs) != (F.col("n") >= self.min_docs)).select("shard", "key", (F.col("n") >= self.min_docs).alias("frequent"))
-        changed = crossed.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(_change_filter, "shard int, tables array<binary>")
+        held = self.filters
+        if sign < 0:
+            # with several tables, a fingerprint to delete may be another key's: such a shard starts anew from the counts
+            unsure = crossed.where("not frequent").join(held.where("size(tables) > 1"), "shard", "left_semi").select("shard").distinct()
+            unsure = F.broadcast(self.scratch.save(unsure, f"unsure_{self.version}"))
+            anew = both.where(F.col("n") >= self.min_docs).join(unsure, "shard", "left_semi").select("shard", "key", F.lit(True).alias("frequent"))
+            crossed, held = crossed.join(unsure, "shard", "left_anti").unionByName(anew), held.join(unsure, "shard", "left_anti")
+        changed = crossed.groupBy("shard").cogroup(held.groupBy("shard")).applyInPandas(_change_filter, "shard int, tables array<binary>")
         self.filters = self.scratch.save(changed, f"filters_{self.version}")
         self.counts = both.where("n > 0").select("shard", "key", "n")
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
 from cardrisk.llm.scratch import Scratch
@@ -94,6 +95,23 @@ def test_one_of_two_wide_partners_probes_the_other_list():
     assert 1 in first or 0 in second
 
 
+def test_index_keeps_a_key_whose_fingerprint_another_one_shares(spark, scratch, monkeypatch):
+    """Made-up keys of equal fingerprint and places: the first is in the old table, the second in the new one."""
+    keys = [bytes([7] * 8 + [k] + [0] * 7) for k in (32, 64)]
+    monkeypatch.setattr(line_dedup.LineIndex, "lines", lambda self, docs: docs.select("doc_id", F.lit(7).alias("shard"), F.col("text").cast("binary").alias("key")))
+    old, new = line_dedup.CuckooFilter(), line_dedup.CuckooFilter()
+    old.add(line_dedup._numbers(keys[:1])), new.add(line_dedup._numbers(keys[1:]))
+    new.tables[0] = np.zeros((64, 4), np.uint16)
+    new._put(new.tables[0], line_dedup._numbers(keys[1:]))
+    index = line_dedup.LineIndex(scratch, min_docs=1)
+    docs = spark.createDataFrame([(k, bytearray(x)) for k, x in enumerate(keys)], "doc_id long, text binary")
+    index.add(docs)
+    index.filters = spark.createDataFrame([(7, [bytearray(t) for t in old.to_bytes() + new.to_bytes()])], "shard int, tables array<binary>")
+    index.remove(docs.where("doc_id = 1"))
+    tables = [bytes(t) for t in index.filters.first().tables]
+    assert line_dedup.CuckooFilter(tables).contains(line_dedup._numbers(keys[:1])).all()
+
+
 def test_index_forgets_removed_documents(spark, scratch):
     rows = [(i, "same line\nown %d" % i) for i in range(4)] + [(9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
