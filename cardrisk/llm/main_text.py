@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cardrisk.llm.tokens import slices
 
@@ -234,7 +234,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(_vote, "host string, path string, score double").where("path is not null")
     # a page's vote counts more the more text it found, but no single page outvotes many
     totals = votes.groupBy("host", "path").agg(F.sum(F.log1p(F.greatest("score", F.lit(0.0)))).alias("votes"))
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
-    winners = totals.groupBy("host").agg(F.slice(ranked, 1, PATHS).getField("path").alias("paths"))
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("path")))
+    best = totals.withColumn("rank", rank).where(F.col("rank") <= PATHS)
+    winners = best.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).getField("path").alias("paths"))
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.join(winners, "host", "left").mapInArrow(_extract, f"page_id {kind}, url string, text string")

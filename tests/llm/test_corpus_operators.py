@@ -255,3 +255,9 @@ def test_marks_do_not_hide_the_article(wrapper, tag):
     page = f"""<body><div class="site-footer">Imprint</div><div class="{wrapper}"><{tag}><h2 id="related-work">Related work</h2><p>Text of the article, <span class="ad">buy</span> which goes on.</p>
     <h2 class="search">Side effects</h2></{tag}></div><div class="comment-list"><p>{"A long comment. " * 30}</p></div></body>"""
     assert main_text.main_text(page, []).split() == "Related work Text of the article, which goes on. Side effects".split()
+
+
+def test_few_paths_of_a_host_are_ranked_before_they_meet(spark):
+    rows = [(i, "http://example.com/", f'<div class="{chr(97 + i)}"><p>{"Text " * (i + 1)}</p></div>') for i in range(9)]
+    plan = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))._jdf.queryExecution().toString()
+    assert "WindowGroupLimit" in plan
