@@ -231,7 +231,7 @@ def test_a_word_of_all_texts_is_sent_once_for_each_piece():
 def test_text_scores_do_not_depend_on_row_order(spark):
     """Made-up texts of two sources, one after the other."""
     rng = random.Random(6)
-    rows = [(i, " ".join(rng.choice("abcdefgh" if i < 500 else "stuvwxyz") + "ing" for _ in range(12))) for i in range(1000)]
+    rows = [(i, " ".join("word" + rng.choice("abcdefgh" if i < 500 else "stuvwxyz") for _ in range(12))) for i in range(1000)]
     one, two = ({r.doc_id: r.score for r in hidden_markov.score_texts(spark.createDataFrame(x, "doc_id long, text string"), Scratch(spark, "order")).collect()} for x in (rows, rows[::-1]))
     assert one == pytest.approx(two, rel=1e-6)
 
