@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
+from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, source_divergence, token_alignment, top_products, toxicity, vector_links
 from cardrisk.llm.scratch import Scratch, crc32_mod
 
 
@@ -95,3 +95,18 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc32_mod("doc_id", 10) == 0
     scored = hidden_markov.score_texts(docs, Scratch(spark, "text_probabilities"), learn=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of each source's vocabulary to the other sources of its language, and its most striking terms."""
+    return source_divergence.audit_sources(_read(spark, folder, "documents"), Scratch(spark, "source_audit"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth id."""
+    return top_products.top_products(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, Scratch(spark, "top_products"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in each document."""
+    return token_alignment.align_tokens(_read(spark, folder, "documents"), Scratch(spark, "token_alignment"))
