@@ -9,9 +9,9 @@ its depth starts at three hashes and grows where a region is crowded.
 
 A first pass links each row with its nearest likely neighbours.  A second pass
 compares rows of one region that are still in different groups.  Regions that
-stay crowded at full depth are compared whole, in blocks: first each row with the
-likeliest partner in every other group, then all that is still apart, however
-many partners a row has.  Links count only if the full sets confirm them.
+stay crowded at full depth are compared whole, however many partners a row has:
+their rows meet in blocks together with their full sets, and only as many links
+leave a block as connect its groups.  Links count only if the full sets confirm them.
 
 A pair of similarity 0.8 shares a region of depth three in a given tree with
 probability 0.51, in none of 32 trees with 1e-10; at depth eight 0.003.  This
@@ -36,8 +36,8 @@ DEPTH = 8
 MIN_DEPTH = 3
 #: Rows of a region from which on it is split by one hash more.
 CROWD = 32
-#: Rows on either side of one comparison in a crowded region.
-BLOCK = 1_000
+#: Rows on either side of one comparison in a crowded region, and shingles that they have together.
+BLOCK, BLOCK_SHINGLES = 1_000, 4_000_000
 #: A sketch has one bit of every hash.  Sets of similarity 0.8 agree in fewer than this many once in 10,000 pairs.
 SKETCH_AGREES = 210
 SKETCH = ("sketch_1", "sketch_2", "sketch_3", "sketch_4")
@@ -141,7 +141,7 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _neighbours(percent: int, nearest: bool):
-    """Likely pairs of each sorted run.  ``nearest``: only the next one of each row."""
+    """Likely pairs of each sorted run.  ``nearest``: only the next one of each row; else all, but for regions crowded at full depth."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -157,6 +157,7 @@ def _neighbours(percent: int, nearest: bool):
         col = {c: rows[c].to_numpy() for c in rows.column_names}
         region = _regions(col["high"], col["low"], col["tree"])
         at, found = np.arange(len(region)), []
+        at = at if nearest else at[np.bincount(region)[region] <= CROWD]
         for step in range(1, CROWD + 1):
             at = at[at + step < len(region)]
             at = at[region[at] == region[at + step]]
@@ -173,48 +174,69 @@ def _neighbours(percent: int, nearest: bool):
     return run
 
 
-def _block_pairs(percent: int, best: bool):
-    """Likely pairs of one block of a crowded region.  ``best``: of each row only the likeliest one in every other group."""
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of hashes, neither empty, overlap by ``percent`` of their union."""
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _block_links(percent: int):
+    """Links that connect the groups of one block of a crowded region, likely ones tried first."""
 
     def run(rows: pa.Table) -> pa.Table:
-        col = {c: rows[c].to_numpy() for c in rows.column_names}
+        col = {c: rows[c].to_numpy() for c in rows.column_names if c != "shingles"}
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
         asks, entries = np.flatnonzero(col["asks"]), np.flatnonzero(~col["asks"])
-        found = [np.zeros((2, 0), np.int64)]
+        group, found = np.unique(col["component"], return_inverse=True)[1], []
         for row in asks if len(entries) else []:
             ok, agree = _likely(col, np.full(len(entries), row), entries, percent)
-            to, agree = entries[ok], agree[ok]
-            if best:
-                to = to[np.argsort(-agree, kind="stable")]
-                to = to[np.unique(col["component"][to], return_index=True)[1]]
-            found.append(np.stack([np.full(len(to), col["doc_id"][row]), col["doc_id"][to]]))
-        return pa.table(_distinct_pairs(*np.concatenate(found, axis=1)))
+            for to in entries[ok][np.argsort(-agree[ok], kind="stable")]:
+                if group[to] != group[row] and similar(sets[row], sets[to], percent):
+                    group[group == group[to]] = group[row]
+                    found.append((col["doc_id"][row], col["doc_id"][to]))
+        return pa.table(_distinct_pairs(*np.array(found, np.int64).reshape(-1, 2).T))
 
     return run
 
 
-def _crowded_pairs(rows: DataFrame, scratch: Scratch, percent: int, turn: str, best: bool) -> DataFrame | None:
-    """(a, b): likely pairs of different groups in the regions that are crowded at full depth; None if there is no such region.
+def _packed(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            w = words(batch.column("text"), _WORD)
+            sets = [shingle_hashes(w.hash[a:b], size).tobytes() for a, b in zip(w.first, w.first[1:])]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+
+    return run
+
+
+def _crowded_links(rows: DataFrame, docs: DataFrame, scratch: Scratch, similarity: Similarity) -> DataFrame | None:
+    """(a, b): links between different groups in the regions that are crowded at full depth; None if there is no such region.
 
     Two rows of a region's largest group need no link, so only the others ask, and
     they ask all rows.
     """
     region = ["tree", "high", "low"]
     mixed = rows.groupBy(*region).agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-    mixed = scratch.save(mixed.where((F.col("n") > CROWD) & (F.col("least") != F.col("most"))).select(*region), f"{turn}_crowded")
+    mixed = scratch.save(mixed.where((F.col("n") > CROWD) & (F.col("least") != F.col("most"))).select(*region), "crowded")
     if mixed.isEmpty():
         return None
-    held = scratch.save(rows.join(broadcast_if_small(mixed), region), f"{turn}_crowded_rows")
-    groups = held.groupBy(*region, "component").agg(F.count("*").alias("n"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("long")
-    sizes = groups.groupBy(*region).agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
-    sizes = sizes.select(*region, F.col("top.component").alias("largest"), blocks(F.col("n")).alias("entry_blocks"), blocks(F.col("n") - F.col("top.n")).alias("ask_blocks"))
-    held = held.join(broadcast_if_small(scratch.save(sizes, f"{turn}_crowded_sizes")), region)
+    held = scratch.save(rows.join(broadcast_if_small(mixed), region), "crowded_rows")
+    groups = held.groupBy(*region, "component").agg(F.struct(F.count("*").alias("n"), F.sum("n_shingles").alias("all")).alias("has"))
+    blocks = lambda n, shingles: F.greatest(F.ceil(n / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("long")
+    sizes = groups.groupBy(*region).agg(F.sum("has.n").alias("n"), F.sum("has.all").alias("all"), F.max(F.struct("has", "component")).alias("top"))
+    asking = blocks(F.col("n") - F.col("top.has.n"), F.col("all") - F.col("top.has.all"))
+    sizes = sizes.select(*region, F.col("top.component").alias("largest"), blocks(F.col("n"), F.col("all")).alias("entry_blocks"), asking.alias("ask_blocks"))
+    texts = docs.join(broadcast_if_small(scratch.save(held.select("doc_id").distinct(), "crowded_ids")), "doc_id", "left_semi")
+    packed = scratch.save(texts.mapInArrow(_packed(similarity.words), "doc_id long, shingles binary"), "crowded_sets")
+    held = held.join(broadcast_if_small(scratch.save(sizes, "crowded_sizes")), region).join(packed, "doc_id")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     entries = held.withColumn("e", own("entry_blocks")).withColumn("q", every("ask_blocks")).withColumn("asks", F.lit(False))
     asking = held.where("component <> largest").withColumn("q", own("ask_blocks")).withColumn("e", every("entry_blocks")).withColumn("asks", F.lit(True))
-    both = entries.unionByName(asking).select(*region, "e", "q", "asks", "doc_id", "n_shingles", *SKETCH, "component")
-    return both.groupBy(*region, "e", "q").applyInArrow(_block_pairs(percent, best), "a long, b long")
+    both = entries.unionByName(asking).select(*region, "e", "q", "asks", "doc_id", "n_shingles", *SKETCH, "component", "shingles")
+    return both.groupBy(*region, "e", "q").applyInArrow(_block_links(similarity.percent), "a long, b long")
 
 
 def _confirm(size: int, percent: int):
@@ -225,9 +247,7 @@ def _confirm(size: int, percent: int):
             left, right = (words(batch.column(c), _WORD) for c in ("text_a", "text_b"))
             keep = np.zeros(len(batch), bool)
             for i in range(len(batch)):
-                x, y = (shingle_hashes(w.hash[w.first[i] : w.first[i + 1]], size) for w in (left, right))
-                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared) and shared > 0
+                keep[i] = similar(*(shingle_hashes(w.hash[w.first[i] : w.first[i + 1]], size) for w in (left, right)), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -239,7 +259,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
     ``component_id`` is the smallest doc_id reachable over links, and ``kept``
     marks that document.  Documents without words (null, empty or white
     space) are linked with nothing.  Rows that repeat a doc_id each get a
-    row; a null doc_id gets a null component and is kept.  Other columns of
+    row; if their texts differ, any one of them stands for this id in links.  A
+    null doc_id gets a null component and is kept.  Other columns of
     ``docs`` are ignored.
     """
     size, percent = similarity.words, similarity.percent
@@ -256,7 +277,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
     sets = scratch.save(sets.drop("print_1", "print_2"), "distinct_sets")
 
     links, groups = None, None
-    for turn in ("near", "rest", "apart"):
+    for turn in ("near", "rest"):
         now = sets.withColumn("component", F.col("doc_id"))
         if groups is not None:
             grouped = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
@@ -264,20 +285,16 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
         trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t as tree, keys[2 * t] as high, keys[2 * t + 1] as low))"))
         rows = now.select(trees.alias("t"), "doc_id", "n_shingles", *SKETCH, "component").select("t.*", "*").drop("t")
         order = ["tree", "high", "low", "doc_id"]
-        crowded = None if turn == "near" else _crowded_pairs(rows, scratch, percent, turn, turn == "rest")
-        if turn == "apart":
-            if crowded is None:
-                break
-            pairs = crowded
-        else:
-            pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(percent, turn == "near"), "a long, b long")
-            pairs = pairs if crowded is None else pairs.union(crowded)
+        pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(percent, turn == "near"), "a long, b long")
         pairs = scratch.save(pairs.distinct(), f"{turn}_pairs")
         ids = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{turn}_ids")
         texts = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
         a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
         found = scratch.save(both.mapInArrow(_confirm(size, percent), "a long, b long"), f"{turn}_links")
+        if turn == "rest":
+            crowded = _crowded_links(rows, docs, scratch, similarity)
+            found = found if crowded is None else found.union(scratch.save(crowded, "crowded_links"))
         links = found if links is None else links.union(found)
         groups = connected_components(links, scratch, f"{turn}_groups")
     groups = groups.withColumnRenamed("node", "first_id")
