@@ -9,27 +9,32 @@ has none of them falls back on its own best container.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from cardrisk.llm.scratch import Scratch, broadcast_if_small
 from cardrisk.llm.tokens import slices
 
-#: Paths kept for each host.
-PATHS = 5
+#: A path is kept if it has one in so many votes of its host, so a host keeps that many at most.
+SHARE = 100
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: A quote opens a value only after an equals sign.  Nothing is tried twice, so a page takes time in proportion to its length.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 #: Elements whose content is no markup, or is never shown.
-_RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "select", "object", "canvas", "math", "xmp", "noembed", "noframes"}
+_RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "select", "object", "canvas", "annotation", "xmp", "noembed", "noframes"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _SKIP = {"nav", "header", "footer", "aside", "form", "head", "button", "menu", "dialog", "fieldset"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE |= set("math semantics mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: What a new element closes if it is still open, up to the element that holds its kind.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
@@ -55,29 +60,35 @@ def _mark(name: str) -> int:
 
 @dataclass(eq=False)
 class Element:
+    """An element of a page.  Its text is what is shown of the blocks from ``first`` to before ``last``."""
+
     tag: str
     path: str
     skip: bool
     up: Element | None = None
     mark: int = 0
     inline: bool = False
+    first: int = 0
+    last: int = 0
+    shown: int = 0
     plain: int = 0
     score: float = 0.0
-    blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
 def _attributes(attributes: str) -> tuple[dict[str, str], int]:
-    """Attributes that matter, and the mark that they set."""
+    """Attributes by name, and the mark that class, id and role set."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     return found, max((_mark(x) for k in ("class", "id", "role") for x in found.get(k, "").split()), default=0)
 
 
-def _open(tag: str, attributes: str, up: Element) -> Element:
+def _open(tag: str, attributes: str, up: Element, block: int) -> Element:
     found, mark = _attributes(attributes)
     skip = tag in _SKIP and not (tag == "header" and up.tag in ("article", "main")) or "hidden" in found or found.get("aria-hidden") == "true"
     classes = ".".join(sorted(re.sub(r"\d+", "#", found.get("class", "")).lower().split()))
+    # a digest, so that paths of deeply nested elements stay short
+    path = hashlib.blake2b(f"{up.path}/{tag}.{classes}".encode(), digest_size=10).hexdigest()
     mark = 0 if tag in _HEADINGS or tag in ("html", "body") else mark
-    return Element(tag, f"{up.path}/{tag}" + (f".{classes}" if classes else ""), up.skip or skip, up, mark, up.inline or tag in _INLINE)
+    return Element(tag, path, up.skip or skip, up, mark, up.inline or tag in _INLINE, block, block)
 
 
 def _apply_marks(elements: list[Element]) -> None:
@@ -89,49 +100,47 @@ def _apply_marks(elements: list[Element]) -> None:
             within.add(id(e))
         elif e.mark == 2:
             total -= e.plain
-    articles = [e for e in elements if e.tag in ("article", "main") and e.plain and not e.mark]
+    articles = {id(e) for e in elements if e.tag in ("article", "main") and e.plain and not e.mark}
+    under: set[int] = set()
     for e in elements:
         if e.tag in ("article", "main") or e.mark == 1 and 2 * e.plain > total:
             e.mark = 0
-
-    def marked(e: Element) -> list[Element]:
-        out = []
-        while e is not None:
-            out += [e] if e.mark else []
-            e = e.up
-        return out
-
-    above = [marked(e) for e in articles]
-    if all(above):
-        for e in sum(above, []):
-            e.mark = 0
+        if e.mark or id(e.up) in under:
+            under.add(id(e))
+    if articles <= under:
+        for e in reversed(elements):
+            if id(e) in articles:
+                e.mark = 0
+                articles.add(id(e.up))
     for e in elements[1:]:
         e.skip = e.skip or e.up.skip or e.mark > 0
 
 
-def containers(page: str) -> list[Element]:
-    """The containers of a page that aren't boilerplate, in page order, with their blocks of text and scores."""
+def containers(page: str) -> tuple[list[Element], list[str]]:
+    """The containers of a page that aren't boilerplate, in page order and with scores; and all blocks of text, empty if not shown."""
     root = here = Element("", "", False)
     elements, words, links, at, link = [root], [], 0, 0, 0
     blocks: list[tuple[Element, str, int]] = []
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal words, links
         text = " ".join("".join(words).split())
         if text and not here.skip:
             blocks.append((here, text, links))
-            box = here
-            while box is not None:
-                box.plain += max(len(text) - links, 0)
-                box = box.up
+            here.plain += max(len(text) - links, 0)
         words, links = [], 0
 
     def close(to: Element) -> None:
         nonlocal here
         flush()
-        here = to
+        while here is not to:
+            opened[here.tag] -= 1
+            here.last, here = len(blocks), here.up
 
     def nearest(tags: set[str], border: set[str] = frozenset()) -> Element | None:
+        if not any(opened[t] for t in tags):
+            return None
         box = here
         while box is not None and box.tag not in tags:
             if box.tag in border:
@@ -146,8 +155,9 @@ def containers(page: str) -> list[Element]:
             words.append(text)
             links += len(text) * bool(link)
 
+    end_of_tags = page.rfind(">")
     while at < len(page):
-        m = _TOKEN.search(page, at)
+        m = _TOKEN.search(page, at) if at <= end_of_tags or "<!--" in page[at:] else None
         if m is None:
             say(page[at:])
             break
@@ -166,7 +176,7 @@ def containers(page: str) -> list[Element]:
                 words.append(" ")
         elif closing:
             box = nearest({tag})
-            if box is not None and box is not root:
+            if box is not None:
                 close(box.up)
         elif tag not in _VOID:
             if tag in _CLOSES_P and (p := nearest({"p"}, _CONTAINERS | {"li", "table"})):
@@ -174,23 +184,25 @@ def containers(page: str) -> list[Element]:
             if tag in _CLOSES and (old := nearest(*_CLOSES[tag])):
                 close(old.up)
             flush()
-            here = _open(tag, m[3], here)
+            here = _open(tag, m[3], here, len(blocks))
+            opened[tag] += 1
             elements.append(here)
         else:
             flush()
-    flush()
+    close(root)
+    root.last = len(blocks)
+    for e in reversed(elements[1:]):
+        e.up.plain += e.plain
     _apply_marks(elements)
-    for number, (box, text, links) in enumerate(blocks):
-        if box.skip:
-            continue
-        weight, share = (len(text) - 1.5 * links) * (1 if box.tag in ("p", "blockquote", "pre", "h1", "h2", "h3") else 0.5), 1.0
-        while box is not None:
-            if box.tag in _CONTAINERS or box is root:
-                box.score += share * weight
-                share *= 0.8
-            box.blocks.append((number, text))
-            box = box.up
-    return [e for e in elements if not e.skip and e.blocks and (e.tag in _CONTAINERS or e is root)]
+    for box, text, links in blocks:
+        if not box.skip:
+            box.shown += 1
+            box.score += (len(text) - 1.5 * links) * (1 if box.tag in ("p", "blockquote", "pre", "h1", "h2", "h3") else 0.5)
+    for e in reversed(elements[1:]):
+        e.up.shown += e.shown
+        # each container passes on less, so that the innermost one with all the text wins
+        e.up.score += e.score * (0.8 if e.tag in _CONTAINERS else 1)
+    return [e for e in elements if not e.skip and e.shown and (e.tag in _CONTAINERS or e is root)], ["" if box.skip else text for box, text, _ in blocks]
 
 
 def best_container(found: list[Element]) -> Element | None:
@@ -201,19 +213,24 @@ def best_container(found: list[Element]) -> Element | None:
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        best = [best_container(containers(page or "")) for page in batch.column("html").to_pylist()]
+        best = [best_container(containers(page or "")[0]) for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "path": pa.array([b and b.path for b in best], pa.string()), "score": pa.array([float(b.score) if b else 0.0 for b in best])})
 
 
 def main_text(page: str, paths: list[str]) -> str:
     """Blocks of the first of ``paths`` that the page has, one on each line."""
-    found = containers(page)
+    found, blocks = containers(page)
     for path in paths:
         same = [e for e in found if e.path == path]
         if same:
-            return "\n".join(text for _, text in sorted({b for e in same for b in e.blocks}))
-    best = best_container(found)
-    return "\n".join(text for _, text in best.blocks) if best else ""
+            break
+    else:
+        same = [best] if (best := best_container(found)) else []
+    kept, at = [], 0
+    for e in same:  # in page order; one that lies within another adds nothing
+        kept += [b for b in blocks[max(at, e.first) : e.last] if b]
+        at = max(at, e.last)
+    return "\n".join(kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +239,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+def extract_pages(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space.  Pages without html or
@@ -234,8 +251,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(_vote, "host string, path string, score double").where("path is not null")
     # a page's vote counts more the more text it found, but no single page outvotes many
     totals = votes.groupBy("host", "path").agg(F.sum(F.log1p(F.greatest("score", F.lit(0.0)))).alias("votes"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("path")))
-    best = totals.withColumn("rank", rank).where(F.col("rank") <= PATHS)
-    winners = best.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).getField("path").alias("paths"))
+    totals = scratch.save(totals, "votes")
+    all_votes = totals.groupBy("host").agg(F.sum("votes").alias("all"))
+    best = totals.join(broadcast_if_small(all_votes), "host").where(F.col("votes") * SHARE >= F.col("all"))
+    order = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    winners = scratch.save(best.groupBy("host").agg(order.getField("path").alias("paths")), "paths")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(winners, "host", "left").mapInArrow(_extract, f"page_id {kind}, url string, text string")
+    return pages.join(broadcast_if_small(winners, 100_000), "host", "left").mapInArrow(_extract, f"page_id {kind}, url string, text string")

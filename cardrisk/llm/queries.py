@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
-    out = main_text.extract_pages(_read(spark, folder, "pages"))
+    out = main_text.extract_pages(_read(spark, folder, "pages"), Scratch(spark, "page_texts"))
     return out.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 

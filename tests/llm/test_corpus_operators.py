@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -242,9 +243,9 @@ text of the article number {n}, long enough to count.<p>Second part of it.</div>
 <aside>Other</aside><form><p>Sign up</p></form><footer>(c)</footer><script>var a = "<p>no</p>";</script></body></html>"""
 
 
-def test_article_without_the_rest(spark):
+def test_article_without_the_rest(spark, scratch):
     rows = [(i, f"http://example.com/{i}", PAGE.replace("{n}", str(i))) for i in range(3)] + [(7, None, None), (8, "x", "")]
-    got = {r.page_id: r.text for r in main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    got = {r.page_id: r.text for r in main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch).collect()}
     assert got[1] == "Head & more\nFirst bold text of the article number 1, long enough to count.\nSecond part of it."
     assert got[7] == got[8] == ""
 
@@ -257,7 +258,24 @@ def test_marks_do_not_hide_the_article(wrapper, tag):
     assert main_text.main_text(page, []).split() == "Related work Text of the article, which goes on. Side effects".split()
 
 
-def test_few_paths_of_a_host_are_ranked_before_they_meet(spark):
-    rows = [(i, "http://example.com/", f'<div class="{chr(97 + i)}"><p>{"Text " * (i + 1)}</p></div>') for i in range(9)]
-    plan = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))._jdf.queryExecution().toString()
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("attributes", ['style="overflow:hidden"', 'title="the hidden truth"', "data-hidden=false", "title=Bob's", 'data-class="sidebar ad"', "alt='a > b' id=x"])
+def test_only_names_of_attributes_hide_text(attributes):
+    page = f"<body><div {attributes}><p {attributes}>One, it isn't.</p><p>Two <math><mi>x</mi><mo>=</mo><mn>1</mn></math></p><p hidden>No</p><p aria-hidden='true'>No</p></div><p>It's three.</p></body>"
+    assert main_text.main_text(page, []) == "One, it isn't.\nTwo x=1\nIt's three."
+
+
+@pytest.mark.parametrize("part", ["<div>a", "<div ", "<p><span class=ad>x", "<article>x", "</b>", '<p a="'])
+def test_malformed_pages_take_time_in_proportion(part):
+    began = time.process_time()
+    main_text.main_text(part * 40_000, [])
+    assert time.process_time() - began < 10
+
+
+def test_rare_templates_of_a_host_keep_their_place(spark, scratch):
+    """Eight templates, where a longer box of links and remarks would win without the votes of the other pages."""
+    page = lambda t, extra: f'<div class="{t}text"><p>{"Story of the day. " * 9}</p></div><div class="{t}more"><p>{"Remark. " * extra}</p></div>'
+    rows = [(i, "http://example.com/", page("abcdefgh"[i % 8], 60 if i < 3 else 2)) for i in range(80)] + [(80, "http://example.com/", None)]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], "page_id long, url string, html string, path string, votes int")
+    got = {r.page_id: r.text for r in main_text.extract_pages(table, scratch).collect()}
+    assert got == {i: ("Story of the day. " * 9).strip() for i in range(80)} | {80: ""}
+    assert main_text.extract_pages(table.limit(0), Scratch(spark, "test")).count() == 0
