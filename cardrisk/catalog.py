@@ -11,29 +11,44 @@ directory and return their headline result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import settings as S
 from cardrisk.functions import columns as C
+from cardrisk.operators import alert_status as AS
 from cardrisk.operators import analytics as A
 from cardrisk.operators import anomaly as AN
+from cardrisk.operators import drift as D
 from cardrisk.operators import evaluation as E
 from cardrisk.operators import models as M
 from cardrisk.operators import prepare as P
 from cardrisk.operators import quality as DQ
 from cardrisk.operators import rules as R
+from cardrisk.operators import scorecard as SC
 from cardrisk.operators import stats as ST
 from cardrisk.operators import views as V
-from cardrisk.session import log_folder, work_folder
+from cardrisk.session import log_folder, store_folder, work_folder
 from cardrisk.sources import tables as T
+from cardrisk.sources.store import TableStore, is_store
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+def _run_id() -> str:
+    """Tells runs apart that start in the same second."""
+    return uuid.uuid4().hex[:12]
+
+
+def _store(spark, folder, job) -> TableStore:
+    """``folder`` if it is a store itself; else the one that the job keeps for it, which starts from its tables."""
+    return TableStore(spark, folder) if is_store(spark, folder) else TableStore(spark, store_folder(spark, job, folder), base=folder)
+
+
 def _ledger(spark, folder):
     return T.ledger(spark, folder)
 
@@ -309,9 +324,28 @@ def alert_worklist(spark, folder):
     return V.alert_worklist(vw_transaction_monitoring(spark, folder))
 
 
+# The life of alerts.
+
+
+def alert_status_flow(spark, folder):
+    return AS.status_flow(T.status_changes(spark, folder))
+
+
+def alert_handling_times(spark, folder):
+    return AS.handling_times(T.alerts(spark, folder), T.status_changes(spark, folder))
+
+
+def alert_backlog(spark, folder):
+    return AS.backlog(T.alerts(spark, folder), T.status_changes(spark, folder))
+
+
 # Statistics.
 
 
+def feed_drift(spark, folder):
+    return D.feed_drift(_ledger(spark, folder), T.raw_feed(spark, folder))
+
+
 def imbalance_summary(spark, folder):
     return ST.imbalance_summary(_ledger(spark, folder))
 
@@ -379,6 +413,10 @@ def average_precision(spark, folder):
     return E.average_precision(_pairs(spark, folder))
 
 
+def probability_calibration(spark, folder):
+    return E.probability_calibration(T.predictions(spark, folder), _ledger(spark, folder))
+
+
 def pr_curve_area(spark, folder):
     return E.pr_curve_area(_pairs(spark, folder))
 
@@ -396,13 +434,13 @@ def roc_curve(spark, folder):
 
 
 def experiment_log(spark, folder):
-    """Adds this run's records to the log under the checkpoint folder and returns the whole log."""
+    """Adds this run's records to the log under the checkpoint folder and returns them."""
+    from cardrisk.functions import quantiles as Q
     from cardrisk.sources import sinks
 
-    pairs = _pairs(spark, folder)
+    pairs = Q.materialize(E.reduced(_pairs(spark, folder)))
     now = _now()
-    path = sinks.log_run(E.experiment_records(pairs, pairs, now), log_folder(spark, "experiment_log"), now)
-    return sinks.read_log(spark, path)
+    return spark.read.parquet(sinks.log_run(E.experiment_records(pairs, pairs, now), log_folder(spark, "experiment_log"), now, _run_id()))
 
 
 def evaluation_report(spark, folder):
@@ -437,14 +475,17 @@ def detector_overlap(spark, folder):
     return AN.detector_overlap(flags)
 
 
+def detector_scorecard(spark, folder):
+    return SC.detector_scorecard(_ledger(spark, folder), T.rule_catalog(spark, folder), T.anomaly_scores(spark, folder), T.predictions(spark, folder))
+
+
 def anomaly_log(spark, folder):
     """Adds one run record to the log under the checkpoint folder and returns this run's."""
     from cardrisk.sources import sinks
 
     now = _now()
     rec = AN.anomaly_log_record(T.anomaly_scores(spark, folder), T.predictions(spark, folder), _ledger(spark, folder), now)
-    path = sinks.log_run(rec, log_folder(spark, "anomaly_log"), now)
-    return sinks.read_log(spark, path).where(F.col("run_at") == F.lit(now).cast("timestamp_ntz"))
+    return spark.read.parquet(sinks.log_run(rec, log_folder(spark, "anomaly_log"), now, _run_id()))
 
 
 def replace_source_alerts(spark, folder):
@@ -525,10 +566,50 @@ def anomaly_detection_job(spark, folder):
 
 
 def dashboard_export_job(spark, folder):
+    """Exports the views into the job's store, where ``latest_export`` finds them."""
     from cardrisk.plans import export
 
-    out = work_folder(spark, "dashboard_export_job")
-    return export.run(spark, _ledger(spark, folder), T.alerts(spark, folder), T.predictions(spark, folder), out)
+    store = _store(spark, folder, "dashboard_export_job")
+    result, exports = export.to_store(spark, store, _ledger(spark, folder), T.alerts(spark, folder), T.predictions(spark, folder))
+    store.publish(exports=exports)
+    return result
+
+
+def latest_export(spark, folder, job="dashboard_export_job"):
+    """(view_name, path): where the latest export of ``job`` for the tables of ``folder`` lies."""
+    return spark.createDataFrame(sorted(_store(spark, folder, job).exports().items()), "view_name string, path string")
+
+
+def monitoring_refresh_job(spark, folder):
+    """Adds to the job's store what is flagged now and not stored yet; a second run adds nothing."""
+    from cardrisk.plans import monitoring
+
+    store = _store(spark, folder, "monitoring_refresh_job")
+    return monitoring.run(spark, store, work_folder(spark, "monitoring_refresh_job"), log_folder(spark, "monitoring_refresh_log"), _now(), _run_id())
+
+
+def alert_status_sync_job(spark, folder):
+    """Replaces the alerts of the job's store by those with their latest status, and writes the rejected changes beside them."""
+    store = _store(spark, folder, "alert_status_sync_job")
+    alerts = T.conform(spark.read.parquet(store.path("fraud_alerts")), T.ALERT_SCHEMA)
+    changes = T.status_changes(spark, store.base or folder)
+    store.publish({"fraud_alerts": AS.apply_changes(alerts, changes), "rejected_status_changes": AS.rejected_changes(alerts, changes)})
+    return spark.read.parquet(store.path("fraud_alerts"))
+
+
+def feed_scoring_job(spark, folder):
+    """Fits and saves the classifiers on the ledger, then scores the raw feed with what was saved."""
+    from cardrisk.plans import scoring, training
+
+    trained, now = work_folder(spark, "feed_scoring_models"), _now()
+    training.run(spark, _ledger(spark, folder), trained, now)
+    return scoring.run(spark, T.raw_feed(spark, folder), trained, work_folder(spark, "feed_scoring_job"), log_folder(spark, "feed_scores"), now, _run_id())
+
+
+def forward_backtest_job(spark, folder):
+    from cardrisk.plans import backtest
+
+    return backtest.run(spark, _ledger(spark, folder), work_folder(spark, "forward_backtest_job"))
 
 
 ANALYTICS_QUERIES = {

@@ -229,11 +229,23 @@ def anomaly_risk(scores: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_rows(df: DataFrame, k: int, order: Sequence) -> DataFrame:
-    """Exactly the first k rows of a total order; k can grow with the data."""
-    if k <= 0:
+#: An approximate quantile is off by one in so many rows at most.
+CUT_ACCURACY = 10_000
+
+
+def top_rows(df: DataFrame, k: int, order: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Exactly the first k rows of a total order; k can grow with the data.
+
+    An approximate quantile of the leading column, a number without nulls, leaves
+    little more than k rows.  Only these are put in order.
+    """
+    rows = df.count() if rows is None else rows
+    if k <= 0 or not rows:
         return df.limit(0)
-    return ordering.with_row_number(df, order, "_top_rn").where(F.col("_top_rn") <= k).drop("_top_rn")
+    share = min(1.0, k / rows + 2 / CUT_ACCURACY)
+    cut = df.agg(F.percentile_approx(order[0], share, CUT_ACCURACY)).first()[0]
+    near = df.where(F.col(order[0]) <= F.lit(cut))
+    return ordering.with_row_number(near, order, "_top_rn").where(F.col("_top_rn") <= k).drop("_top_rn")
 
 
 def flag_top_fraction(scored: DataFrame, fraction: float = S.ANOMALY_FRACTION, risk_col: str = "risk_score") -> DataFrame:
@@ -241,7 +253,7 @@ def flag_top_fraction(scored: DataFrame, fraction: float = S.ANOMALY_FRACTION, r
     n = scored.count()
     k = math.ceil(fraction * n - 1e-12)
     neg = scored.withColumn("_neg_risk", -F.col(risk_col))
-    return top_rows(neg, k, ["_neg_risk", S.TXN_ID]).drop("_neg_risk")
+    return top_rows(neg, k, ["_neg_risk", S.TXN_ID], n).drop("_neg_risk")
 
 
 def top_k_sweep(scored: DataFrame, ks: Sequence[int] = S.TOP_K_LIST, risk_col: str = "risk_score") -> DataFrame:
@@ -283,6 +295,12 @@ def test_transactions(predictions: DataFrame, ledger: DataFrame, model: str = S.
     return ledger.select(S.TXN_ID, S.LABEL).join(ids, S.TXN_ID, "left_semi")
 
 
+def riskiest(scores: DataFrame, test: DataFrame, n_if: int = 200) -> DataFrame:
+    """The ``n_if`` rows of ``test`` with the highest anomaly risk, ties by lower transaction_id."""
+    scored = test.join(with_risk(scores).select(S.TXN_ID, "risk_score"), S.TXN_ID)
+    return top_rows(scored.withColumn("_neg", -F.col("risk_score")), n_if, ["_neg", S.TXN_ID])
+
+
 def detector_overlap_flags(
     scores: DataFrame, predictions: DataFrame, ledger: DataFrame, n_if: int = 200, test: DataFrame | None = None
 ) -> DataFrame:
@@ -294,10 +312,7 @@ def detector_overlap_flags(
     from cardrisk.operators.views import latest_prediction
 
     test = test_transactions(predictions, ledger) if test is None else test
-    risk = with_risk(scores).select(S.TXN_ID, "risk_score")
-    scored_test = test.join(risk, S.TXN_ID)
-    top = scored_test.withColumn("_neg", -F.col("risk_score"))
-    flagged_if = top_rows(top, n_if, ["_neg", S.TXN_ID]).select(S.TXN_ID, F.lit(True).alias("if_flag"))
+    flagged_if = riskiest(scores, test, n_if).select(S.TXN_ID, F.lit(True).alias("if_flag"))
     rf = latest_prediction(predictions).select(S.TXN_ID, (F.col("predicted_label") == 1).alias("rf_flag"))
     pos = test.where(F.col(S.LABEL) == 1)
     j = pos.join(F.broadcast(flagged_if), S.TXN_ID, "left").join(rf, S.TXN_ID, "left")

@@ -1,8 +1,9 @@
 """Evaluation of (label, score) pairs, per model.
 
-All metrics come from per-score counts: the pairs are reduced to one row
+All metrics come from per-score counts: the pairs are reduced once to one row
 per (model, distinct score) with positives and negatives, and running
-totals over those rows give every precision, recall and rate.  Nothing here
+totals over those rows give every precision, recall and rate.  Every function
+takes either the pairs or these counts.  Nothing here
 sorts the pairs themselves in one partition, and no metric needs a pass per
 threshold.
 """
@@ -39,19 +40,21 @@ def stored_pairs(predictions: DataFrame, ledger: DataFrame, split: str = "test")
     return p.join(ledger.select(S.TXN_ID, F.col(S.LABEL).alias("label")), S.TXN_ID).select(MODEL, "score", "label")
 
 
+def reduced(pairs: DataFrame) -> DataFrame:
+    """(model_name, score, pos, neg): positives and other rows of each distinct score; counts are returned as they are."""
+    if "label" not in pairs.columns:
+        return pairs
+    positive = F.col("label") == 1
+    return pairs.groupBy(MODEL, "score").agg(C.count_if(positive).alias("pos"), C.count_if(~positive | positive.isNull()).alias("neg"))
+
+
 def score_counts(pairs: DataFrame) -> DataFrame:
     """Per (model, distinct score): pos, neg, and cumulative counts from the top.
 
     Adds ``tp`` / ``fp`` = positives / negatives scoring at or above the score,
     and per-model totals ``n_pos`` / ``n_neg``.
     """
-    r = Q.ranked_values(
-        pairs,
-        "score",
-        groups=[MODEL],
-        extra={"pos": F.when(F.col("label") == 1, 1).otherwise(0), "neg": F.when(F.col("label") == 1, 0).otherwise(1)},
-        name="score",
-    )
+    r = Q.ranked_values(reduced(pairs), "score", groups=[MODEL], extra={"pos": F.col("pos"), "neg": F.col("neg")}, name="score")
     return r.select(
         MODEL,
         "score",
@@ -149,15 +152,14 @@ def threshold_table(pairs: DataFrame, grid: Sequence[float] | None = None) -> Da
     spark = pairs.sparkSession
     splits = [float("-inf"), *grid, float("inf")]
     b = Bucketizer(splits=splits, inputCol="score", outputCol="_bin", handleInvalid="keep")
+    pairs = reduced(pairs)
     binned = b.transform(pairs.where(F.col("score").isNotNull()))
-    per_bin = binned.groupBy(MODEL, (F.col("_bin").cast("int") - 1).alias("step_no")).agg(
-        C.count_if(F.col("label") == 1).alias("_pos"), C.count_if(F.col("label") != 1).alias("_neg")
-    )
+    per_bin = binned.groupBy(MODEL, (F.col("_bin").cast("int") - 1).alias("step_no")).agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
     steps = spark.createDataFrame(list(enumerate(grid)), "step_no int, threshold double")
     models = pairs.select(MODEL).distinct()
     full = models.crossJoin(F.broadcast(steps)).join(per_bin, [MODEL, "step_no"], "left").fillna(0, ["_pos", "_neg"])
     w = Window.partitionBy(MODEL).orderBy(F.col("step_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = pairs.groupBy(MODEL).agg(C.count_if(F.col("label") == 1).alias("_P"))
+    totals = pairs.groupBy(MODEL).agg(F.sum("pos").alias("_P"))
     full = full.withColumn("tp", F.sum("_pos").over(w)).withColumn("fp", F.sum("_neg").over(w)).join(totals, MODEL)
     precision, recall, f1 = _prf(F.col("tp"), F.col("fp"), F.col("_P") - F.col("tp"))
     return full.select(MODEL, "step_no", "threshold", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
@@ -175,27 +177,26 @@ def best_threshold(table: DataFrame, objective: str = "f1") -> DataFrame:
 
 def confusion(pairs: DataFrame, threshold: float | DataFrame = 0.5) -> DataFrame:
     """tn, fp, fn, tp per model at a threshold (a number, or a table of model_name, threshold)."""
+    pairs = reduced(pairs)
     if isinstance(threshold, DataFrame):
         j = pairs.join(F.broadcast(threshold.select(MODEL, "threshold")), MODEL)
     else:
         j = pairs.withColumn("threshold", F.lit(float(threshold)))
     pred = F.col("score") >= F.col("threshold")
-    pos = F.col("label") == 1
+    total = lambda n, cond: F.coalesce(F.sum(F.when(cond, F.col(n))), F.lit(0)).cast("bigint")
     g = j.groupBy(MODEL, "threshold").agg(
-        C.count_if(~pred & ~pos).alias("tn"),
-        C.count_if(pred & ~pos).alias("fp"),
-        C.count_if(~pred & pos).alias("fn"),
-        C.count_if(pred & pos).alias("tp"),
+        total("neg", ~pred).alias("tn"), total("neg", pred).alias("fp"), total("pos", ~pred).alias("fn"), total("pos", pred).alias("tp")
     )
     return g.select(F.col(MODEL).alias("model"), F.col("threshold").cast("double"), "tn", "fp", "fn", "tp")
 
 
 def model_metrics(pairs: DataFrame, thresholds: DataFrame | float | None = None) -> DataFrame:
     """Threshold and ranking metrics per model; threshold defaults to each model's best F1 threshold."""
+    pairs = Q.materialize(reduced(pairs))
     if thresholds is None:
         thresholds = best_threshold(threshold_table(pairs)).select(MODEL, "threshold")
     conf = confusion(pairs, thresholds)
-    counts = score_counts(pairs).cache()
+    counts = score_counts(pairs)
     ap = average_precision(pairs, counts).withColumnRenamed(MODEL, "model")
     auc = roc_auc(pairs, counts).withColumnRenamed(MODEL, "model")
     j = conf.join(ap, "model", "left").join(auc, "model", "left")
@@ -277,7 +278,8 @@ def experiment_records(
 
 def evaluation_tables(pairs: DataFrame) -> dict[str, DataFrame]:
     """Curves, sweeps, metrics and confusion rows for all models, by table name."""
-    counts = score_counts(pairs).cache()
+    pairs = Q.materialize(reduced(pairs))
+    counts = score_counts(pairs)
     table = threshold_table(pairs)
     best = best_threshold(table)
     return {
@@ -288,3 +290,24 @@ def evaluation_tables(pairs: DataFrame) -> dict[str, DataFrame]:
         "model_metrics": model_metrics(pairs, best.select(MODEL, "threshold")),
         "confusion": confusion(pairs, best.select(MODEL, "threshold")),
     }
+
+
+def probability_calibration(predictions: DataFrame, ledger: DataFrame, split: str = "test") -> DataFrame:
+    """Per model and tenth of the probability range: predicted and observed fraud rates, and the mean squared error.
+
+    Bins are cut in exact decimals, so 0.3 opens the fourth.  Every stored scoring
+    of a transaction in the ledger counts.
+    """
+    p = predictions.where(F.col("split") == split).select(S.TXN_ID, MODEL, F.col("fraud_probability").cast("decimal(10,8)").alias("p"))
+    pairs = p.join(ledger.select(S.TXN_ID, F.col(S.LABEL).alias("label")), S.TXN_ID)
+    bin_no = F.least(F.greatest(F.floor(F.col("p") * 10), F.lit(0)), F.lit(9)).cast("int")
+    positive = (F.col("label") == 1).cast("int")
+    g = pairs.groupBy(MODEL, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("predictions"),
+        F.sum(positive).alias("positives"),
+        F.sum("p").cast("double").alias("all_p"),
+        F.avg(F.pow(F.col("p").cast("double") - positive, F.lit(2.0))).alias("brier_score"),
+    )
+    return g.select(
+        MODEL, "bin_no", "predictions", "positives", (F.col("all_p") / F.col("predictions")).alias("mean_probability"), (F.col("positives") / F.col("predictions")).alias("fraud_rate"), "brier_score"
+    )

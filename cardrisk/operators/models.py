@@ -109,7 +109,8 @@ def prepared(ledger: DataFrame, seed: int = S.SPLIT_SEED) -> DataFrame:
     return stratified_split(feats, seed)
 
 
-def _assemble(df: DataFrame) -> DataFrame:
+def assemble(df: DataFrame) -> DataFrame:
+    """Add the vector of all model features, in their order."""
     return VectorAssembler(inputCols=list(S.MODEL_FEATURES), outputCol="features").transform(df)
 
 
@@ -168,7 +169,7 @@ def training_set(split_rows: DataFrame) -> TrainingSet:
     scaler = Scaler.fit(split_rows.where(F.col("split") == "train"))
     scaled = scaler.transform(split_rows)
     train_scaled = with_weights(scaled.where(F.col("split") == "train"))
-    train = _assemble(train_scaled).select("features", S.LABEL, "weight").cache()
+    train = assemble(train_scaled).select("features", S.LABEL, "weight").cache()
     return TrainingSet(scaled, train, train.count(), scaler)
 
 
@@ -182,7 +183,7 @@ def fit_model(data: TrainingSet, estimator: str):
 
 def score_rows(model, data: TrainingSet) -> DataFrame:
     """transaction_id, split, label and fraud_probability for every scaled row."""
-    scored = model.transform(_assemble(data.scaled))
+    scored = model.transform(assemble(data.scaled))
     return scored.select(
         S.TXN_ID, "split", S.LABEL, vector_to_array("probability")[1].cast("double").alias("fraud_probability")
     )

@@ -28,7 +28,7 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-CHECK_NAMES = ["columns", "dtypes", "missing", "duplicates", "amounts", "labels"]
+CHECK_NAMES = ["required_columns", "column_dtypes", "missing_values", "duplicate_rows", "amount_range", "target_labels"]
 
 
 def _dtype_name(dt: T.DataType) -> str:
@@ -74,12 +74,18 @@ def _frac(n, d):
 def check_columns(raw: DataFrame, required: Sequence[str] = S.RAW_REQUIRED) -> tuple:
     """(status, n, fraction, detail): required columns absent from the input; FAIL if any.
 
-    Extra columns are allowed and listed nowhere; reading the schema runs no job.
+    Extra columns are allowed; :func:`extra_columns` lists them.  Reading the schema runs no job.
     """
     absent = [c for c in required if c not in raw.columns]
     return ("FAIL" if absent else "PASS", len(absent), None, ",".join(absent))
 
 
+def extra_columns(raw: DataFrame, required: Sequence[str] = S.RAW_REQUIRED) -> DataFrame:
+    """(column, dtype) of each column beyond the required ones, in column order."""
+    rows = [(name, dtype) for name, dtype in raw.dtypes if name not in required]
+    return raw.sparkSession.createDataFrame(rows, "column string, dtype string")
+
+
 def check_dtypes(raw: DataFrame, required: Sequence[str] = S.RAW_REQUIRED) -> tuple:
     """Required columns whose type is not numeric; FAIL if any."""
     fields = {f.name: f.dataType for f in raw.schema.fields}

@@ -28,6 +28,7 @@ from cardrisk.functions import ordering
 from cardrisk.operators import prepare, quality
 from cardrisk.plans import concurrent
 from cardrisk.sources import sinks, tables
+from cardrisk.sources.store import exists
 
 STAGES = [
     (1, "validation", ()),
@@ -46,18 +47,15 @@ READS = {no: needs for no, _, needs in STAGES} | {7: (4, 5, 6), 8: (4, 5, 6, 7)}
 MARKER = "stage_ok.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end; a storage fault raises."""
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _run_at(spark: SparkSession, out: str) -> dt.datetime:
     """The run time fixed on the first start of this run folder."""
     path = os.path.join(out, "run_info.parquet")
-    if _exists(spark, path):
+    if _complete(spark, path):
         return spark.read.parquet(path).collect()[0]["run_at"]
     run_at = dt.datetime.now().replace(microsecond=0)
     spark.createDataFrame([(run_at,)], "run_at timestamp_ntz").write.mode("overwrite").parquet(path)
@@ -67,7 +65,7 @@ def _run_at(spark: SparkSession, out: str) -> dt.datetime:
 def _token(spark: SparkSession, folder: str) -> str | None:
     """What names the stage's last complete run; null if it has none."""
     path = os.path.join(folder, MARKER)
-    return spark.read.parquet(path).first()["token"] if _exists(spark, path) else None
+    return spark.read.parquet(path).first()["token"] if _complete(spark, path) else None
 
 
 def _mark(spark: SparkSession, folder: str, read: dict[str, str | None]) -> None:
@@ -85,7 +83,7 @@ def run(
     """Run (or resume) the eight stages; returns stage_no, stage, status, seconds.
 
     Also writes ``run_summary`` with the failed stages and the exit status
-    (0 when every stage is ok).
+    (0 when every stage is ok), and ``stage_errors``, empty when all is well.
     """
     from cardrisk.plans import detection, export, rule_scoring, training
 
@@ -106,13 +104,14 @@ def run(
     def latest(name: str, schema, stages: list[int]) -> DataFrame:
         for no in stages:
             path = sinks.table_path(folder[no], name)
-            if done(no) and _exists(spark, path):
+            if done(no) and _complete(spark, path):
                 return tables.conform(spark.read.parquet(path), schema)
         return spark.createDataFrame([], schema)
 
     def validation():
         report = quality.quality_report(raw)
         sinks.write_table(report, folder[1], "quality_report")
+        sinks.write_table(quality.extra_columns(raw), folder[1], "extra_columns")
         if quality.overall_status(report) == "FAIL":
             raise ValueError("raw feed failed validation")
 
@@ -210,6 +209,5 @@ def run(
         [(run_at, ",".join(failed), 0 if not failed else 1)], "run_at timestamp_ntz, not_ok_stages string, exit_status int"
     )
     sinks.write_table(summary, out, "run_summary")
-    if errors:
-        sinks.write_table(spark.createDataFrame(errors, "stage_no int, error string"), out, "stage_errors")
+    sinks.write_table(spark.createDataFrame(errors, "stage_no int, error string"), out, "stage_errors")
     return result

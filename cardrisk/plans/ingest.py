@@ -3,6 +3,7 @@
 Outputs in ``out`` (a folder owned by this run):
 
 * ``quality_report``  -- the six checks and overall status, written first;
+* ``extra_columns``   -- columns of the feed beyond the required ones;
 * ``clean_audit``     -- what deduplication removed;
 * ``quarantine``      -- distinct raw rows that break a loading rule, with the rule;
 * ``card_transactions`` -- the loaded ledger (stored columns, features not stored);
@@ -38,8 +39,9 @@ def ledger_with_features(ledger: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, raw: DataFrame, out: str, expected_rows: int | None = None) -> IngestResult:
     outputs: dict[str, str] = {}
-    report = quality.quality_report(raw).cache()
-    outputs["quality_report"] = sinks.write_table(report, out, "quality_report")
+    outputs["quality_report"] = sinks.write_table(quality.quality_report(raw), out, "quality_report")
+    report = sinks.read_back(spark, out, "quality_report")
+    outputs["extra_columns"] = sinks.write_table(quality.extra_columns(raw), out, "extra_columns")
     status = quality.overall_status(report)
     if status == "FAIL":
         return IngestResult(status, 0, outputs)

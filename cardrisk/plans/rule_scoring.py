@@ -2,8 +2,8 @@
 
 Outputs in ``out``: ``rule_catalog`` with the fitted thresholds, ``rule_risk``
 per transaction, ``rule_evaluation``, and ``fraud_alerts`` -- the alerts of
-other sources unchanged plus this run's rule alerts, numbered 1..N by rule
-order then transaction id.
+other sources unchanged plus this run's rule alerts, numbered after the largest
+id that stays, by rule order then transaction id.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ def fitted_catalog(catalog: DataFrame, thresholds: DataFrame, rules: list[R.Rule
     return catalog.join(F.broadcast(t), "rule_name", "left").orderBy("rule_order")
 
 
-def numbered_alerts(flagged: DataFrame, rules: list[R.Rule], run_at: dt.datetime) -> DataFrame:
-    """Rule alerts with alert_id 1..N by rule_order then transaction_id, and created_at."""
+def numbered_alerts(flagged: DataFrame, rules: list[R.Rule], run_at: dt.datetime, largest_id: int = 0) -> DataFrame:
+    """Rule alerts with ids from ``largest_id`` + 1 on, by rule_order then transaction_id, and created_at."""
     a = R.rule_alerts(flagged, rules)
     numbered = ordering.with_row_number(a, ["rule_order", S.TXN_ID], "alert_id")
     return numbered.select(
-        F.col("alert_id").cast("bigint"),
+        (F.col("alert_id") + F.lit(largest_id)).cast("bigint").alias("alert_id"),
         S.TXN_ID,
         "alert_source",
         "alert_type",
@@ -65,12 +65,12 @@ def run(
     flagged = spark.read.parquet(flagged_path)
     sinks.write_table(R.rule_risk(flagged, rules), out, "rule_risk")
     sinks.write_table(R.rule_evaluation(flagged, rules), out, "rule_evaluation")
-    new = numbered_alerts(flagged, rules, run_at)
     names = [r.name for r in rules]
     if alerts is not None and keep_other_sources:
         kept = alerts.where(~F.col("alert_source").isin(names) | F.col("alert_source").isNull())
+        new = numbered_alerts(flagged, rules, run_at, kept.agg(F.max("alert_id")).first()[0] or 0)
         table = kept.select(*new.columns).unionByName(new)
     else:
-        table = new
+        table = numbered_alerts(flagged, rules, run_at)
     sinks.write_table(table, out, "fraud_alerts")
     return sinks.read_back(spark, out, "fraud_alerts").where(F.col("alert_source").isin(names))

@@ -1,6 +1,7 @@
 """Supervised training job: split, fit both classifiers, tune on validation, store test predictions.
 
-Outputs in ``out``: ``split`` (stored once for reuse), ``models/<name>``,
+Outputs in ``out``: ``split`` (stored once for reuse), ``models/<name>`` with
+``scaler`` and ``thresholds`` (what scoring other rows needs),
 ``threshold_tables``, ``model_metrics`` on test, ``model_predictions`` (the
 test rows of both models), and an appended row per model in the experiment log.
 """
@@ -41,6 +42,8 @@ def run(
     # The two classifiers share the cached training set and fit side by side.
     fitted = concurrent.run_all({name: fit(name) for name in MODELS}, workers=len(MODELS))
     data.release()
+    scaler = list(zip(data.scaler.features, data.scaler.means, data.scaler.scales))
+    sinks.write_table(spark.createDataFrame(scaler, "feature string, mean double, scale double"), out, "scaler")
     for name, (ok, value) in fitted.items():
         if not ok:
             raise RuntimeError(f"fitting {name} failed") from value
@@ -57,7 +60,8 @@ def run(
 
     sinks.write_table(E.threshold_table(pairs("validation")), out, "threshold_tables")
     table = sinks.read_back(spark, out, "threshold_tables")
-    best = E.best_threshold(table).select(E.MODEL, "threshold")
+    sinks.write_table(E.best_threshold(table).select(E.MODEL, "threshold"), out, "thresholds")
+    best = sinks.read_back(spark, out, "thresholds")
     sinks.write_table(E.model_metrics(pairs("test"), best), out, "model_metrics")
     metrics = sinks.read_back(spark, out, "model_metrics")
     log = E.experiment_records(pairs("validation"), pairs("test"), run_at, table=table, test_metrics=metrics)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -55,6 +56,12 @@ def log_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "cardrisk-logs", f"{name}.parquet")
 
 
+def store_folder(spark: SparkSession, name: str, folder: str) -> str:
+    """The one place of the store that a job keeps for the tables of ``folder``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "cardrisk-stores", name, hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "cardrisk-work", job, uuid.uuid4().hex[:12])

@@ -40,13 +40,15 @@ def append_log(df: DataFrame, path: str) -> str:
     return path
 
 
-def log_run(df: DataFrame, path: str, run_at: dt.datetime) -> str:
-    """Write the log rows of the run started at ``run_at``; rows of other runs stay.
+def log_run(df: DataFrame, path: str, run_at: dt.datetime, run_id: str = "") -> str:
+    """Write the log rows of one run and return where they lie; rows of other runs stay.
 
     A run that is resumed writes its rows again instead of adding to them.
+    Runs that share a log and may start in the same second need a ``run_id``.
     """
-    df.write.mode("overwrite").parquet(os.path.join(path, f"run={run_at:%Y%m%dT%H%M%S%f}"))
-    return path
+    own = os.path.join(path, f"run={run_at:%Y%m%dT%H%M%S%f}{run_id}")
+    df.write.mode("overwrite").parquet(own)
+    return own
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

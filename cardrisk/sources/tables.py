@@ -76,10 +76,20 @@ RULE_SCHEMA = T.StructType(
     ]
 )
 
+STATUS_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("alert_id", T.LongType()),
+        T.StructField("new_status", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "card_transactions": LEDGER_SCHEMA,
     "raw_transactions": RAW_SCHEMA,
     "fraud_alerts": ALERT_SCHEMA,
+    "alert_status_changes": STATUS_CHANGE_SCHEMA,
     "model_predictions": PREDICTION_SCHEMA,
     "anomaly_scores": ANOMALY_SCHEMA,
     "rule_catalog": RULE_SCHEMA,
@@ -124,8 +134,14 @@ def raw_to_ledger_names(raw: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table, conformed to its schema when it is a known table."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read one stored table, conformed to its schema when it is a known table.
+
+    ``folder`` can also be a store that jobs update; then the current version is read.
+    """
+    from cardrisk.sources import store
+
+    path = store.TableStore(spark, folder).path(name) if store.is_store(spark, folder) else table_path(folder, name)
+    df = spark.read.parquet(path)
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
 
@@ -143,6 +159,10 @@ def alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fraud_alerts")
 
 
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "alert_status_changes")
+
+
 def predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_predictions")
 

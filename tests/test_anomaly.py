@@ -66,13 +66,15 @@ def test_flag_top_fraction_breaks_ties_by_id(spark):
     assert sorted(r[S.TXN_ID] for r in got) == [1, 2]
 
 
-def test_flag_top_fraction_large_k_uses_row_numbers(spark, monkeypatch):
-    monkeypatch.setattr(AN, "TOP_K_BROADCAST_LIMIT", 3)
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_top_rows_are_exact_however_rough_the_cut(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(AN, "CUT_ACCURACY", accuracy)
     rng = random.Random(1)
-    risks = [round(rng.random(), 2) for _ in range(200)]
-    got = sorted(r[S.TXN_ID] for r in AN.flag_top_fraction(scored(spark, risks), 0.1).collect())
-    want = sorted(sorted(range(1, 201), key=lambda i: (-risks[i - 1], i))[:20])
-    assert got == want
+    risks = [round(rng.random(), 2) for _ in range(2000)]
+    rows = scored(spark, risks).withColumn("neg", -F.col("risk_score"))
+    order = sorted(range(1, 2001), key=lambda i: (-risks[i - 1], i))
+    for k in (0, 1, 7, 400, 1999, 2000, 5000):
+        assert {r[S.TXN_ID] for r in AN.top_rows(rows, k, ["neg", S.TXN_ID]).collect()} == set(order[:k])
 
 
 def test_top_k_sweep_monotone_and_includes_ties(spark):

@@ -46,7 +46,7 @@ def test_correlation_with_a_constant_column_is_null(spark):
 def test_text_amount_fails_the_type_check(spark):
     raw = raw_rows(spark, [1.0, 2.0, 3.0]).withColumn(S.RAW_AMOUNT, F.lit("three euros"))
     report = {r["check"]: r["status"] for r in quality.quality_report(raw).withColumnRenamed("check_name", "check").collect()}
-    assert report["dtypes"] == "FAIL" and report["overall"] == "FAIL"
+    assert report["column_dtypes"] == "FAIL" and report["overall"] == "FAIL"
 
 
 def test_long_error_arrives_whole(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_rule_job_numbers_alerts_and_keeps_other_sources(spark, sf001, tmp_path)
     alerts = T.alerts(spark, sf001)
     got = rule_scoring.run(spark, T.ledger(spark, sf001), T.rule_catalog(spark, sf001), alerts, out, run_at)
     rows = got.orderBy("alert_id").collect()
-    assert [r["alert_id"] for r in rows] == list(range(1, len(rows) + 1))
+    largest = alerts.where(F.col("alert_source") == S.ANOMALY_SOURCE).agg(F.max("alert_id")).first()[0]
+    assert [r["alert_id"] for r in rows] == list(range(largest + 1, largest + len(rows) + 1))
     order = {n: i for i, n in enumerate(["rule_high_value", "rule_high_value_rapid", "rule_night_high_value"])}
     keys = [(order[r["alert_source"]], r[S.TXN_ID]) for r in rows]
     assert keys == sorted(keys)
@@ -94,14 +95,22 @@ def test_eight_stages_and_resume(spark, data_root, tmp_path):
 
     first = {r["stage_no"]: r["status"] for r in end_to_end.run(spark, raw, out, T.rule_catalog(spark, folder), stage_hook=stop_at_six).collect()}
     assert first[6] == "failed" and first[5] == "ok" and first[8] == "ok"
+    assert spark.read.parquet(sinks.table_path(out, "stage_errors")).count() == 1
     second = {r["stage_no"]: r for r in end_to_end.run(spark, raw, out, T.rule_catalog(spark, folder), stage_hook=stop_at_six).collect()}
     assert all(r["status"] == "ok" and r["seconds"] >= 0 for r in second.values())
     clean = str(tmp_path / "clean")
     third = {r["stage_no"]: r["status"] for r in end_to_end.run(spark, raw, clean, T.rule_catalog(spark, folder)).collect()}
     assert set(third.values()) == {"ok"}
-    for stage, name in [(4, "card_transactions"), (5, "rule_risk"), (6, "split")]:
-        a = spark.read.parquet(sinks.table_path(os.path.join(out, f"stage{stage}"), name))
-        b = spark.read.parquet(sinks.table_path(os.path.join(clean, f"stage{stage}"), name))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    tables = [("stage1", "extra_columns"), ("stage4", "card_transactions"), ("stage5", "rule_risk"), ("stage6", "split"), ("stage7", "anomaly_scores"), ("stage7", "top_k_sweep"), ("", "stage_errors")]
+    for stage, name in tables:
+        a, b = (spark.read.parquet(sinks.table_path(os.path.join(run, stage), name)) for run in (out, clean))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    for name in ("experiment_log", "anomaly_log"):
+        a, b = (sinks.read_log(spark, sinks.table_path(run, name)).drop("run_at", "experiment_at") for run in (out, clean))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    views = [os.path.join("stage8", v) for v in ("vw_alert_overview", "vw_transaction_monitoring")]
+    for view in views:
+        a, b = (spark.read.option("header", True).csv(os.path.join(run, view)) for run in (out, clean))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, view
     summary = spark.read.parquet(sinks.table_path(out, "run_summary")).collect()[0]
     assert summary["exit_status"] == 0

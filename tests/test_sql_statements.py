@@ -12,7 +12,7 @@ from cardrisk.operators.sql import oracle_queries
 
 from .helpers import assert_same_rows, normalise
 
-TABLES = ["card_transactions", "fraud_alerts", "model_predictions", "anomaly_scores", "rule_catalog", "raw_transactions"]
+TABLES = ["card_transactions", "fraud_alerts", "model_predictions", "anomaly_scores", "rule_catalog", "raw_transactions", "alert_status_changes"]
 STATEMENTS = oracle_queries()
 
 
