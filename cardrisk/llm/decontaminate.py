@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardrisk.llm.scratch import Scratch, broadcast_if_small
+from cardrisk.llm.scratch import Scratch
 from cardrisk.llm.tokens import Words, is_word_byte, mix, slices, words
 
 WINDOW = 10
@@ -88,6 +88,16 @@ def _scan(block, with_text: bool):
     return run
 
 
+def _blocks(spark: SparkSession, benchmark: DataFrame, window: int, block_bytes: int) -> Iterator:
+    """The windows of all benchmark items, broadcast in blocks of about ``block_bytes`` of text."""
+    bench = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    size = bench.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    for k in range(blocks):
+        part = bench.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
+        yield spark.sparkContext.broadcast(benchmark_windows([tuple(r) for r in part.toLocalIterator()], window))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_words, hits, items) for every row of ``docs``.
 
@@ -98,23 +108,43 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, wind
     empty texts have no words.  Repeated rows each get a row, and other
     columns are ignored.
     """
-    bench = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
-    size = bench.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
+    passes = list(_blocks(docs.sparkSession, benchmark, window, block_bytes))
     out = docs.select("doc_id", "text", F.expr("cast(null as array<bigint>)").alias("hits"), F.expr("cast(null as array<string>)").alias("items"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, hits array<long>, items array<string>"
-    for k in range(blocks):
-        part = bench.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        held = scratch.spark.sparkContext.broadcast(benchmark_windows([tuple(r) for r in part.toLocalIterator()], window))
-        last = k == blocks - 1
+    for k, held in enumerate(passes):
+        last = k == len(passes) - 1
         out = out.mapInArrow(_scan(held, not last), schema + ("" if last else ", text string"))
         if not last:
             out = scratch.save(out, f"pass_{k}")
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` without a benchmark window; all columns stay."""
-    hit = benchmark_hits(docs, benchmark, scratch, window).where("size(hits) > 0")
-    ids = scratch.save(hit.select(F.col("doc_id").alias("_hit_id")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["_hit_id"], "left_anti")
+def _clean(block):
+    """Keep the rows whose text has none of the windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = block.value
+        known = {size: np.sort(np.fromiter(by_hash, np.uint64, len(by_hash))) for size, by_hash in windows.items()}
+        for batch in slices(batches):
+            w = words(batch.column("text"), _WORD)
+            text_of, hit = w.text, np.zeros(len(batch), bool)
+            for size, hashes in known.items():
+                at, have = window_hashes(w, size)
+                match = hashes[np.minimum(np.searchsorted(hashes, have), len(hashes) - 1)] == have
+                for i, h in zip(at[match].tolist(), have[match].tolist()):
+                    hit[text_of[i]] = hit[text_of[i]] or passage(w, i, size) in windows[size][h]
+            yield batch.filter(pa.array(~hit))
+
+    return run
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` without a benchmark window; all columns stay.
+
+    Each row is judged by its own text, whatever its doc_id.  Null and empty texts
+    stay.  The benchmark is sent to the tasks in blocks of bounded size.
+    """
+    for k, windows in enumerate(_blocks(docs.sparkSession, benchmark, window, block_bytes)):
+        docs = scratch.save(docs, f"clean_{k}") if k else docs
+        docs = docs.mapInArrow(_clean(windows), docs.schema)
+    return docs

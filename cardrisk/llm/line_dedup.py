@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from cardrisk.llm.scratch import Scratch
+from cardrisk.llm.scratch import Scratch, unused
 from cardrisk.llm.tokens import slices
 
 MIN_DOCS = 10
@@ -199,22 +199,27 @@ class LineIndex:
         return sure.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts, n_lines, n_dropped = [], [], []
-        for text, keys in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_keys").to_pylist()):
-            text = text or b""
-            n_lines.append(text.count(b"\n") + 1)
-            kept = text.split(b"\n") if keys else None
-            if keys:
-                gone = set(keys)
-                kept = [line for line, key in zip(kept, line_keys(text)) if key not in gone]
-                text = b"\n".join(kept)
-            n_dropped.append(n_lines[-1] - len(kept) if keys else 0)
-            texts.append(text)
-        new = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
-        old = {c: batch.column(c) for c in batch.schema.names if c not in {*new, "_keys"}}
-        yield pa.RecordBatch.from_pydict(old | new)
+def _without(keys_name: str):
+    """Drop the lines of each text whose keys are in column ``keys_name``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts, n_lines, n_dropped = [], [], []
+            for text, keys in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column(keys_name).to_pylist()):
+                text = text or b""
+                n_lines.append(text.count(b"\n") + 1)
+                kept = text.split(b"\n") if keys else None
+                if keys:
+                    gone = set(keys)
+                    kept = [line for line, key in zip(kept, line_keys(text)) if key not in gone]
+                    text = b"\n".join(kept)
+                n_dropped.append(n_lines[-1] - len(kept) if keys else 0)
+                texts.append(text)
+            new = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
+            old = {c: batch.column(c) for c in batch.schema.names if c not in {*new, keys_name}}
+            yield pa.RecordBatch.from_pydict(old | new)
+
+    return run
 
 
 def drop_frequent_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
@@ -224,7 +229,8 @@ def drop_frequent_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     text counts as one empty line and becomes empty.  Blank lines stay.  Rows
     that repeat a doc_id or have none are each treated as a document.
     """
-    gone = index.frequent_lines(docs).select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"))
-    joined = docs.drop("n_lines", "n_dropped").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("text", "_keys")]
-    return joined.mapInArrow(_without, ", ".join([*types, "text string", "n_lines long", "n_dropped long"]))
+    of, keys = unused(docs, "gone_of"), unused(docs, "gone_keys")
+    gone = index.frequent_lines(docs).select(F.col("doc_id").alias(of), F.col("keys").alias(keys))
+    joined = docs.drop("n_lines", "n_dropped").join(gone, F.col("doc_id").eqNullSafe(F.col(of)), "left").drop(of)
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("text", keys)]
+    return joined.mapInArrow(_without(keys), ", ".join([*types, "text string", "n_lines long", "n_dropped long"]))
