@@ -74,7 +74,7 @@ def test_forest_probability_is_vote_share(spark, sf001):
     data = M.training_set(M.prepared(spark.read.parquet(f"{sf001}/card_transactions.parquet")))
     est = M.random_forest(trees=12)
     model = est.fit(data.train)
-    df = M._assemble(data.scaled)
+    df = M.assemble(data.scaled)
     out = df
     names = []
     for i, tree in enumerate(model.trees):
