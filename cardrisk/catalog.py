@@ -606,6 +606,13 @@ def feed_scoring_job(spark, folder):
     return scoring.run(spark, T.raw_feed(spark, folder), trained, work_folder(spark, "feed_scoring_job"), log_folder(spark, "feed_scores"), now, _run_id())
 
 
+def rule_calibration_job(spark, folder):
+    """Refits the rules' thresholds to the labels of the first day and compares old and new on later days."""
+    from cardrisk.plans import rule_calibration
+
+    return rule_calibration.run(spark, _ledger(spark, folder), T.rule_catalog(spark, folder), work_folder(spark, "rule_calibration_job"))
+
+
 def forward_backtest_job(spark, folder):
     from cardrisk.plans import backtest
 
