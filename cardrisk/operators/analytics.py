@@ -367,8 +367,10 @@ def suspicious_hours(ledger: DataFrame, min_lift: float = 150.0) -> DataFrame:
     g = ledger.groupBy(C.whole_hour_of_day().alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("candidates"),
         C.count_if(_pos()).alias("known_fraud"),
-        F.avg(S.AMOUNT).alias("_avg"),
+        F.sum(S.AMOUNT).alias("_sum"),
     )
+    # An average of decimals keeps too few digits to round once; a quotient has enough.
+    g = g.withColumn("_avg", F.col("_sum") / F.col("candidates"))
     g = g.withColumn("_all", F.sum("candidates").over(_all_rows())).withColumn("_pos", F.sum("known_fraud").over(_all_rows()))
     lift = F.try_divide(C.pct("known_fraud", "candidates"), C.ratio("_pos", "_all"))
     g = g.withColumn("lift", C.round_half_away(lift, 2))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardrisk import settings as S
 from cardrisk.operators import rules as R
+from cardrisk.sources.store import exists
 from cardrisk.sources.tables import LEDGER_SCHEMA
 from cardrisk.streaming.common import file_stream, run_once, write_epoch
 
@@ -99,10 +100,9 @@ def start(
 
 def current(spark: SparkSession, out: str) -> DataFrame:
     """The alert table: per bucket, the alerts of the latest epoch that recomputed it."""
-    try:
-        rec = spark.read.parquet(os.path.join(out, "recomputed"))
-    except Exception:
+    if not exists(spark, os.path.join(out, "recomputed")):
         return spark.createDataFrame([], "transaction_id bigint, alert_source string, alert_type string, risk_score double, alert_status string")
+    rec = spark.read.parquet(os.path.join(out, "recomputed"))
     latest = rec.groupBy("bucket").agg(F.max("epoch").alias("epoch"))
     alerts = spark.read.parquet(os.path.join(out, "alerts"))
     return alerts.join(latest, ["bucket", "epoch"]).select(S.TXN_ID, "alert_source", "alert_type", "risk_score", "alert_status")
