@@ -5,15 +5,15 @@ word in proportion to its count in the training texts.  Classes come from how
 words end, so their number is fixed while every word keeps its own probability.
 
 Every pass of Baum-Welch covers all training texts, until their likelihood
-settles: each task works through its texts in segments of 32 words, and Spark
-adds up what the tasks found.  A
-text is scored from its first word to its last by the forward recursion, scaled
-at each step.
+settles, and Spark adds up what the tasks found.  To work on many places at once,
+a task cuts long texts into segments.  Each is read together with the words
+around it, so that the states carry over, and every word and every step from one
+word to the next counts once.  A text is scored from its first word to its last
+by the forward recursion, scaled at each step.
 
 Word counts cover any vocabulary.  Texts are kept in pieces of a bounded size.
-Each piece sends its distinct words, with their counts, to where a share of the
-hashes meets, and gets the totals back.  So a word that every text has is sent
-once for each piece, not for each text.
+Each piece has one row for each of its distinct words; Spark sums these rows by
+word and joins the totals back to them.
 """
 
 from __future__ import annotations
@@ -31,12 +31,16 @@ from cardrisk.llm.tokens import WHITE_SPACE, Words, is_word_byte, mix, slices, w
 
 CLASSES = 1024
 STATES = 8
-SEGMENT = 32
+#: Words of a segment in training, and words read on either side of it.
+SEGMENT = 120
+AROUND = 8
+#: Segments worked on at once.
+SEGMENTS = 2048
 #: Training ends when a pass raises the log likelihood of a token by less.
 SETTLED = 0.002
 ADD = 0.1
-#: Text of one piece, and text that one group of hashes stands for.
-GROUP_BYTES = 8 << 20
+#: Text of one piece.
+PIECE_BYTES = 8 << 20
 
 _WORD = is_word_byte(WHITE_SPACE)
 _END = np.uint64(0x5EED_0F_E4D)
@@ -80,34 +84,39 @@ class Chain:
         start, inside, move, emit, fit = np.split(total, np.cumsum([STATES, STATES, STATES * STATES, STATES * CLASSES]))
         sizes = np.diff(first)
         cuts = -(-sizes // SEGMENT)
-        begin = np.repeat(first[:-1], cuts) + SEGMENT * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
-        length = np.minimum(SEGMENT, np.repeat(first[1:], cuts) - begin)
-        opens = np.isin(begin, first[:-1])
+        text_start, text_end = np.repeat(first[:-1], cuts), np.repeat(first[1:], cuts)
+        core = text_start + SEGMENT * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+        begin = np.maximum(core - AROUND, text_start)
+        length = np.minimum(core + SEGMENT + AROUND, text_end) - begin
         order = np.argsort(-length, kind="stable")
-        for at in range(0, len(order), 8192):
-            mine = order[at : at + 8192]
-            b, n, o = begin[mine], length[mine], opens[mine]
+        for at in range(0, len(order), SEGMENTS):
+            mine = order[at : at + SEGMENTS]
+            b, n, opens = begin[mine], length[mine], begin[mine] == text_start[mine]
+            low = core[mine] - b
+            high = low + np.minimum(SEGMENT, text_end[mine] - core[mine])
             alive = [int((n > t).sum()) for t in range(n[0])]
-            ahead, scale, seen = [], [], []
+            ahead, scale, seen, own = [], [], [], []
             for t, k in enumerate(alive):
                 seen.append(self.emit.T[kind[b[:k] + t]])
-                a = (np.where(o[:, None], self.start, self.inside) if t == 0 else ahead[-1][:k] @ self.move) * seen[-1]
+                own.append((low[:k] <= t) & (t < high[:k]))
+                a = (np.where(opens[:, None], self.start, self.inside) if t == 0 else ahead[-1][:k] @ self.move) * seen[-1]
                 scale.append(a.sum(axis=1, keepdims=True))
                 ahead.append(a / scale[-1])
-            fit += sum(np.log(x).sum() for x in scale)
+            fit += sum(np.log(x[o]).sum() for x, o in zip(scale, own))
             back = np.ones((alive[-1], STATES))
             states, kinds = [], []
             for t in range(len(alive) - 1, -1, -1):
                 k = alive[t]
                 if len(back) < k:
                     back = np.concatenate([back, np.ones((k - len(back), STATES))])
-                states.append(ahead[t] * back)
-                kinds.append(kind[b[:k] + t])
+                belief = ahead[t] * back
+                states.append(belief[own[t]])
+                kinds.append(kind[b[:k] + t][own[t]])
                 if t:
                     pull = seen[t] * back / scale[t]
-                    move += (ahead[t - 1][:k].T @ pull * self.move).ravel()
+                    move += ((ahead[t - 1][:k] * own[t][:, None]).T @ pull * self.move).ravel()
                     back = pull @ self.move.T
-            start += states[-1][o].sum(axis=0)
+            start += belief[opens & own[0]].sum(axis=0)
             belief, kinds = np.concatenate(states), np.concatenate(kinds)
             inside += belief.sum(axis=0)
             emit += np.concatenate([np.bincount(kinds, belief[:, s], CLASSES) for s in range(STATES)])
@@ -136,53 +145,22 @@ def _bytes(x: np.ndarray) -> bytes:
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the pieces of the input."""
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(slices(batches, size=GROUP_BYTES), first):
+    for number, batch in enumerate(slices(batches, size=PIECE_BYTES), first):
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(batch), number))], names=[*batch.schema.names, "piece"])
 
 
-def _deal(groups: int):
-    """For each piece and group of hashes: its distinct hashes, their classes and training counts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in slices(batches, size=GROUP_BYTES):
-            piece = whole.column("piece").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
-            for start, end in zip(edges, edges[1:]):
-                batch = whole.slice(start, end - start)
-                have, kind, first = tokens(words(batch.column("text"), _WORD))
-                unique, head, at = np.unique(have, return_index=True, return_inverse=True)
-                count = np.bincount(at, np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(first)))
-                group = ((unique >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-                cut = np.searchsorted(group, np.arange(groups + 1))
-                rows = [g for g in range(groups) if cut[g] < cut[g + 1]]
-                part = lambda x: pa.array([_bytes(x[cut[g] : cut[g + 1]]) for g in rows], pa.binary())
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "part": pa.array(rows, pa.int64()),
-                        "piece": pa.array([int(piece[start])] * len(rows), pa.int64()),
-                        "hashes": part(unique),
-                        "kinds": part(kind[head].astype(np.int16)),
-                        "counts": part(count.astype(np.int64)),
-                    }
-                )
-
-    return run
-
-
-def _join(rows: pa.Table, column: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
-
-
-def _count(rows: pa.Table) -> pa.Table:
-    """The total counts of a group's words for each piece that has them, and totals for each class."""
-    have, kind, count = _join(rows, "hashes", np.uint64), _join(rows, "kinds", np.int16), _join(rows, "counts", np.int64)
-    _, where, at = np.unique(have, return_index=True, return_inverse=True)
-    total = np.bincount(at, count)
-    classes = np.stack([np.bincount(kind[where], x, CLASSES) for x in (total, total > 0)])
-    each = total[at].astype(np.int64)
-    cut = np.cumsum([0, *(len(x) // 8 for x in rows["hashes"].to_pylist())])
-    totals = pa.array([_bytes(each[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
-    return pa.table({"piece": rows["piece"], "hashes": rows["hashes"], "totals": totals, "classes": pa.array([classes.ravel()] + [None] * (len(rows) - 1), pa.list_(pa.float64()))})
+def _piece_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each piece, by hash: class, and count in the texts to learn from."""
+    for whole in slices(batches, size=PIECE_BYTES):
+        piece = whole.column("piece").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+        for start, end in zip(edges, edges[1:]):
+            batch = whole.slice(start, end - start)
+            have, kind, first = tokens(words(batch.column("text"), _WORD))
+            unique, head, at = np.unique(have, return_index=True, return_inverse=True)
+            count = np.bincount(at, np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(first)))
+            columns = [np.full(len(unique), piece[start]), unique.view(np.int64), kind[head].astype(np.int16), count.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["piece", "word", "kind", "count"])
 
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,19 +216,18 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     docs = scratch.save(docs.mapInArrow(_pieces, f"doc_id {kind}, text string, learn boolean, piece long"), "pieces")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(size // GROUP_BYTES) + 64
-    dealt = docs.select("text", "learn", "piece").mapInArrow(_deal(groups), "part long, piece long, hashes binary, kinds binary, counts binary")
-    counted = dealt.groupBy("part").applyInArrow(_count, "piece long, hashes binary, totals binary, classes array<double>")
-    counted = scratch.save(counted, "counted")
-    classes = _sum_places(counted.where("classes is not null"), "classes")
-    counts, distinct = classes.reshape(2, CLASSES) if len(classes) else np.zeros((2, CLASSES))
+    found = scratch.save(docs.select("text", "learn", "piece").mapInArrow(_piece_words, "piece long, word long, kind short, count long"), "piece_words")
+    totals = scratch.save(found.groupBy("word").agg(F.min("kind").alias("kind"), F.sum("count").alias("total")), "totals")
+    counted = found.select("piece", "word").join(totals.select("word", "total"), "word")
+    counts, distinct = np.zeros((2, CLASSES))
+    for r in totals.groupBy("kind").agg(F.sum("total").alias("total"), F.count_if(F.col("total") > 0).alias("words")).collect():  # one row for each class
+        counts[r["kind"]], distinct[r["kind"]] = r["total"], r["words"]
     n, whole = counts.sum(), counts.sum() + ADD * (distinct.sum() + 1)
     mass = np.log10(counts + ADD * (distinct + 1))
     chain = scratch.spark.sparkContext.broadcast(train(docs.where("learn").select("text"), scratch, counts))
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        have, total = _join(totals, "hashes", np.uint64), _join(totals, "totals", np.int64)
+        have, total = totals["word"].to_numpy().view(np.uint64), totals["total"].to_numpy()
         order = np.argsort(have)
         hashes, kinds, first = tokens(words(pa.array(texts["text"].to_pylist(), pa.string()), _WORD))
         times = total[order][np.searchsorted(have[order], hashes)]
@@ -259,6 +236,6 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
         columns = {"doc_id": texts["doc_id"], "n_tokens": size, "n_known": sums((times > 0).astype(np.int64))}
         return pa.table(columns | {"base_score": logs - size * np.log10(whole), "score": logs + chain.value.log10(kinds, first) - sums(mass[kinds])})
 
-    scored = docs.select("doc_id", "text", "piece").groupBy("piece").cogroup(counted.drop("classes").groupBy("piece"))
+    scored = docs.select("doc_id", "text", "piece").groupBy("piece").cogroup(counted.groupBy("piece"))
     scored = scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import os
 import random
 import re
@@ -224,9 +226,39 @@ def test_text_scores_count_words(docs, texts, scratch):
 def test_a_word_of_all_texts_is_sent_once_for_each_piece():
     n = 2000
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": ["same"] * n, "learn": [True] * n, "piece": [7] * n})
-    sent = list(hidden_markov._deal(4)(iter([batch])))
-    assert sum(b.nbytes for b in sent) < 1000
-    assert sum(np.frombuffer(x, np.int64).sum() for b in sent for x in b.column("counts").to_pylist()) == 2 * n
+    sent = pa.Table.from_batches(hidden_markov._piece_words(iter([batch])))
+    assert sent["count"].to_pylist() == [n, n]
+
+
+@pytest.mark.parametrize("segment", [5, 1000])
+def test_training_counts_every_step_of_a_text_once(monkeypatch, segment):
+    rng = np.random.default_rng(3)
+    sizes = np.array([1, 40, 7, 0, 200, 5, 6])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    kind = rng.integers(0, hidden_markov.CLASSES, first[-1])
+    chain, n = hidden_markov.Chain.random(), hidden_markov.STATES
+    monkeypatch.setattr(hidden_markov, "SEGMENT", segment)
+    monkeypatch.setattr(hidden_markov, "AROUND", 60)
+    start, inside, move, emit, fit = np.split(chain.expect(kind, first), np.cumsum([n, n, n * n, n * hidden_markov.CLASSES]))
+    assert start.sum() == pytest.approx((sizes > 0).sum()) and inside.sum() == pytest.approx(first[-1])
+    assert move.sum() == pytest.approx(np.maximum(sizes - 1, 0).sum())
+    assert emit.reshape(n, -1).sum(axis=0) == pytest.approx(np.bincount(kind, minlength=hidden_markov.CLASSES))
+    assert fit[0] == pytest.approx(chain.log10(kind, first).sum() * np.log(10), rel=1e-4)
+
+
+def test_base_scores_match_word_counts(spark, docs, texts, scratch):
+    learn = [i % 3 > 0 for i in range(len(texts))]
+    split = [[*(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORDS.findall(t or "")), None] for t in texts]
+    counts = collections.Counter(w for ws, use in zip(split, learn) if use for w in ws)
+    total = sum(counts.values())
+    for r in hidden_markov.score_texts(docs, scratch, learn=F.col("doc_id") % 3 > 0).collect():
+        want = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in split[r.doc_id])
+        assert r.base_score == pytest.approx(want) and r.n_known == sum(w in counts for w in split[r.doc_id])
+        assert r.train_tokens == total
+
+
+def test_text_scores_of_an_empty_table(docs, scratch):
+    assert hidden_markov.score_texts(docs.limit(0), scratch).collect() == []
 
 
 def test_text_scores_do_not_depend_on_row_order(spark):
