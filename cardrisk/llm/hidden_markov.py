@@ -12,8 +12,9 @@ word to the next counts once.  A text is scored from its first word to its last
 by the forward recursion, scaled at each step.
 
 Word counts cover any vocabulary.  Texts are kept in pieces of a bounded size.
-Each piece has one row for each of its distinct words; Spark sums these rows by
-word and joins the totals back to them.
+Each piece has one row for each of its distinct words, and Spark sums these rows by
+word.  Totals go back for words that several pieces have; a piece knows the
+others itself.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cardrisk.llm.scratch import Scratch
 from cardrisk.llm.tokens import WHITE_SPACE, Words, is_word_byte, mix, slices, words
@@ -89,37 +90,40 @@ class Chain:
         begin = np.maximum(core - AROUND, text_start)
         length = np.minimum(core + SEGMENT + AROUND, text_end) - begin
         order = np.argsort(-length, kind="stable")
+        emission, every = np.ascontiguousarray(self.emit.T), slice(None)
         for at in range(0, len(order), SEGMENTS):
             mine = order[at : at + SEGMENTS]
             b, n, opens = begin[mine], length[mine], begin[mine] == text_start[mine]
             low = core[mine] - b
             high = low + np.minimum(SEGMENT, text_end[mine] - core[mine])
             alive = [int((n > t).sum()) for t in range(n[0])]
-            ahead, scale, seen, own = [], [], [], []
+            ahead, scale, seen, own, kinds = [], [], [], [], []
             for t, k in enumerate(alive):
-                seen.append(self.emit.T[kind[b[:k] + t]])
-                own.append((low[:k] <= t) & (t < high[:k]))
+                kinds.append(kind[b[:k] + t])
+                seen.append(emission[kinds[-1]])
+                # Between these places every segment reads words of its own.
+                own.append(every if AROUND <= t < SEGMENT else (low[:k] <= t) & (t < high[:k]))
                 a = (np.where(opens[:, None], self.start, self.inside) if t == 0 else ahead[-1][:k] @ self.move) * seen[-1]
                 scale.append(a.sum(axis=1, keepdims=True))
                 ahead.append(a / scale[-1])
             fit += sum(np.log(x[o]).sum() for x, o in zip(scale, own))
             back = np.ones((alive[-1], STATES))
-            states, kinds = [], []
+            states = []
             for t in range(len(alive) - 1, -1, -1):
                 k = alive[t]
                 if len(back) < k:
                     back = np.concatenate([back, np.ones((k - len(back), STATES))])
                 belief = ahead[t] * back
                 states.append(belief[own[t]])
-                kinds.append(kind[b[:k] + t][own[t]])
+                kinds[t] = kinds[t][own[t]]
                 if t:
                     pull = seen[t] * back / scale[t]
-                    move += ((ahead[t - 1][:k] * own[t][:, None]).T @ pull * self.move).ravel()
+                    move += (ahead[t - 1][:k][own[t]].T @ pull[own[t]] * self.move).ravel()
                     back = pull @ self.move.T
-            start += belief[opens & own[0]].sum(axis=0)
-            belief, kinds = np.concatenate(states), np.concatenate(kinds)
-            inside += belief.sum(axis=0)
-            emit += np.concatenate([np.bincount(kinds, belief[:, s], CLASSES) for s in range(STATES)])
+            start += belief[opens & (low == 0)].sum(axis=0)
+            belief, kinds = np.ascontiguousarray(np.concatenate(states[::-1]).T), np.concatenate(kinds)
+            inside += belief.sum(axis=1)
+            emit += np.concatenate([np.bincount(kinds, x, CLASSES) for x in belief])
         return total
 
     def log10(self, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -201,6 +205,7 @@ def train(learn: DataFrame, scratch: Scratch, counts: np.ndarray) -> Chain:
         if fit - before < SETTLED * counts.sum():
             break
         before = fit
+    scratch.drop("classes")
     return chain
 
 
@@ -216,26 +221,30 @@ def score_texts(docs: DataFrame, scratch: Scratch, learn=None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     docs = scratch.save(docs.mapInArrow(_pieces, f"doc_id {kind}, text string, learn boolean, piece long"), "pieces")
-    found = scratch.save(docs.select("text", "learn", "piece").mapInArrow(_piece_words, "piece long, word long, kind short, count long"), "piece_words")
-    totals = scratch.save(found.groupBy("word").agg(F.min("kind").alias("kind"), F.sum("count").alias("total")), "totals")
-    counted = found.select("piece", "word").join(totals.select("word", "total"), "word")
+    found = docs.select("text", "learn", "piece").mapInArrow(_piece_words, "piece long, word long, kind short, count long")
+    word = Window.partitionBy("word").orderBy("piece")
+    all_pieces = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = found.select("piece", "word", "kind", F.sum("count").over(all_pieces).alias("total"), F.count("*").over(all_pieces).alias("pieces"), F.row_number().over(word).alias("row"))
+    found = scratch.save(found.select("piece", F.when(F.col("pieces") > 1, F.col("word")).alias("word"), "kind", "total", (F.col("row") == 1).alias("first")), "words")
     counts, distinct = np.zeros((2, CLASSES))
-    for r in totals.groupBy("kind").agg(F.sum("total").alias("total"), F.count_if(F.col("total") > 0).alias("words")).collect():  # one row for each class
+    for r in found.where("first").groupBy("kind").agg(F.sum("total").alias("total"), F.count_if(F.col("total") > 0).alias("words")).collect():  # one row for each class
         counts[r["kind"]], distinct[r["kind"]] = r["total"], r["words"]
+    shared = found.where("word is not null").select("piece", "word", "total")
     n, whole = counts.sum(), counts.sum() + ADD * (distinct.sum() + 1)
     mass = np.log10(counts + ADD * (distinct + 1))
     chain = scratch.spark.sparkContext.broadcast(train(docs.where("learn").select("text"), scratch, counts))
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        have, total = totals["word"].to_numpy().view(np.uint64), totals["total"].to_numpy()
-        order = np.argsort(have)
         hashes, kinds, first = tokens(words(pa.array(texts["text"].to_pylist(), pa.string()), _WORD))
-        times = total[order][np.searchsorted(have[order], hashes)]
+        known, at = np.unique(hashes, return_inverse=True)
+        total = np.bincount(at, np.repeat(texts["learn"].to_numpy(), np.diff(first)))
+        total[np.searchsorted(known, totals["word"].to_numpy().view(np.uint64))] = totals["total"].to_numpy()
+        times = total[at]
         sums = lambda x: np.add.reduceat(x, first[:-1])
         size, logs = np.diff(first), sums(np.log10(times + ADD))
         columns = {"doc_id": texts["doc_id"], "n_tokens": size, "n_known": sums((times > 0).astype(np.int64))}
         return pa.table(columns | {"base_score": logs - size * np.log10(whole), "score": logs + chain.value.log10(kinds, first) - sums(mass[kinds])})
 
-    scored = docs.select("doc_id", "text", "piece").groupBy("piece").cogroup(counted.groupBy("piece"))
+    scored = docs.groupBy("piece").cogroup(shared.groupBy("piece"))
     scored = scored.applyInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
