@@ -420,6 +420,9 @@ def fraud_proximity(ledger: DataFrame, k: int = 20, window_sec: float = 60.0) ->
     cut = near.orderBy("dist", "t").limit(k).agg(F.max("dist").alias("_cut"))
     cand = near.crossJoin(F.broadcast(cut)).where(F.col("dist") <= F.col("_cut")).drop("_cut")
     rows = ledger.where(F.col(S.LABEL) == 0).select(S.TXN_ID, S.TXN_TIME, S.AMOUNT)
+    # No more than k rows of one time can be returned; Spark drops the others before the shuffle.
+    in_time = F.row_number().over(Window.partitionBy(S.TXN_TIME).orderBy(S.TXN_ID))
+    rows = rows.withColumn("_in_time", in_time).where(F.col("_in_time") <= k).drop("_in_time")
     joined = rows.join(cand, rows[S.TXN_TIME] == cand["t"])
     top = joined.orderBy("dist", S.TXN_ID).limit(k)
     return top.select(
