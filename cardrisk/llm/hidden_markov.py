@@ -90,7 +90,9 @@ class Chain:
         begin = np.maximum(core - AROUND, text_start)
         length = np.minimum(core + SEGMENT + AROUND, text_end) - begin
         order = np.argsort(-length, kind="stable")
-        emission, every = np.ascontiguousarray(self.emit.T), slice(None)
+        # States come first, so that each operation runs along many segments.
+        every = slice(None)
+        moves = np.zeros((STATES, STATES))
         for at in range(0, len(order), SEGMENTS):
             mine = order[at : at + SEGMENTS]
             b, n, opens = begin[mine], length[mine], begin[mine] == text_start[mine]
@@ -100,30 +102,34 @@ class Chain:
             ahead, scale, seen, own, kinds = [], [], [], [], []
             for t, k in enumerate(alive):
                 kinds.append(kind[b[:k] + t])
-                seen.append(emission[kinds[-1]])
+                seen.append(np.take(self.emit, kinds[-1], axis=1))
                 # Between these places every segment reads words of its own.
                 own.append(every if AROUND <= t < SEGMENT else (low[:k] <= t) & (t < high[:k]))
-                a = (np.where(opens[:, None], self.start, self.inside) if t == 0 else ahead[-1][:k] @ self.move) * seen[-1]
-                scale.append(a.sum(axis=1, keepdims=True))
-                ahead.append(a / scale[-1])
+                a = (np.where(opens, self.start[:, None], self.inside[:, None]) if t == 0 else self.move.T @ ahead[-1][:, :k]) * seen[-1]
+                scale.append(a.sum(axis=0))
+                a /= scale[-1]
+                ahead.append(a)
             fit += sum(np.log(x[o]).sum() for x, o in zip(scale, own))
-            back = np.ones((alive[-1], STATES))
+            back = np.ones((STATES, alive[-1]))
             states = []
             for t in range(len(alive) - 1, -1, -1):
                 k = alive[t]
-                if len(back) < k:
-                    back = np.concatenate([back, np.ones((k - len(back), STATES))])
+                if back.shape[1] < k:
+                    back = np.concatenate([back, np.ones((STATES, k - back.shape[1]))], axis=1)
                 belief = ahead[t] * back
-                states.append(belief[own[t]])
+                states.append(belief[:, own[t]])
                 kinds[t] = kinds[t][own[t]]
                 if t:
-                    pull = seen[t] * back / scale[t]
-                    move += (ahead[t - 1][:k][own[t]].T @ pull[own[t]] * self.move).ravel()
-                    back = pull @ self.move.T
-            start += belief[opens & (low == 0)].sum(axis=0)
-            belief, kinds = np.ascontiguousarray(np.concatenate(states[::-1]).T), np.concatenate(kinds)
+                    pull = seen[t]
+                    pull *= back
+                    pull /= scale[t]
+                    moves += ahead[t - 1][:, :k][:, own[t]] @ pull[:, own[t]].T
+                    back = self.move @ pull
+            start += belief[:, opens & (low == 0)].sum(axis=1)
+            belief, kinds = np.concatenate(states[::-1], axis=1), np.concatenate(kinds)
             inside += belief.sum(axis=1)
             emit += np.concatenate([np.bincount(kinds, x, CLASSES) for x in belief])
+        move += (moves * self.move).ravel()
         return total
 
     def log10(self, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
