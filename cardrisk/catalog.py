@@ -613,6 +613,19 @@ def rule_calibration_job(spark, folder):
     return rule_calibration.run(spark, _ledger(spark, folder), T.rule_catalog(spark, folder), work_folder(spark, "rule_calibration_job"))
 
 
+def score_calibration_job(spark, folder):
+    """Calibrates the stored test scores and saves one curve for each model."""
+    from cardrisk.plans import score_calibration
+
+    return score_calibration.run(spark, T.predictions(spark, folder), _ledger(spark, folder), work_folder(spark, "score_calibration_job"))
+
+
+def model_tuning_job(spark, folder):
+    from cardrisk.plans import tuning
+
+    return tuning.run(spark, _ledger(spark, folder), work_folder(spark, "model_tuning_job"))
+
+
 def forward_backtest_job(spark, folder):
     from cardrisk.plans import backtest
 

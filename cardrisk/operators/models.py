@@ -114,8 +114,8 @@ def assemble(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(S.MODEL_FEATURES), outputCol="features").transform(df)
 
 
-def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER) -> LogisticRegression:
-    """Class-weighted logistic regression with an L2 penalty of inverse strength C = 1.
+def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER, c: float = 1.0) -> LogisticRegression:
+    """Class-weighted logistic regression with an L2 penalty of inverse strength C.
 
     With balanced weights the weights sum to the training size n, so the
     per-row penalty 1 / (C x n) is Spark's regParam.  Features are already
@@ -126,7 +126,7 @@ def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER) -> Logis
         labelCol=S.LABEL,
         weightCol="weight",
         maxIter=max_iter,
-        regParam=1.0 / max(1, train_rows),
+        regParam=1.0 / (c * max(1, train_rows)),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -134,8 +134,8 @@ def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER) -> Logis
     )
 
 
-def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED) -> RandomForestClassifier:
-    """Class-weighted random forest: Gini, sqrt(features) per split, grown to Spark's deepest trees."""
+def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows: int = 1) -> RandomForestClassifier:
+    """Class-weighted random forest: Gini, sqrt(features) per split, grown to Spark's deepest trees or ``leaf_rows`` in a leaf."""
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=S.LABEL,
@@ -145,7 +145,7 @@ def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED) -> RandomFo
         featureSubsetStrategy="sqrt",
         maxDepth=30,
         maxBins=64,
-        minInstancesPerNode=1,
+        minInstancesPerNode=leaf_rows,
         bootstrap=True,
         seed=seed,
     )
@@ -173,11 +173,12 @@ def training_set(split_rows: DataFrame) -> TrainingSet:
     return TrainingSet(scaled, train, train.count(), scaler)
 
 
-def fit_model(data: TrainingSet, estimator: str):
+def fit_model(data: TrainingSet, estimator: str, setting: float = 1):
+    """``setting`` is C of the regression, or the fewest training rows in a leaf of the forest."""
     if estimator == S.LOGISTIC:
-        return logistic_regression(data.rows).fit(data.train)
+        return logistic_regression(data.rows, c=setting).fit(data.train)
     if estimator == S.FOREST:
-        return random_forest().fit(data.train)
+        return random_forest(leaf_rows=int(setting)).fit(data.train)
     raise ValueError(f"unknown estimator {estimator!r}")
 
 
