@@ -23,6 +23,7 @@ from cardrisk.operators import analytics as A
 from cardrisk.operators import anomaly as AN
 from cardrisk.operators import drift as D
 from cardrisk.operators import evaluation as E
+from cardrisk.operators import lookalikes as L
 from cardrisk.operators import models as M
 from cardrisk.operators import prepare as P
 from cardrisk.operators import quality as DQ
@@ -475,6 +476,10 @@ def detector_overlap(spark, folder):
     return AN.detector_overlap(flags)
 
 
+def fraud_lookalikes(spark, folder):
+    return L.fraud_lookalikes(_ledger(spark, folder))
+
+
 def detector_scorecard(spark, folder):
     return SC.detector_scorecard(_ledger(spark, folder), T.rule_catalog(spark, folder), T.anomaly_scores(spark, folder), T.predictions(spark, folder))
 
