@@ -135,7 +135,11 @@ def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER, c: float
 
 
 def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows: int = 1) -> RandomForestClassifier:
-    """Class-weighted random forest: Gini, sqrt(features) per split, grown to Spark's deepest trees or ``leaf_rows`` in a leaf."""
+    """Class-weighted random forest: Gini, sqrt(features) per split, grown to Spark's deepest trees or ``leaf_rows`` in a leaf.
+
+    The node that each row has reached is kept between passes, so that no pass
+    sends every row down all trees from the root again.
+    """
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=S.LABEL,
@@ -147,6 +151,7 @@ def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows:
         maxBins=64,
         minInstancesPerNode=leaf_rows,
         bootstrap=True,
+        cacheNodeIds=True,
         seed=seed,
     )
 

@@ -87,3 +87,7 @@ def test_forest_probability_is_vote_share(spark, sf001):
     diff = votes.join(scored, S.TXN_ID).agg(F.max(F.abs(F.col("votes") - F.col("fraud_probability")))).collect()[0][0]
     assert diff < 1e-12
     data.release()
+
+
+def test_forest_keeps_the_node_of_each_row_between_passes(spark):
+    assert M.random_forest().getCacheNodeIds()
