@@ -87,6 +87,18 @@ def test_near_vectors_match_all_pairs(spark, scratch):
     assert got[90].component_id == got[5].component_id and got[121].kept
 
 
+def test_a_vector_travels_once_to_a_region_of_lists(spark, scratch):
+    x = np.random.default_rng(4).normal(size=(3000, 24)).astype(np.float32)
+    x[2000:] = x[:1000] + x[2000:] * 0.1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vector_links.near_vectors(rows, scratch).collect()}
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    assert [got[i] for i in range(3000)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    index = spark.read.parquet(f"{scratch.root}/index_24")
+    most, lists = index.select(F.max(F.size("asks")), F.avg(F.size("lists"))).first()
+    assert most <= 3 < lists
+
+
 def test_one_of_two_wide_partners_probes_the_other_list():
     lists = np.zeros((2, 1024))
     lists[:, 0] = 0.5, -0.5
