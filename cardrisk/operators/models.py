@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -23,6 +23,7 @@ from cardrisk import settings as S
 from cardrisk.functions import columns as C
 from cardrisk.functions import ordering
 from cardrisk.operators.anomaly import model_features
+from cardrisk.operators.forest import RandomForest
 
 
 def split_sizes(n: int, train: float = S.SPLIT_TRAIN) -> tuple[int, int, int]:
@@ -134,13 +135,13 @@ def logistic_regression(train_rows: int, max_iter: int = S.LR_MAX_ITER, c: float
     )
 
 
-def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows: int = 1) -> RandomForestClassifier:
-    """Class-weighted random forest: Gini, sqrt(features) per split, grown to Spark's deepest trees or ``leaf_rows`` in a leaf.
+def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows: int = 1) -> RandomForest:
+    """Class-weighted random forest: Gini, sqrt(features) per split, grown to pure leaves or ``leaf_rows`` in a leaf.
 
-    The node that each row has reached is kept between passes, so that no pass
-    sends every row down all trees from the root again.
+    ``maxDepth`` is the highest value that Spark takes; it doesn't limit these
+    trees.  Rows stay with the node that they have reached once it is small.
     """
-    return RandomForestClassifier(
+    return RandomForest(
         featuresCol="features",
         labelCol=S.LABEL,
         weightCol="weight",

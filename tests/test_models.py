@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cardrisk import catalog
 from cardrisk import settings as S
+from cardrisk.operators import forest
 from cardrisk.operators import models as M
 
 
@@ -91,3 +94,22 @@ def test_forest_probability_is_vote_share(spark, sf001):
 
 def test_forest_keeps_the_node_of_each_row_between_passes(spark):
     assert M.random_forest().getCacheNodeIds()
+
+
+@pytest.mark.parametrize("local_rows", [100, 1_000_000])
+def test_trees_grow_until_leaves_are_pure(spark, monkeypatch, local_rows):
+    """Classes that alternate along a line need a level for nearly every value, in large and in small nodes."""
+    monkeypatch.setattr(forest, "LOCAL_ROWS", local_rows)
+    rows = spark.range(3_000).select((F.col("id") % 60).cast("double").alias("x"), (F.col("id") % 2).cast("int").alias(S.LABEL), F.lit(1.0).alias("weight"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).repartition(4, "x")
+    scored = M.random_forest(trees=3).fit(rows).transform(rows)
+    assert scored.where(vector_to_array("probability")[1] != F.col(S.LABEL)).count() == 0
+
+
+def test_leaves_keep_the_fewest_rows(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LOCAL_ROWS", 500)
+    rows = spark.range(2_000).select(F.rand(1).alias("x"), F.rand(2).alias("y"), (F.rand(3) < 0.3).cast("int").alias(S.LABEL), F.lit(1.0).alias("weight"))
+    rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    model = M.random_forest(trees=4, leaf_rows=40).fit(rows)
+    leaves = [tree.numNodes // 2 + 1 for tree in model.trees]
+    assert all(8 <= n <= 2_200 / 40 for n in leaves)
