@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.llm import byte_bpe, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
+from cardrisk.llm import byte_bpe, components, decontaminate, hidden_markov, language_codes, line_dedup, main_text, minhash_forest, quality_trees, toxicity, vector_links
 from cardrisk.llm.scratch import Scratch
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -323,3 +323,21 @@ def test_rare_templates_of_a_host_keep_their_place(spark, scratch):
     got = {r.page_id: r.text for r in main_text.extract_pages(table, scratch).collect()}
     assert got == {i: ("Story of the day. " * 9).strip() for i in range(80)} | {80: ""}
     assert main_text.extract_pages(table.limit(0), Scratch(spark, "test")).count() == 0
+
+
+def test_components_of_a_dense_group_need_few_links(spark, scratch, monkeypatch):
+    """Of all pairs among 60 ids, only as many as connect them are joined in each round."""
+    edges, save = [], scratch.save
+
+    def counted(df, name):
+        saved = save(df, name)
+        if name.endswith("_edges"):
+            edges.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(scratch, "save", counted)
+    ids = spark.range(5, 65)
+    pairs = ids.toDF("a").crossJoin(ids.toDF("b")).where("a < b").union(spark.createDataFrame([(70, 71)], "a long, b long")).coalesce(1)
+    got = {r.node: r.component for r in components.connected_components(pairs, scratch, "dense").collect()}
+    assert got == {i: 5 for i in range(5, 65)} | {70: 70, 71: 70}
+    assert edges == [2 * 60]
