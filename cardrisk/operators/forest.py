@@ -6,8 +6,8 @@ counts are sent; one pass splits every such node of every tree.  As soon as a
 node is small, its rows meet in one task, which grows all that lies below.  A
 row is thus sent once for each tree, however deep the trees are.
 
-The result is an ordinary ``RandomForestClassificationModel``: the nodes are
-written in the layout in which Spark saves such models, and loaded.
+The nodes are written in the layout in which Spark saves such models, so the
+result can be loaded as an ordinary ``RandomForestClassificationModel``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.scratch import Scratch
+from cardrisk.operators.saved_forest import SavedForest
 
 #: Rows up to which a node is grown in one task, and nodes of a tree that may have more.
 LOCAL_ROWS, OPEN_NODES = 500_000, 200
@@ -285,6 +286,10 @@ class RandomForest(RandomForestClassifier):
     """
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        return self._copyValues(self.grow(dataset).load())
+
+    def grow(self, dataset: DataFrame) -> SavedForest:
+        """The fitted forest as a folder of the run, which needn't fit into the driver as a model does."""
         scratch = Scratch(dataset.sparkSession, "random_forest")
         rows = dataset.select(vector_to_array(self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("int").alias("label"), F.col(self.getWeightCol()).alias("weight"))
         rows = scratch.save(rows, "rows")
@@ -303,10 +308,10 @@ class RandomForest(RandomForestClassifier):
                 top.divide(how, of, local_rows)
         sent = blocks.mapInArrow(_send_small(how, tops), "tree int, root int, rows binary")
         grown = scratch.save(sent.groupBy("tree", "root").applyInArrow(_grow(how), NODES), "grown")
-        model = self._model(scratch, how, _joined(grown, tops, how))
-        for name in ("rows", "blocks", "grown", "stumps", "forest"):
+        forest = self._saved(scratch, how, _joined(grown, tops, how))
+        for name in ("rows", "blocks", "grown", "stumps"):
             scratch.drop(name)
-        return model
+        return forest
 
     def _growth(self, rows: DataFrame) -> Growth:
         classes = {r["label"]: r for r in rows.groupBy("label").agg(F.min("weight").alias("least"), F.max("weight").alias("most")).collect()}
@@ -318,16 +323,16 @@ class RandomForest(RandomForestClassifier):
         weights = tuple(float(classes[k]["most"]) if k in classes else 1.0 for k in (0, 1))
         return Growth(self.getSeed() % 2**63, self.getNumTrees(), int(np.ceil(np.sqrt(features))), self.getMinInstancesPerNode(), weights, [np.unique(e) for e in ends])
 
-    def _model(self, scratch: Scratch, how: Growth, nodes: DataFrame) -> RandomForestClassificationModel:
-        """Save a forest of bare roots, put ``nodes`` in their place and load the whole."""
+    def _saved(self, scratch: Scratch, how: Growth, nodes: DataFrame) -> SavedForest:
+        """Save a forest of bare roots, and the same with ``nodes`` in their place."""
         spark, stumps, forest = scratch.spark, f"{scratch.root}/stumps", f"{scratch.root}/forest"
         none = Vectors.dense([0.0] * len(how.ends))
         bare = spark.createDataFrame([(none, k, 1.0) for k in (0, 1)], [self.getFeaturesCol(), self.getLabelCol(), self.getWeightCol()])
-        self._copyValues(RandomForestClassifier()).setMaxDepth(0).fit(bare).write().save(stumps)
+        self._copyValues(self._copyValues(RandomForestClassifier()).setMaxDepth(0).fit(bare)).write().save(stumps)
         spark.read.text(f"{stumps}/metadata").coalesce(1).write.text(f"{forest}/metadata")
         spark.read.parquet(f"{stumps}/treesMetadata").write.parquet(f"{forest}/treesMetadata")
         nodes.write.parquet(f"{forest}/data")
-        return self._copyValues(RandomForestClassificationModel.load(forest))
+        return SavedForest(spark, forest)
 
 
 def _joined(grown: DataFrame, tops: list[Top], how: Growth) -> DataFrame:

@@ -24,6 +24,7 @@ from cardrisk.functions import columns as C
 from cardrisk.functions import ordering
 from cardrisk.operators.anomaly import model_features
 from cardrisk.operators.forest import RandomForest
+from cardrisk.operators.saved_forest import SavedForest
 
 
 def split_sizes(n: int, train: float = S.SPLIT_TRAIN) -> tuple[int, int, int]:
@@ -184,16 +185,29 @@ def fit_model(data: TrainingSet, estimator: str, setting: float = 1):
     if estimator == S.LOGISTIC:
         return logistic_regression(data.rows, c=setting).fit(data.train)
     if estimator == S.FOREST:
-        return random_forest(leaf_rows=int(setting)).fit(data.train)
+        return random_forest(leaf_rows=int(setting)).grow(data.train)
     raise ValueError(f"unknown estimator {estimator!r}")
 
 
-def score_rows(model, data: TrainingSet) -> DataFrame:
-    """transaction_id, split, label and fraud_probability for every scaled row."""
-    scored = model.transform(assemble(data.scaled))
-    return scored.select(
-        S.TXN_ID, "split", S.LABEL, vector_to_array("probability")[1].cast("double").alias("fraud_probability")
-    )
+def save_model(model, path: str) -> None:
+    """Save a fitted model where Spark's own loader finds it, in place of an earlier one."""
+    if isinstance(model, SavedForest):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def fraud_probability(model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and fraud_probability of each row; rows have the scaled model features."""
+    if isinstance(model, SavedForest):
+        return model.score(rows, S.MODEL_FEATURES, keep, "fraud_probability")
+    return model.transform(assemble(rows)).select(*keep, vector_to_array("probability")[1].cast("double").alias("fraud_probability"))
+
+
+def score_rows(model, data: TrainingSet, split: str | None = None) -> DataFrame:
+    """transaction_id, split, label and fraud_probability for every scaled row, or for those of one split."""
+    rows = data.scaled.where(F.col("split") == split) if split else data.scaled
+    return fraud_probability(model, rows, [S.TXN_ID, "split", S.LABEL])
 
 
 def fit_and_score(split_rows: DataFrame, estimator: str) -> tuple[DataFrame, object, Scaler]:

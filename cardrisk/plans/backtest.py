@@ -62,7 +62,7 @@ def _score_day(features: DataFrame, day: int, out: str):
         data = M.training_set(features.where(F.col(S.DAY_INDEX) <= day).withColumn("split", split))
         try:
             for model in MODELS:
-                scored = M.score_rows(M.fit_model(data, model), data).where("split = 'test'")
+                scored = M.score_rows(M.fit_model(data, model), data, "test")
                 sinks.write_table(scored.select(F.lit(day).alias("test_day"), F.lit(model).alias("model_name"), S.TXN_ID, S.LABEL, "fraud_probability"), out, f"scores_{day}_{model}")
         finally:
             data.release()

@@ -34,7 +34,7 @@ def run(
     def fit(name):
         def go():
             model = M.fit_model(data, name)
-            model.write().overwrite().save(os.path.join(out, "models", name))
+            M.save_model(model, os.path.join(out, "models", name))
             return sinks.write_table(M.score_rows(model, data).withColumn(E.MODEL, F.lit(name)), out, f"scored_{name}")
 
         return go

@@ -71,8 +71,8 @@ def run(spark: SparkSession, ledger: DataFrame, out: str, candidates: dict[str,
                 for model, setting in chosen:
                     fitted = M.fit_model(data, model, setting)
                     if save:
-                        fitted.write().save(os.path.join(out, "models", model))
-                    scored = M.score_rows(fitted, data).where("split = 'test'")
+                        M.save_model(fitted, os.path.join(out, "models", model))
+                    scored = M.score_rows(fitted, data, "test")
                     run_name = F.lit(f"{part}/{model}/{setting}").alias(E.MODEL)
                     sinks.write_table(scored.select(run_name, F.col("fraud_probability").alias("score"), F.col(S.LABEL).alias("label")), out, f"scores_{part}_{model}_{setting}")
             finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cardrisk import catalog
 from cardrisk import settings as S
 from cardrisk.operators import forest
 from cardrisk.operators import models as M
+from cardrisk.operators.saved_forest import SavedForest
 
 
 def test_split_sizes():
@@ -113,3 +115,19 @@ def test_leaves_keep_the_fewest_rows(spark, monkeypatch):
     model = M.random_forest(trees=4, leaf_rows=40).fit(rows)
     leaves = [tree.numNodes // 2 + 1 for tree in model.trees]
     assert all(8 <= n <= 2_200 / 40 for n in leaves)
+
+
+def test_saved_forest_scores_as_the_loaded_model(spark, monkeypatch, tmp_path):
+    """On rows made up for the test, many of them on thresholds and some without a value."""
+    monkeypatch.setattr(forest, "LOCAL_ROWS", 500)
+    names = S.MODEL_FEATURES
+    rows = spark.range(3_000).select("id", *[F.round(F.randn(k), 1).alias(f) for k, f in enumerate(names)], (F.rand(99) < 0.2).cast("int").alias(S.LABEL), F.lit(2.0).alias("weight"))
+    saved = M.random_forest(trees=5).grow(M.assemble(rows))
+    M.save_model(saved, str(tmp_path / "forest"))
+    few = rows.withColumn("v1", F.when(F.col("id") % 50 == 0, float("nan")).otherwise(F.col("v1")))
+    got = {r["id"]: r["fraud_probability"] for r in M.fraud_probability(SavedForest(spark, str(tmp_path / "forest")), few, ["id"]).collect()}
+    model = RandomForestClassificationModel.load(str(tmp_path / "forest"))
+    assert model.getMaxDepth() == 30 and model.getNumTrees == 5
+    vectors = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(few)
+    want = {r["id"]: r["p"] for r in model.transform(vectors).select("id", vector_to_array("probability")[1].alias("p")).collect()}
+    assert len(got) == 3_000 and got == pytest.approx(want, abs=1e-12)
