@@ -13,7 +13,7 @@ result can be loaded as an ordinary ``RandomForestClassificationModel``.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from cardrisk.operators.saved_forest import SavedForest
 
 #: Rows up to which a node is grown in one task, and nodes of a tree that may have more.
 LOCAL_ROWS, OPEN_NODES = 500_000, 200
+#: Rows from which a node is counted by itself, as that is faster than counting many nodes at once.
+MANY_ROWS = 64
 #: Counts that are held at once while small nodes are split.
 COUNTS = 1 << 18
 
@@ -57,8 +59,24 @@ class Growth:
         return _DRAWS[np.random.default_rng([self.seed, tree, block]).integers(0, 1 << 16, rows, dtype=np.uint16)]
 
     def count(self, bins: np.ndarray, label: np.ndarray, times: np.ndarray, node: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Rows by node, tried feature, bin and class; ``features`` has a row for each node."""
+        """Rows by node, tried feature, bin and class; ``features`` has a row for each node, and rows are sorted by node."""
         nodes, tried = features.shape
+        ends = np.searchsorted(node, np.arange(nodes + 1))
+        many = np.diff(ends) >= MANY_ROWS
+        if many.any():
+            counts = np.zeros((nodes, tried, self.bins, 2))
+            for k in np.flatnonzero(many):
+                rows = slice(ends[k], ends[k + 1])
+                weight = times[rows].astype(float)
+                for j, f in enumerate(features[k]):
+                    at = np.left_shift(bins[rows, f], 1, dtype=np.intp)
+                    at += label[rows]
+                    counts[k, j] = np.bincount(at, weight, 2 * self.bins).reshape(self.bins, 2)
+            rest = np.flatnonzero(~many[node])
+            if len(rest):
+                few, place = np.flatnonzero(~many), np.cumsum(~many) - 1
+                counts[few] = self.count(bins[rest], label[rest], times[rest], place[node[rest]], features[few])
+            return counts
         at = bins.ravel()[np.arange(0, bins.size, bins.shape[1])[:, None] + features[node]].astype(np.int64)
         at += ((np.arange(nodes * tried) * self.bins).reshape(nodes, tried))[node]
         at *= 2
@@ -174,6 +192,8 @@ def _count_open(how: Growth, tops: list[Top]):
                 at = np.flatnonzero(times)
                 node = place[tops[t].descend(bins[at])]
                 at, node = at[node >= 0], node[node >= 0]
+                order = np.argsort(node.astype(np.int16), kind="stable")
+                at, node = at[order], node[order]
                 counts = how.count(bins[at], label[at], times[at], node, features).astype(np.int32)
                 sums[t] = sums[t] + counts if t in sums else counts
         for t, counts in sums.items():
@@ -246,7 +266,7 @@ def _grow(how: Growth):
             # Left children come first, so rows stay sorted by node.
             order = np.concatenate([keep[~right], keep[right]])
             node = np.concatenate([new[node[keep[~right]]], new[node[keep[right]]] + below])
-            bins, label, times = bins[order], label[order], times[order]
+            bins, label, times = bins.take(order, axis=0), label[order], times[order]
             first, size = first + size, 2 * below
         feature, cut, gain, left, right, n = (np.concatenate(x) for x in zip(*levels))
         i32 = lambda x: np.asarray(x, np.int32)
@@ -273,9 +293,24 @@ def _split_level(how, bins, label, times, node, which, features, feature, cut, g
         place = np.full(some[-1] + 1 - some[0], -1)
         place[some - some[0]] = np.arange(len(some))
         at = place[node[a:b] - some[0]]
-        rows = a + np.flatnonzero(at >= 0)
+        rows = slice(a, b)
+        if len(some) < len(place):
+            rows = a + np.flatnonzero(at >= 0)
+            at = at[at >= 0]
         tried = features[k : k + step]
-        feature[some], cut[some], gain[some], _ = how.split(how.count(bins[rows], label[rows], times[rows], at[at >= 0], tried), tried)
+        feature[some], cut[some], gain[some], _ = how.split(how.count(bins[rows], label[rows], times[rows], at, tried), tried)
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Training rows as bins, stored until ``drop``."""
+
+    scratch: Scratch
+    how: Growth
+    blocks: DataFrame
+
+    def drop(self) -> None:
+        self.scratch.drop("blocks")
 
 
 class RandomForest(RandomForestClassifier):
@@ -286,15 +321,25 @@ class RandomForest(RandomForestClassifier):
     """
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
-        return self._copyValues(self.grow(dataset).load())
-
-    def grow(self, dataset: DataFrame) -> SavedForest:
-        """The fitted forest as a folder of the run, which needn't fit into the driver as a model does."""
-        scratch = Scratch(dataset.sparkSession, "random_forest")
+        binned = self.bin_rows(dataset)
+        model = self._copyValues(self.grow(binned).load())
+        binned.drop()
+        return model
+
+    def bin_rows(self, dataset: DataFrame) -> BinnedRows:
+        """The training rows as bins, for any number of forests that differ in trees, seed or leaf size."""
+        scratch = Scratch(dataset.sparkSession, "binned_rows")
         rows = dataset.select(vector_to_array(self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("int").alias("label"), F.col(self.getWeightCol()).alias("weight"))
         rows = scratch.save(rows, "rows")
         how = self._growth(rows)
         blocks = scratch.save(rows.select("x", "label").mapInArrow(_blocks(how.ends), "block long, n long, label binary, bins binary"), "blocks")
+        scratch.drop("rows")
+        return BinnedRows(scratch, how, blocks)
+
+    def grow(self, binned: BinnedRows) -> SavedForest:
+        """The fitted forest as a folder of the run, which needn't fit into the driver as a model does."""
+        scratch, blocks = Scratch(binned.scratch.spark, "random_forest"), binned.blocks
+        how = replace(binned.how, seed=self.getSeed() % 2**63, trees=self.getNumTrees(), leaf_rows=self.getMinInstancesPerNode())
         total = blocks.agg(F.sum("n")).first()[0]
         local_rows = max(LOCAL_ROWS, total / OPEN_NODES)
         tops = [Top({0: 0}) if total > local_rows else Top({}, small={0}) for _ in range(how.trees)]
@@ -309,7 +354,7 @@ class RandomForest(RandomForestClassifier):
         sent = blocks.mapInArrow(_send_small(how, tops), "tree int, root int, rows binary")
         grown = scratch.save(sent.groupBy("tree", "root").applyInArrow(_grow(how), NODES), "grown")
         forest = self._saved(scratch, how, _joined(grown, tops, how))
-        for name in ("rows", "blocks", "grown", "stumps"):
+        for name in ("grown", "stumps"):
             scratch.drop(name)
         return forest
 

@@ -23,7 +23,7 @@ from cardrisk import settings as S
 from cardrisk.functions import columns as C
 from cardrisk.functions import ordering
 from cardrisk.operators.anomaly import model_features
-from cardrisk.operators.forest import RandomForest
+from cardrisk.operators.forest import BinnedRows, RandomForest
 from cardrisk.operators.saved_forest import SavedForest
 
 
@@ -160,15 +160,19 @@ def random_forest(trees: int = S.RF_TREES, seed: int = S.SPLIT_SEED, leaf_rows:
 
 @dataclass
 class TrainingSet:
-    """Rows scaled with training statistics, and the weighted training vectors (cached)."""
+    """Rows scaled with training statistics, and the weighted training vectors (cached), also as bins once a forest needs them."""
 
     scaled: DataFrame
     train: DataFrame
     rows: int
     scaler: Scaler
+    binned: BinnedRows | None = None
 
     def release(self) -> None:
         self.train.unpersist()
+        if self.binned:
+            self.binned.drop()
+            self.binned = None
 
 
 def training_set(split_rows: DataFrame) -> TrainingSet:
@@ -185,7 +189,9 @@ def fit_model(data: TrainingSet, estimator: str, setting: float = 1):
     if estimator == S.LOGISTIC:
         return logistic_regression(data.rows, c=setting).fit(data.train)
     if estimator == S.FOREST:
-        return random_forest(leaf_rows=int(setting)).grow(data.train)
+        forest = random_forest(leaf_rows=int(setting))
+        data.binned = data.binned or forest.bin_rows(data.train)
+        return forest.grow(data.binned)
     raise ValueError(f"unknown estimator {estimator!r}")
 
 
@@ -214,4 +220,5 @@ def fit_and_score(split_rows: DataFrame, estimator: str) -> tuple[DataFrame, obj
     """Fit one model on the training rows (scaled with training statistics) and score every row."""
     data = training_set(split_rows)
     model = fit_model(data, estimator)
+    data.release()
     return score_rows(model, data), model, data.scaler

@@ -122,7 +122,8 @@ def test_saved_forest_scores_as_the_loaded_model(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(forest, "LOCAL_ROWS", 500)
     names = S.MODEL_FEATURES
     rows = spark.range(3_000).select("id", *[F.round(F.randn(k), 1).alias(f) for k, f in enumerate(names)], (F.rand(99) < 0.2).cast("int").alias(S.LABEL), F.lit(2.0).alias("weight"))
-    saved = M.random_forest(trees=5).grow(M.assemble(rows))
+    estimator = M.random_forest(trees=5)
+    saved = estimator.grow(estimator.bin_rows(M.assemble(rows)))
     M.save_model(saved, str(tmp_path / "forest"))
     few = rows.withColumn("v1", F.when(F.col("id") % 50 == 0, float("nan")).otherwise(F.col("v1")))
     got = {r["id"]: r["fraud_probability"] for r in M.fraud_probability(SavedForest(spark, str(tmp_path / "forest")), few, ["id"]).collect()}
@@ -131,3 +132,27 @@ def test_saved_forest_scores_as_the_loaded_model(spark, monkeypatch, tmp_path):
     vectors = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(few)
     want = {r["id"]: r["p"] for r in model.transform(vectors).select("id", vector_to_array("probability")[1].alias("p")).collect()}
     assert len(got) == 3_000 and got == pytest.approx(want, abs=1e-12)
+
+
+def test_forests_share_the_binned_rows(spark, monkeypatch):
+    """On rows made up for the test: the second forest of a training set doesn't prepare its rows again."""
+    rows = spark.range(400).select("id", *[F.randn(k).alias(f) for k, f in enumerate(S.MODEL_FEATURES)], (F.rand(99) < 0.3).cast("int").alias(S.LABEL), F.lit(1.0).alias("weight"))
+    data = M.TrainingSet(rows, M.assemble(rows), 400, None)
+    first = M.fit_model(data, S.FOREST, 1).load()
+    monkeypatch.setattr(forest.RandomForest, "bin_rows", None)
+    second = M.fit_model(data, S.FOREST, 20).load()
+    assert max(t.numNodes for t in second.trees) < 50 < min(t.numNodes for t in first.trees)
+    data.release()
+
+
+def test_nodes_are_counted_alike_whatever_their_size():
+    """On rows made up for the test, in nodes of 1 to 500 rows."""
+    rng, size = np.random.default_rng(1), [500, 1, 64, 3, 200, 63]
+    how = forest.Growth(1, 1, 2, 1, (1.0, 1.0), [np.arange(9.0)] * 4)
+    node, features = np.repeat(np.arange(6), size), np.array([[0, 3], [1, 2], [2, 0], [3, 1], [0, 1], [2, 3]])
+    bins, label, times = rng.integers(0, 10, (len(node), 4), np.uint8), rng.integers(0, 2, len(node), np.uint8), rng.integers(1, 4, len(node), np.uint8)
+    want = np.zeros((6, 2, 10, 2))
+    for row, k in enumerate(node):
+        for j, f in enumerate(features[k]):
+            want[k, j, bins[row, f], label[row]] += times[row]
+    assert np.array_equal(how.count(bins, label, times, node, features), want)
