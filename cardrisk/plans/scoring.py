@@ -11,8 +11,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +20,10 @@ from cardrisk.functions import ordering
 from cardrisk.operators import anomaly as AN
 from cardrisk.operators import models as M
 from cardrisk.operators import quality
+from cardrisk.operators.saved_forest import SavedForest
 from cardrisk.sources import sinks, tables
 
-LOADERS = {S.LOGISTIC: LogisticRegressionModel, S.FOREST: RandomForestClassificationModel}
+LOADERS = {S.LOGISTIC: lambda spark, path: LogisticRegressionModel.load(path), S.FOREST: SavedForest}
 #: What makes two feed rows the same transaction, and the order in which they are numbered.
 FEED_KEY = [S.RAW_TIME, *S.RAW_COMPONENTS, S.RAW_AMOUNT]
 
@@ -41,18 +41,17 @@ class SavedClassifiers:
         scale = {r["feature"]: r for r in sinks.read_back(spark, folder, "scaler").collect()}
         features = tuple(S.MODEL_FEATURES)
         return cls(
-            {name: loader.load(os.path.join(folder, "models", name)) for name, loader in LOADERS.items()},
+            {name: loader(spark, os.path.join(folder, "models", name)) for name, loader in LOADERS.items()},
             {r["model_name"]: r["threshold"] for r in sinks.read_back(spark, folder, "thresholds").collect()},
             M.Scaler(features, tuple(scale[f]["mean"] for f in features), tuple(scale[f]["scale"] for f in features)),
         )
 
     def score(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """``keep``, model_name, fraud_probability and predicted_label of each row under each model; rows have the model features."""
-        vectors = M.assemble(self.scaler.transform(rows))
+        scaled = self.scaler.transform(rows)
         out = None
         for name, model in self.models.items():
-            p = vector_to_array("probability")[1].cast("double")
-            one = model.transform(vectors).select(*keep, F.lit(name).alias("model_name"), p.alias("fraud_probability"))
+            one = M.fraud_probability(model, scaled, keep).select(*keep, F.lit(name).alias("model_name"), "fraud_probability")
             one = one.withColumn("predicted_label", (F.col("fraud_probability") >= F.lit(self.thresholds[name])).cast("int"))
             out = one if out is None else out.union(one)
         return out
@@ -80,7 +79,8 @@ def run(spark: SparkSession, feed: DataFrame, trained: str, out: str, scores_pat
     sinks.write_table(tagged.where("reason is not null"), out, "set_aside")
     numbered = ordering.with_row_number(tagged.where("reason is null").drop("reason"), FEED_KEY, S.TXN_ID)
     ledger = tables.raw_to_ledger_names(numbered.withColumn(S.RAW_LABEL, F.lit(0)))
-    features = AN.model_features(ledger).join(ledger.select(S.TXN_ID, S.TXN_TIME, F.col(S.AMOUNT).alias("feed_amount")), S.TXN_ID)
-    scored = SavedClassifiers.load(spark, trained).score(features, [S.TXN_ID, S.TXN_TIME, "feed_amount"])
-    scores = scored.select(F.col(S.TXN_ID).alias("row_no"), "model_name", S.TXN_TIME, F.col("feed_amount").alias(S.AMOUNT), "fraud_probability", "predicted_label")
+    # Stored, so that the rows are numbered once and not for each model.
+    sinks.write_table(AN.model_features(ledger, S.TXN_TIME, S.AMOUNT), out, "features")
+    scored = SavedClassifiers.load(spark, trained).score(sinks.read_back(spark, out, "features"), [S.TXN_ID, S.TXN_TIME, S.AMOUNT])
+    scores = scored.select(F.col(S.TXN_ID).alias("row_no"), "model_name", S.TXN_TIME, S.AMOUNT, "fraud_probability", "predicted_label")
     return spark.read.parquet(sinks.log_run(scores, scores_path, run_at, run_id))

@@ -30,6 +30,8 @@ def test_feed_scores_ignore_labels_and_keep_earlier_runs(spark, sf001, tmp_path)
     aside = {r["reason"] for r in sinks.read_back(spark, out("a"), "set_aside").collect()}
     assert aside == {"value_missing", "amount_negative"}
     assert first.agg(F.max("row_no")).first()[0] * 2 == first.count()
+    # the numbered rows are stored once for all models
+    assert sinks.read_back(spark, out("a"), "features").count() * 2 == first.count()
     # a ledger row sent as a feed row gets the score it had in training
     ledger = tables.ledger(spark, sf001).join(stored.select(S.TXN_ID).distinct(), S.TXN_ID, "left_semi").limit(20)
     as_feed = ledger.select(F.col(S.TXN_TIME).alias("Time"), *[F.col(c).alias(c.upper()) for c in S.COMPONENTS], F.col(S.AMOUNT).cast("double").alias("Amount"))
