@@ -135,36 +135,40 @@ class Transducer:
             self.whole[token] = len(self.merge(self.token[token])) == 1
         if before < 0 or not self.whole[token]:
             return self.whole[token]
-        left, right = self._edge(before, 1), self._edge(token, 0)
-        i = j = 0
+        left, right = iter(self.edges[1].get(before) or self._edge(before, 1)), iter(self.edges[0].get(token) or self._edge(token, 0))
+        (a, a_grows), (b, b_grows), rank = next(left), next(right), self.ranks.get
         while True:
-            (a, a_grows), (b, b_grows) = left[i], right[j]
-            across = self.ranks.get(a + b, NEVER)
-            if across < a_grows and across <= b_grows and across != NEVER:
+            across = rank(a + b, NEVER)
+            if across < a_grows and across <= b_grows:
                 return False
-            if a_grows == b_grows == NEVER:
-                return True
             if a_grows <= b_grows:
-                i += 1
+                if a_grows == NEVER:
+                    return True
+                a, a_grows = next(left)
             else:
-                j += 1
+                b, b_grows = next(right)
 
     def _step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
         """The state after one more byte, and the tokens that leave."""
         tails, before, done = [], [], None
+        longer, rank = self.longer.get, self.rank
         for tail, tokens in zip(*state):
-            tail = self.longer.get(tail << 8 | byte)
+            tail = longer(tail << 8 | byte)
             if tail is None:
                 continue
             tails.append(tail)
             before.append(tokens)
-            if done is None and self.rank[tail] >= 0 and self._follows(tokens[-1], self.rank[tail]):
-                done = (*tokens, self.rank[tail])
+            if done is None and rank[tail] >= 0 and self._follows(tokens[-1], rank[tail]):
+                done = (*tokens, rank[tail])
         tails.append(0)
         before.append(done)
         first, same = before[0], 0
-        while len(first) > same + 1 and done[same + 1 : same + 2] == first[same + 1 : same + 2] and all(t[same + 1 : same + 2] == first[same + 1 : same + 2] for t in before):
-            same += 1
+        if len(before) == 1:
+            same = len(done) - 1
+        else:
+            shortest = min(map(len, before)) - 1
+            while same < shortest and all([t[same + 1] == first[same + 1] for t in before]):
+                same += 1
         return (tuple(tails), tuple([t[same:] for t in before] if same else before)), first[1 : same + 1]
 
     def _keep(self, number: int, byte: int, state: tuple, ready: tuple[int, ...]) -> int | None:
@@ -183,16 +187,19 @@ class Transducer:
             return [self.ranks[piece]]
         if self.unkept > STALE * MAX_STEPS:
             self.forget()
-        number, state, out = 0, self.states[0], []
+        number, state, out = 0, None, []
+        steps, states = self.steps.get, self.states
         for byte in piece:
-            step = self.steps.get(number << 8 | byte) if number is not None else None
+            step = steps(number << 8 | byte) if number is not None else None
             if step:
                 number, ready = step
-                state = self.states[number]
+                state = None
             else:
-                state, ready = self._step(state, byte)
+                state, ready = self._step(state or states[number], byte)
                 number = self._keep(number, byte, state, ready) if number is not None else self.number.get(state)
-            out += ready
+            if ready:
+                out += ready
+        state = state or states[number]
         return out + list(state[1][-1][1:])
 
 
@@ -249,8 +256,12 @@ def _encode(vocabulary, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary.value)
         for batch in slices(batches):
-            ids = [bpe.encode(t or "") for t in batch.column("text").to_pylist()]
-            gc.freeze()  # what is kept has no cycles, so the collector needn't look through it again and again
+            gc.disable()  # nothing made here has cycles, so the collector needn't look through it again and again
+            try:
+                ids = [bpe.encode(t or "") for t in batch.column("text").to_pylist()]
+            finally:
+                gc.enable()
+            gc.freeze()
             columns = {c: batch.column(c) for c in batch.schema.names if c not in ("ids", "decoded")}
             columns["ids"] = pa.array(ids, pa.binary())
             if decoded:
