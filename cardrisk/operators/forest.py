@@ -12,7 +12,7 @@ result can be loaded as an ordinary ``RandomForestClassificationModel``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -55,8 +55,18 @@ class Growth:
     def bins(self) -> int:
         return max(map(len, self.ends)) + 1
 
+    @property
+    def packs(self) -> bool:
+        """Whether the numbers of a row that is sent take six bits each."""
+        return self.bins <= 64
+
+    @property
+    def width(self) -> int:
+        """Numbers in a row that is sent: its bins and, as the last one, its draws and label."""
+        return -(-(len(self.ends) + 1) // 4) * 4
+
     def draws(self, tree: int, block: int, rows: int) -> np.ndarray:
-        return _DRAWS[np.random.default_rng([self.seed, tree, block]).integers(0, 1 << 16, rows, dtype=np.uint16)]
+        return _DRAWS.take(np.random.default_rng([self.seed, tree, block]).integers(0, 1 << 16, rows, dtype=np.uint16))
 
     def count(self, bins: np.ndarray, label: np.ndarray, times: np.ndarray, node: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Rows by node, tried feature, bin and class; ``features`` has a row for each node, and rows are sorted by node."""
@@ -84,6 +94,19 @@ class Growth:
         counts = np.bincount(at.ravel(), np.repeat(times, tried), nodes * tried * self.bins * 2)
         return counts.reshape(nodes, tried, self.bins, 2)
 
+    def add_counts(self, sums: np.ndarray, bins: np.ndarray, label: np.ndarray, times: np.ndarray, reached: list[tuple[int, np.ndarray]], features: np.ndarray) -> None:
+        """Add the counts of the rows that ``reached`` each node; ``bins`` has a row for each feature."""
+        few = [(k, rows) for k, rows in reached if len(rows) < MANY_ROWS]
+        for k, rows in reached:
+            if len(rows) >= MANY_ROWS:
+                weight, of = times.take(rows).astype(float), label.take(rows)
+                for j, f in enumerate(features[k]):
+                    sums[k, j] += np.bincount(2 * bins[f].take(rows).astype(np.intp) + of, weight, 2 * self.bins).reshape(self.bins, 2).astype(np.int32)
+        if few:
+            at, node = np.concatenate([rows for _, rows in few]), np.repeat(np.arange(len(few)), [len(rows) for _, rows in few])
+            which = [k for k, _ in few]
+            sums[which] += self.count(bins[:, at].T, label[at], times[at], node, features[which]).astype(np.int32)
+
     def split(self, counts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Feature, last bin on the left, Gini gain and class counts on the left of each node's best split; feature -1: none."""
         left = counts.cumsum(axis=2)
@@ -126,15 +149,27 @@ class Top:
             out.append(np.take(order, np.arange(how.tried) + tried * how.tried, mode="wrap"))
         return np.array(out)
 
-    def descend(self, bins: np.ndarray) -> np.ndarray:
-        """The node that each row has reached."""
-        feature, cut, left = (np.array(x) for x in (self.feature, self.cut, self.left))
-        node, at = np.zeros(len(bins), np.int64), np.arange(len(bins) if left[0] >= 0 else 0)
-        while len(at):
-            now = node[at]
-            node[at] = left[now] + (bins[at, feature[now]] > cut[now])
-            at = at[left[node[at]] >= 0]
-        return node
+    def reach(self, goals: Collection[int], bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Those of ``rows`` that reach each of the nodes ``goals``, in their order; ``bins`` has a row for each feature.
+
+        Rows on their way to other nodes are left behind as soon as possible.
+        """
+        leads = np.zeros(len(self.left), bool)
+        leads[list(goals)] = True
+        for node in range(len(leads) - 1, -1, -1):  # children come after their parents
+            if self.left[node] >= 0:
+                leads[node] = leads[self.left[node]] or leads[self.left[node] + 1]
+        ahead = [(0, rows)] if leads[0] else []
+        while ahead:
+            node, rows = ahead.pop()
+            left = self.left[node]
+            if left < 0:
+                yield node, rows
+                continue
+            right = bins[self.feature[node]].take(rows) > self.cut[node]
+            for child, side in ((left, ~right), (left + 1, right)):
+                if leads[child] and side.any():
+                    ahead.append((child, rows[side]))
 
     def divide(self, how: Growth, found: dict[int, tuple], local_rows: float) -> None:
         """Split the open nodes as ``found``, and open those children that have many rows."""
@@ -183,19 +218,14 @@ def _count_open(how: Growth, tops: list[Top]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries = {t: top.tries(how, t) for t, top in enumerate(tops) if top.open}
-        sums = {}
+        places = {t: {node: k for k, node in enumerate(tops[t].open)} for t in tries}
+        sums = {t: np.zeros((*features.shape, how.bins, 2), np.int32) for t, features in tries.items()}
         for block, label, bins in _read(batches):
+            columns = np.ascontiguousarray(bins.T)
             for t, features in tries.items():
                 times = how.draws(t, block, len(label))
-                place = np.full(len(tops[t].left), -1)
-                place[list(tops[t].open)] = np.arange(len(features))
-                at = np.flatnonzero(times)
-                node = place[tops[t].descend(bins[at])]
-                at, node = at[node >= 0], node[node >= 0]
-                order = np.argsort(node.astype(np.int16), kind="stable")
-                at, node = at[order], node[order]
-                counts = how.count(bins[at], label[at], times[at], node, features).astype(np.int32)
-                sums[t] = sums[t] + counts if t in sums else counts
+                reached = [(places[t][node], rows) for node, rows in tops[t].reach(tops[t].open, columns, np.flatnonzero(times))]
+                how.add_counts(sums[t], columns, label, times, reached, features)
         for t, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"tree": pa.array([t], pa.int32()), "counts": [counts.tobytes()]})
 
@@ -219,19 +249,30 @@ def _split_open(how: Growth, tops: list[Top]):
     return run
 
 
+def pack(values: np.ndarray) -> np.ndarray:
+    """Numbers below 64, four in three bytes; each row has a multiple of four."""
+    a, b, c, d = np.moveaxis(values.reshape(len(values), -1, 4), 2, 0)
+    return np.stack([a << 2 | b >> 4, b << 4 | c >> 2, c << 6 | d], axis=2).reshape(len(values), -1)
+
+
+def unpack(packed: np.ndarray) -> np.ndarray:
+    a, b, c = np.moveaxis(packed.reshape(len(packed), -1, 3), 2, 0)
+    return np.stack([a >> 2, (a & 3) << 4 | b >> 4, (b & 15) << 2 | c >> 6, c & 63], axis=2).reshape(len(packed), -1)
+
+
 def _send_small(how: Growth, tops: list[Top]):
-    """The drawn rows of each block in each small node: bins, then twice the number of draws plus the label."""
+    """The drawn rows of each block in each small node: bins, then twice the number of draws plus the label; packed if bins are few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, label, bins in _read(batches):
+            columns, rows = np.ascontiguousarray(bins.T), np.zeros((len(bins), how.width), np.uint8)
+            rows[:, : bins.shape[1]] = bins
+            rows = pack(rows) if how.packs else rows
+            last = rows[:, -1].copy()
             for t, top in enumerate(tops):
                 times = how.draws(t, block, len(label))
-                at = np.flatnonzero(times)
-                node = top.descend(bins[at])
-                rows = np.column_stack([bins[at], 2 * times[at] + label[at]])
-                order = np.argsort(node.astype(np.min_scalar_type(len(top.left))), kind="stable")
-                ends = np.cumsum(np.bincount(node, minlength=len(top.left)))
-                parts = {r: rows[order[ends[r] - n : ends[r]]].tobytes() for r, n in enumerate(np.diff(ends, prepend=0)) if n and r in top.small}
+                rows[:, -1] = last | 2 * times + label
+                parts = {root: rows.take(at, axis=0).tobytes() for root, at in top.reach(top.small, columns, np.flatnonzero(times)) if len(at)}
                 if parts:
                     yield pa.RecordBatch.from_pydict({"tree": pa.array([t] * len(parts), pa.int32()), "root": pa.array(parts, pa.int32()), "rows": list(parts.values())})
 
@@ -243,8 +284,9 @@ def _grow(how: Growth):
 
     def run(table: pa.Table) -> pa.Table:
         tree, root = table["tree"][0].as_py(), table["root"][0].as_py()
-        rows = np.concatenate([np.frombuffer(r.as_buffer(), np.uint8) for r in table["rows"]]).reshape(-1, len(how.ends) + 1)
-        bins, label, times = rows[:, :-1], rows[:, -1] & 1, rows[:, -1] >> 1
+        rows = np.concatenate([np.frombuffer(r.as_buffer(), np.uint8) for r in table["rows"]])
+        rows = unpack(rows.reshape(-1, how.width // 4 * 3)) if how.packs else rows.reshape(-1, how.width)
+        bins, label, times = rows[:, : len(how.ends)], rows[:, -1] & 1, rows[:, -1] >> 1
         rng = np.random.default_rng([how.seed, tree, root, 2])
         node, size, first, levels = np.zeros(len(rows), np.int64), 1, 0, []
         while size:

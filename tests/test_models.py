@@ -156,3 +156,29 @@ def test_nodes_are_counted_alike_whatever_their_size():
         for j, f in enumerate(features[k]):
             want[k, j, bins[row, f], label[row]] += times[row]
     assert np.array_equal(how.count(bins, label, times, node, features), want)
+
+
+def test_rows_are_only_followed_to_the_nodes_asked_for():
+    """On rows made up for the test; the tree parts at feature 0, then its right side at feature 1."""
+    rng = np.random.default_rng(2)
+    top = forest.Top({3: 0}, feature=[0, -1, 1, -1, -1], cut=[20, 0, 40, 0, 0], left=[1, -1, 3, -1, -1], small={1, 4})
+    bins, rows = rng.integers(0, 64, (2, 900), np.uint8), np.arange(0, 900, 2)
+    right, above = bins[0, rows] > 20, bins[1, rows] > 40
+    want = {1: rows[~right], 3: rows[right & ~above], 4: rows[right & above]}
+    for goals in (top.open, top.small):
+        got = dict(top.reach(goals, bins, rows))
+        assert set(got) == set(goals) and all(np.array_equal(got[k], want[k]) for k in goals)
+    assert not list(top.reach([], bins, rows))
+    # counts of the open node are those of its rows, be they many or few
+    how, features = forest.Growth(1, 1, 2, 1, (1.0, 1.0), [np.arange(63.0)] * 2), np.array([[1, 0]])
+    label, times = rng.integers(0, 2, 900, np.uint8), rng.integers(1, 4, 900, np.uint8)
+    for at in (want[3], want[3][:5]):
+        sums = np.zeros((1, 2, 64, 2), np.int32)
+        how.add_counts(sums, bins, label, times, [(0, at)], features)
+        assert np.array_equal(sums, how.count(bins[:, at].T, label[at], times[at], np.zeros(len(at), int), features))
+
+
+def test_packed_numbers_come_back():
+    values = np.random.default_rng(3).integers(0, 64, (50, 32), np.uint8)
+    packed = forest.pack(values)
+    assert packed.shape == (50, 24) and np.array_equal(forest.unpack(packed), values)
